@@ -24,6 +24,7 @@ from photospark.functions.grid import (DEFAULT_GRID, DEFAULT_POINTS, DEFAULT_STE
                                        bin_index, edge, first_argmax, grid_literal,
                                        has_nan, has_non_finite, trapezoid)
 from photospark.functions.photometry import is_finite, round_half_even
+from photospark.session import ship_package
 
 
 def file_grids(files: DataFrame) -> DataFrame:
@@ -237,6 +238,7 @@ def pdf_on_grid(files: DataFrame, estimates: DataFrame, grid=DEFAULT_GRID) -> Da
         T.StructField("source", T.StringType()), T.StructField("row_index", T.LongType()),
         T.StructField("objectId", T.LongType()),
         T.StructField("density", T.ArrayType(T.DoubleType()))])
+    ship_package(joined.sparkSession)
     return joined.mapInArrow(_interp_batches(tuple(grid)), schema)
 
 

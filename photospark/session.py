@@ -58,3 +58,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path for an intermediate table under the shared checkpoint folder."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``photospark`` importable in Python workers (once per application).
+
+    Jobs that run Python inside tasks (Arrow batch kernels) call this; it
+    zips the installed package and adds it with ``addPyFile``, which Spark
+    distributes to every executor.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="photospark-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "photospark"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="photospark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
