@@ -180,7 +180,12 @@ class PhotoZModel(Model):
         for name, shape in meta["arrays"].items():
             state[name] = np.asarray(arrays[name], dtype=float).reshape(shape)
         model_cls = model_class(meta["algorithm"]) if cls is PhotoZModel else cls
-        return model_cls(meta["params"], state)
+        return model_cls.from_saved(spark, path, meta["params"], state)
+
+    @classmethod
+    def from_saved(cls, spark: SparkSession, path: str, params: dict, state: dict) -> "PhotoZModel":
+        """Rebuild a model from its saved parameters and arrays (subclasses add parts)."""
+        return cls(params, state)
 
 
 class PhotoZEstimator(Estimator):

@@ -149,3 +149,41 @@ def train_lephare(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_lephare(spark, data_dir)
     offs = model.state["offsets"]
     return spark.createDataFrame([(b, float(o)) for b, o in zip(BANDS, offs)], "band string, offset double")
+
+
+def _clean_output(model: base.PhotoZModel, spark: SparkSession, data_dir: str) -> DataFrame:
+    out = model.transform(clean_objects(spark, data_dir))
+    return base.with_pdf_metadata(out, model)
+
+
+def fit_tpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
+    from photospark.ml import tpz
+    rows = _training(spark, data_dir).filter("is_train")
+    return tpz.TPZEstimator(params=params).fit(rows)
+
+
+def estimate_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest-leaf PDFs of every clean object."""
+    return _clean_output(fit_tpz(spark, data_dir), spark, data_dir).select(*PDF_COLUMNS)
+
+
+def train_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf-histogram size and parameters of the fitted forests."""
+    return model_summary(fit_tpz(spark, data_dir))
+
+
+def fit_gpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
+    from photospark.ml import gpz
+    rows = _training(spark, data_dir, seed=87).filter("is_train")
+    return gpz.GPzEstimator(params=params).fit(rows)
+
+
+def estimate_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian redshift estimates (mean, width, gridded density) of every clean object."""
+    out = _clean_output(fit_gpz(spark, data_dir), spark, data_dir)
+    return out.select("source", "output_name", "objectId", "z_mean", "z_std", "zmode", "yvals")
+
+
+def train_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basis size, iterations and parameters of the fitted sparse GP."""
+    return model_summary(fit_gpz(spark, data_dir))
