@@ -22,6 +22,20 @@ from photospark.sources.tables import read_table
 
 PDF_COLUMNS = ["source", "output_name", "objectId", "zmode", "yvals"]
 
+#: Models fitted in this process, keyed by algorithm, data folder and parameters,
+#: so a training job and the estimation jobs after it share one fit.
+_FITTED: dict = {}
+
+
+def _memo(key, fit):
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
+def _key(algorithm: str, data_dir: str, params: dict | None):
+    return (algorithm, data_dir, repr(sorted((params or {}).items())))
+
 
 def clean_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean catalog rows, the input of every estimator."""
@@ -102,13 +116,17 @@ def _training(spark: SparkSession, data_dir: str, seed: int = 1138, trainfrac: f
 
 
 def fit_bpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
-    rows = _training(spark, data_dir).filter("is_train")
-    return templates.BPZEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
+    def fit():
+        rows = _training(spark, data_dir).filter("is_train")
+        return templates.BPZEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
+    return _memo(_key("bpz", data_dir, params), fit)
 
 
 def fit_lephare(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
-    rows = _training(spark, data_dir)
-    return templates.LephareEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
+    def fit():
+        rows = _training(spark, data_dir)
+        return templates.LephareEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
+    return _memo(_key("lephare", data_dir, params), fit)
 
 
 def estimate_bpz(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,8 +176,11 @@ def _clean_output(model: base.PhotoZModel, spark: SparkSession, data_dir: str) -
 
 def fit_tpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
     from photospark.ml import tpz
-    rows = _training(spark, data_dir).filter("is_train")
-    return tpz.TPZEstimator(params=params).fit(rows)
+
+    def fit():
+        rows = _training(spark, data_dir).filter("is_train")
+        return tpz.TPZEstimator(params=params).fit(rows)
+    return _memo(_key("tpz", data_dir, params), fit)
 
 
 def estimate_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +195,11 @@ def train_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
     from photospark.ml import gpz
-    rows = _training(spark, data_dir, seed=87).filter("is_train")
-    return gpz.GPzEstimator(params=params).fit(rows)
+
+    def fit():
+        rows = _training(spark, data_dir, seed=87).filter("is_train")
+        return gpz.GPzEstimator(params=params).fit(rows)
+    return _memo(_key("gpz", data_dir, params), fit)
 
 
 def estimate_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,3 +211,22 @@ def estimate_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basis size, iterations and parameters of the fitted sparse GP."""
     return model_summary(fit_gpz(spark, data_dir))
+
+
+def fit_fzboost(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
+    from photospark.ml import fzboost
+
+    def fit():
+        rows = _training(spark, data_dir, seed=1138)
+        return fzboost.FZBoostEstimator(params=params).fit(rows)
+    return _memo(_key("fzboost", data_dir, params), fit)
+
+
+def estimate_fzboost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine-basis conditional densities of every clean object."""
+    return _clean_output(fit_fzboost(spark, data_dir), spark, data_dir).select(*PDF_COLUMNS)
+
+
+def train_fzboost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chosen basis size, bump threshold and sharpening of the fitted model."""
+    return model_summary(fit_fzboost(spark, data_dir))
