@@ -268,3 +268,15 @@ def finite_rows(df: DataFrame, cols: list[str]) -> DataFrame:
     for c in cols:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
     return df.filter(cond)
+
+
+def model_identity(model: PhotoZModel) -> str:
+    """A checksum of a model's algorithm, parameters and state."""
+    import hashlib
+    h = hashlib.sha256(model.algorithm.encode())
+    h.update(json.dumps(model.params_, sort_keys=True, default=str).encode())
+    for k in sorted(model.state):
+        v = model.state[k]
+        h.update(k.encode())
+        h.update(np.asarray(v).tobytes() if isinstance(v, np.ndarray) else str(v).encode())
+    return h.hexdigest()

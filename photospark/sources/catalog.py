@@ -8,24 +8,36 @@ mirror input paths and number rows without an extra pass.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def _root_uri(spark: SparkSession, root: str) -> str:
-    """The root as Spark spells file paths in ``_metadata.file_path``."""
+    """The fully qualified root folder, ending in a slash, local paths as ``/...``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(jvm_path).toUri().toString().rstrip("/") + "/"
+    uri = fs.makeQualified(jvm_path).toUri().toString().rstrip("/") + "/"
+    return re.sub(r"^file:/+", "/", uri)
+
+
+def _normalised(path: F.Column) -> F.Column:
+    """Local file URIs are spelt ``file:/x`` or ``file:///x``; both become ``/x``."""
+    return F.regexp_replace(path, r"^file:/+", "/")
+
+
+def relative_to(path: F.Column, spark: SparkSession, root: str) -> F.Column:
+    """``path`` relative to ``root`` (unchanged when outside it)."""
+    prefix = _root_uri(spark, root)
+    norm = _normalised(path)
+    return F.when(F.startswith(norm, F.lit(prefix)),
+                  F.substring(norm, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
 def relative_source(spark: SparkSession, root: str) -> F.Column:
     """``_metadata.file_path`` relative to ``root``."""
-    prefix = _root_uri(spark, root)
-    path = F.col("_metadata.file_path")
-    return F.when(F.startswith(path, F.lit(prefix)),
-                  F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    return relative_to(F.col("_metadata.file_path"), spark, root)
 
 
 def scan_tree(spark: SparkSession, root: str, pattern: str | None = None,
@@ -52,11 +64,8 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(root)
-    prefix = _root_uri(spark, root)
-    return df.select(
-        F.when(F.startswith("path", F.lit(prefix)),
-               F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(F.col("path")).alias("source"),
-        F.col("length").alias("size_bytes"))
+    return df.select(relative_to(F.col("path"), spark, root).alias("source"),
+                     F.col("length").alias("size_bytes"))
 
 
 def scan_catalog(df: DataFrame, columns: list[str]) -> DataFrame:
