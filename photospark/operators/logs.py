@@ -24,18 +24,24 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["log_file", "line_no"])
 
 
-def timing_events(lines: DataFrame) -> DataFrame:
-    """Starting and Finished events: (log_file, line_no, ts, event, description).
+def parse_timing_events(lines: DataFrame) -> DataFrame:
+    """Starting and Finished events of each line, duplicates kept (row-wise, stream-safe).
 
-    A cheap substring test keeps the regular expression off most lines; the
-    duplicate check runs only on the matching lines.
+    A cheap substring test keeps the regular expression off most lines.
     """
     pre = lines.filter(F.col("line").contains(": Starting: ")
                        | F.col("line").contains(": Finished: "))
     parts = timing_parts(F.col("line"))
     ev = pre.select("log_file", "line_no", *[v.alias(k) for k, v in parts.items()])
-    ev = ev.filter(F.col("event").isin(*EVENTS) & F.col("ts").isNotNull())
-    return distinct_lines(ev)
+    return ev.filter(F.col("event").isin(*EVENTS) & F.col("ts").isNotNull())
+
+
+def timing_events(lines: DataFrame) -> DataFrame:
+    """Starting and Finished events: (log_file, line_no, ts, event, description).
+
+    The duplicate check runs only on the matching lines.
+    """
+    return distinct_lines(parse_timing_events(lines))
 
 
 def sum_execution_time(events: DataFrame, logs: str | None = None) -> DataFrame:

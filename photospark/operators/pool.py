@@ -28,6 +28,11 @@ POOL_PREFIX = "condor/"
 
 def condor_events(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Executing and terminated events: (log_file, line_no, ts, event, task_id, host)."""
+    return parse_condor_events(lines, year).dropDuplicates(["log_file", "line_no"])
+
+
+def parse_condor_events(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Events of each line, duplicates kept (row-wise, stream-safe)."""
     line = F.col("line")
     pre = lines.filter(line.contains("Job executing") | line.contains("Job terminated"))
     is_exec = line.rlike(POOL_EXEC_RE)
@@ -43,9 +48,8 @@ def condor_events(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     task = F.regexp_extract(line, POOL_TASK_RE, 1).try_cast("long")
     out = pre.select("log_file", "line_no", ts.alias("ts"), event.alias("event"),
                      task.alias("task_id"), host.alias("host"))
-    out = out.filter(F.col("event").isNotNull() & F.col("ts").isNotNull()
-                     & F.col("task_id").isNotNull())
-    return out.dropDuplicates(["log_file", "line_no"])
+    return out.filter(F.col("event").isNotNull() & F.col("ts").isNotNull()
+                      & F.col("task_id").isNotNull())
 
 
 def host_intervals(events: DataFrame) -> DataFrame:
