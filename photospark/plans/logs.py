@@ -126,7 +126,10 @@ def allocation_segments(spark: SparkSession, data_dir: str, year: int = pool.DEF
 
 def idle_timeline(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:
     """Idle slots below the peak over time, per pool log."""
-    steps = _steps(spark, data_dir, year)
+    # The ordered steps feed three branches; a reliable checkpoint in the
+    # shared checkpoint folder computes them once.
+    checkpoint_dir(spark)
+    steps = _steps(spark, data_dir, year).checkpoint()
     span = pool.pool_log_span(_lines(spark, data_dir), year)
     return pool.idle_timeline(steps, pool.host_allocation_report(steps), span)
 
