@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from photospark.session import checkpoint_dir
+
 DEFAULT_ROWS = 150_000
 DEFAULT_BUCKET_ROWS = 1 << 20
 CHUNK_EXTENSION = ".hdf5"
@@ -95,13 +97,47 @@ def key_positions(df: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Data
                     .alias("first_pos")))
 
 
+def _split_copies(df: DataFrame, straddle: DataFrame) -> DataFrame:
+    """Rows of key groups that straddle chunk edges, split exactly between the chunks.
+
+    ``straddle`` has (source, row_index, first_pos, copies, _size, _c0, _c1).
+    """
+    split = straddle.select("source", "row_index", "first_pos", "copies", "_size",
+                            F.explode(F.sequence("_c0", "_c1")).alias("chunk"))
+    lo = F.greatest(F.col("first_pos"), F.col("chunk") * F.col("_size"))
+    hi = F.least(F.col("first_pos") + F.col("copies"), (F.col("chunk") + 1) * F.col("_size"))
+    split = split.select("source", "row_index", "chunk", (hi - lo).alias("_n"))
+    # One representative per straddling key (copies are equal rows), repeated
+    # once per position it holds in each chunk; no chunk gets more than
+    # ``rows`` repeats of one key.
+    one_copy = (df.join(F.broadcast(straddle.select("source", "row_index")), ["source", "row_index"],
+                        "left_semi")
+                .dropDuplicates(["source", "row_index"]))
+    return (one_copy.join(split, ["source", "row_index"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+            .drop("_copy", "_n"))
+
+
+def _small(df: DataFrame, max_rows: int) -> bool:
+    return df.count() <= max_rows
+
+
 def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
                   extension: str = CHUNK_EXTENSION,
-                  bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+                  bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                  max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Add ``chunk`` and ``output_name`` to every row of a catalog.
 
     ``df`` needs ``source`` and ``row_index``; rows with equal values of both
     must be whole-row copies. The output has exactly the input rows.
+
+    Positions are computed on the two key columns only. A chunk is then a
+    contiguous range of row indexes, so the wide rows find their chunk by a
+    broadcast join with the table of chunk ranges (one row per output file)
+    and never shuffle. A row's chunk lies between ``row_index / size`` and
+    ``(row_index + extra copies before it) / size``; sources whose copies would
+    make that window wide, and tables of ranges too large to broadcast, fall
+    back to joining the per-key table by shuffle.
     """
     if rows <= 0:
         raise ValueError("rows must be positive")
@@ -111,27 +147,53 @@ def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
     first_chunk = F.floor(F.col("first_pos") / F.col("_size")).cast("long")
     last_chunk = F.floor((F.col("first_pos") + F.col("copies") - 1) / F.col("_size")).cast("long")
     pos = pos.select("*", first_chunk.alias("_c0"), last_chunk.alias("_c1"))
-
-    # Keys inside one chunk: every copy gets that chunk.
-    single = pos.filter(F.col("_c0") == F.col("_c1")).select(
-        "source", "row_index", F.col("_c0").alias("chunk"))
-    plain = df.join(single, ["source", "row_index"])
-
-    # Copies straddling chunk edges: split the group between the chunks.
-    split = (pos.filter(F.col("_c0") != F.col("_c1"))
-             .select("source", "row_index", "first_pos", "copies", "_size",
-                     F.explode(F.sequence("_c0", "_c1")).alias("chunk")))
-    lo = F.greatest(F.col("first_pos"), F.col("chunk") * F.col("_size"))
-    hi = F.least(F.col("first_pos") + F.col("copies"), (F.col("chunk") + 1) * F.col("_size"))
-    split = split.select("source", "row_index", "chunk", (hi - lo).alias("_n"))
-    # One representative per straddling key (copies are equal rows), repeated
-    # once per position it holds in each chunk; no chunk gets more than
-    # ``rows`` repeats of one key.
-    one_copy = (df.join(split.select("source", "row_index"), ["source", "row_index"], "left_semi")
-                .dropDuplicates(["source", "row_index"]))
-    spread = (one_copy.join(split, ["source", "row_index"])
-              .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
-              .drop("_copy", "_n"))
-
-    out = plain.unionByName(spread)
+    single = pos.filter(F.col("_c0") == F.col("_c1"))
+    cols = ["source", "chunk", "_lo", "_hi", "row_index", "first_pos", "copies", "_size", "_extra",
+            "_c0", "_c1"]
+
+    def tagged(frame, tag):
+        present = set(frame.columns)
+        return frame.select(F.lit(tag).alias("_t"), *[
+            (F.col(c) if c in present else F.lit(None)).cast("string" if c == "source" else "long").alias(c)
+            for c in cols])
+
+    # The three small tables (per source, per chunk, per straddling key) in one
+    # pass over the key positions, checkpointed together to the shared folder.
+    sources = pos.groupBy("source").agg(F.first("_size").alias("_size"),
+                                        F.sum(F.col("copies") - 1).alias("_extra"))
+    ranges = single.groupBy("source", F.col("_c0").alias("chunk")).agg(
+        F.min("row_index").alias("_lo"), F.max("row_index").alias("_hi"))
+    straddle = pos.filter(F.col("_c0") != F.col("_c1"))
+    checkpoint_dir(df.sparkSession)
+    small = (tagged(sources, "s").unionByName(tagged(ranges, "r")).unionByName(tagged(straddle, "x"))
+             .checkpoint())
+    sizes = {r["_t"]: r["n"] for r in small.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sources = small.filter(F.col("_t") == "s").select("source", "_size", "_extra")
+    ranges = small.filter(F.col("_t") == "r").select("source", "chunk", "_lo", "_hi")
+    straddle = small.filter(F.col("_t") == "x").select("source", "row_index", "first_pos", "copies",
+                                                       "_size", "_c0", "_c1")
+    n_hot = sources.filter(F.col("_extra") >= 4 * F.col("_size")).count() if sizes.get("s") else 0
+    if max(sizes.values(), default=0) <= max_broadcast_rows:
+        # Window of candidate chunks: at most 5 when extra copies < 4 chunk sizes.
+        cool = sources.filter(F.col("_extra") < 4 * F.col("_size"))
+        plain = df.join(F.broadcast(straddle.select("source", "row_index")), ["source", "row_index"],
+                        "left_anti")
+        out = (plain.join(F.broadcast(cool), "source")
+               .withColumn("chunk", F.explode(F.sequence(
+                   F.floor(F.col("row_index") / F.col("_size")).cast("long"),
+                   F.floor((F.col("row_index") + F.col("_extra")) / F.col("_size")).cast("long"))))
+               .join(F.broadcast(ranges), ["source", "chunk"])
+               .filter((F.col("row_index") >= F.col("_lo")) & (F.col("row_index") <= F.col("_hi")))
+               .drop("_size", "_extra", "_lo", "_hi"))
+        if n_hot:
+            hot = sources.filter(F.col("_extra") >= 4 * F.col("_size")).select("source")
+            heavy = (plain.join(F.broadcast(hot), "source", "left_semi")
+                     .join(single.select("source", "row_index", F.col("_c0").alias("chunk")),
+                           ["source", "row_index"]))
+            out = out.unionByName(heavy)
+    else:
+        out = df.join(single.select("source", "row_index", F.col("_c0").alias("chunk")),
+                      ["source", "row_index"])
+    if sizes.get("x"):
+        out = out.unionByName(_split_copies(df, straddle))
     return out.withColumn("output_name", output_name("source", "chunk", extension))
