@@ -146,3 +146,36 @@ def write_mirrored(df: DataFrame, out_dir: str, path_column: str = "source") ->
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         else:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,
+                    rows: int = chunks.DEFAULT_ROWS, primary: bool = False,
+                    decimals: int | None = None, flux: bool = False, dust=None,
+                    pattern: str = "*.parquet") -> DataFrame:
+    """Preprocess every catalog file under ``input_root`` into one output per chunk.
+
+    Files are read recursively with their relative path (``source``) and row
+    position; only the columns the skinny table needs are read. Returns the
+    written rows' chunk plan.
+    """
+    from photospark.sources.catalog import scan_tree
+    cat = scan_tree(spark, input_root, pattern)
+    skinny = preprocess.skinny_table(cat, rows=rows, primary=primary, decimals=decimals,
+                                     flux=flux, dust=dust)
+    write_chunks(skinny, output_dir)
+    return chunks.chunk_plan(cat.select("source"), rows)
+
+
+def clean_tree(spark: SparkSession, input_root: str, output_root: str,
+               pattern: str = "*.parquet") -> DataFrame:
+    """Clean every skinny file under ``input_root``, writing one output per input path.
+
+    The input file's relative path is kept in ``input_path`` and names the
+    output. Only the outputs of the files present in the input are replaced.
+    Returns rows kept per file.
+    """
+    from photospark.sources.catalog import scan_tree
+    skinny = scan_tree(spark, input_root, pattern, path_column="input_path")
+    cleaned = clean.clean(skinny).drop("row_index")
+    write_mirrored(cleaned, output_root, "input_path")
+    return cleaned.groupBy("input_path").agg(F.count(F.lit(1)).alias("rows"))

@@ -41,18 +41,22 @@ def relative_source(spark: SparkSession, root: str) -> F.Column:
 
 
 def scan_tree(spark: SparkSession, root: str, pattern: str | None = None,
-              fmt: str = "parquet", columns: list[str] | None = None) -> DataFrame:
-    """Every file under ``root`` (recursively), with ``source`` and ``row_index``.
+              fmt: str = "parquet", columns: list[str] | None = None,
+              path_column: str = "source") -> DataFrame:
+    """Every file under ``root`` (recursively), with its path and ``row_index``.
 
-    ``pattern`` filters file names (``pathGlobFilter``). Parquet rows get
-    their position from ``_metadata.row_index``.
+    The relative path goes to ``path_column``, which must not be a data
+    column. ``pattern`` filters file names (``pathGlobFilter``). Parquet rows
+    get their position from ``_metadata.row_index``.
     """
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(root)
+    if path_column in df.columns:
+        raise ValueError(f"the files already have a column {path_column!r}; choose another path_column")
     cols = [F.col(c) for c in (columns or df.columns)]
-    extra = [relative_source(spark, root).alias("source")]
+    extra = [relative_source(spark, root).alias(path_column)]
     if fmt == "parquet":
         extra.append(F.col("_metadata.row_index").alias("row_index"))
     return df.select(*cols, *extra)
