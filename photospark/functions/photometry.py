@@ -24,7 +24,9 @@ def is_finite(c) -> Column:
     every comparison on raw values must be guarded by this first.
     """
     c = F.col(c) if isinstance(c, str) else c
-    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(_INF))
+    # NaN compares above +inf in Spark, so two comparisons exclude NaN and
+    # both infinities; coalesce makes NULL give false rather than NULL.
+    return F.coalesce((c > F.lit(-_INF)) & (c < F.lit(_INF)), F.lit(False))
 
 
 def finite_or_null(c) -> Column:
@@ -36,7 +38,7 @@ def finite_or_null(c) -> Column:
 def flux_to_mag(flux, zero_point: float = ZERO_POINT) -> Column:
     """``zero_point - 2.5 log10(flux)``; NULL unless the flux is finite and > 0."""
     flux = F.col(flux) if isinstance(flux, str) else flux
-    return F.when(is_finite(flux) & (flux > 0),
+    return F.when((flux > 0) & (flux < F.lit(_INF)),
                   F.lit(zero_point) - F.lit(2.5) * F.log10(flux))
 
 
@@ -48,7 +50,7 @@ def flux_err_to_mag_err(flux, flux_err) -> Column:
     """
     flux = F.col(flux) if isinstance(flux, str) else flux
     flux_err = F.col(flux_err) if isinstance(flux_err, str) else flux_err
-    ok = is_finite(flux) & (flux > 0) & is_finite(flux_err)
+    ok = (flux > 0) & (flux < F.lit(_INF)) & is_finite(flux_err)
     return F.when(ok, flux_err / (F.lit(0.4 * _LN10) * flux))
 
 

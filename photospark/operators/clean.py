@@ -26,15 +26,21 @@ def _all(conds):
     return reduce(lambda a, b: a & b, conds)
 
 
-def complete_condition(columns, mag_columns: BandColumns = MAG_COLUMNS) -> F.Column:
-    """True when every checked column is present and holds a usable value."""
+def complete_condition(columns, mag_columns: BandColumns = MAG_COLUMNS,
+                       finite_inputs: bool = False) -> F.Column:
+    """True when every checked column is present and holds a usable value.
+
+    ``finite_inputs`` states that the columns are already NULL or finite (as
+    the skinny table builds them), so a NULL test suffices; this keeps the
+    generated code small once Spark inlines the magnitude expressions here.
+    """
     conds = []
     for c in (ID_COLUMN, PRIMARY_COLUMN):
         if c in columns:
             conds.append(F.col(c).isNotNull())
     for c in (*COORD_COLUMNS, *mag_columns.all_columns()):
         if c in columns:
-            conds.append(is_finite(c))
+            conds.append(F.col(c).isNotNull() if finite_inputs else is_finite(c))
     return _all(conds)
 
 
@@ -58,7 +64,8 @@ def magnitude_cuts(df: DataFrame, mag_columns: BandColumns = MAG_COLUMNS,
     return df.filter(cuts_condition(mag_columns, ref_max, mag_min, mag_max))
 
 
-def clean(df: DataFrame, mag_columns: BandColumns = MAG_COLUMNS, **cuts) -> DataFrame:
+def clean(df: DataFrame, mag_columns: BandColumns = MAG_COLUMNS, finite_inputs: bool = False,
+          **cuts) -> DataFrame:
     """Drop incomplete rows, then apply the magnitude cuts (one filter)."""
-    return df.filter(complete_condition(df.columns, mag_columns)
+    return df.filter(complete_condition(df.columns, mag_columns, finite_inputs)
                      & cuts_condition(mag_columns, **cuts))

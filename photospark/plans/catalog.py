@@ -28,8 +28,8 @@ def preprocess_catalog(spark: SparkSession, data_dir: str, rows: int = chunks.DE
 
 
 def clean_skinny(skinny: DataFrame) -> DataFrame:
-    """The cleaning rules on a skinny table (primary status not filtered)."""
-    return clean.clean(skinny)
+    """The cleaning rules on a skinny table built here (values NULL or finite)."""
+    return clean.clean(skinny, finite_inputs=True)
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,27 @@ def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_skinny(skinny).drop("chunk")
 
 
+def clean_rows(spark: SparkSession, data_dir: str, primary: bool = False) -> DataFrame:
+    """Clean skinny rows without chunk names: one pruned scan and one filter.
+
+    For jobs that need the clean objects but not the file chunk they would be
+    written to; copies are kept like in :func:`clean_catalog`.
+    """
+    cat = _catalog(spark, data_dir)
+    narrow = cat.select(*preprocess.needed_columns(cat.columns))
+    skinny = preprocess.skinny_columns(narrow)
+    if primary:
+        skinny = preprocess.primary_only(skinny)
+    return clean.clean(skinny, finite_inputs=True)
+
+
 def primary_clean_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary detections that pass the quality cuts, with their magnitudes.
 
     No chunk numbering is needed here, so the plan is a single pruned scan
     followed by column expressions and one filter: no exchange at all.
     """
-    cat = _catalog(spark, data_dir)
-    narrow = cat.select(*preprocess.needed_columns(cat.columns))
-    skinny = preprocess.primary_only(preprocess.skinny_columns(narrow))
-    cleaned = clean.clean(skinny)
+    cleaned = clean_rows(spark, data_dir, primary=True)
     return cleaned.select(preprocess.ID_COLUMN, *preprocess.COORD_COLUMNS,
                           *preprocess.MAG_COLUMNS.values, *preprocess.MAG_COLUMNS.errors,
                           "source")

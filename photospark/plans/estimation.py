@@ -38,10 +38,15 @@ def _key(algorithm: str, data_dir: str, params: dict | None):
 
 
 def clean_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean catalog rows, the input of every estimator."""
+    """Clean catalog rows with their chunk names, the input of every estimator."""
     return catalog.clean_catalog(spark, data_dir)
 
 
+def clean_unchunked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean catalog rows for jobs that do not report chunk names."""
+    return catalog.clean_rows(spark, data_dir)
+
+
 def _sed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sed_templates")
 
@@ -55,7 +60,7 @@ def template_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lephare_best_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best galaxy, quasar and star fits of every clean object."""
     model = templates.lephare_model(_sed(spark, data_dir), summary_only=True)
-    out = model.transform(clean_objects(spark, data_dir))
+    out = model.transform(clean_unchunked(spark, data_dir))
     return out.select("source", "objectId", "Z_BEST", "CHI_BEST", "ZQ_BEST", "CHI_QSO",
                       "MOD_STAR", "CHI_STAR")
 
@@ -106,7 +111,7 @@ def stacked_distribution(model: base.PhotoZModel, objects: DataFrame) -> DataFra
 def redshift_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey N(z): clean, template-fit and stack in one pass."""
     model = templates.template_fit_model(_sed(spark, data_dir))
-    return stacked_distribution(model, clean_objects(spark, data_dir))
+    return stacked_distribution(model, clean_unchunked(spark, data_dir))
 
 
 # --- trained estimators -------------------------------------------------------------
@@ -138,7 +143,7 @@ def estimate_bpz(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_lephare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated galaxy/quasar/star fits and a galaxy PDF for every clean object."""
     model = fit_lephare(spark, data_dir)
-    out = model.transform(clean_objects(spark, data_dir))
+    out = model.transform(clean_unchunked(spark, data_dir))
     return out.select("source", "objectId", "Z_BEST", "CHI_BEST", "ZQ_BEST", "CHI_QSO",
                       "MOD_STAR", "CHI_STAR", "zmode", "yvals")
 

@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Generated methods above 8000 bytes are never JIT-compiled by the JVM;
+    # falling back to per-operator code for them is faster than running them
+    # interpreted (the cleaning filter over twelve magnitudes is one such).
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

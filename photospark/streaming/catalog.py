@@ -21,7 +21,7 @@ from photospark.streaming.sources import run_to_end, state_folder, static_table,
 def estimates_of(rows: DataFrame, model) -> DataFrame:
     """Clean, magnitude-converted rows of a raw catalog, template-fitted (stream or batch)."""
     narrow = rows.select(*preprocess.needed_columns(rows.columns))
-    cleaned = clean.clean(preprocess.skinny_columns(narrow))
+    cleaned = clean.clean(preprocess.skinny_columns(narrow), finite_inputs=True)
     return model.transform(cleaned).select("source", "objectId", "zmode", "yvals")
 
 
