@@ -137,3 +137,20 @@ def write_stack_ensemble(stacks: DataFrame, out_path: str, pdf_name: str = "inte
                   F.lit(pdf_name).alias("pdf_name"), F.lit(pdf_version).cast("long").alias("pdf_version"),
                   "n_pdfs")
      .coalesce(1).write.mode("overwrite").parquet(out_path))
+
+
+def write_post_process(spark: SparkSession, data_dir: str, out_dir: str, run: str | None = None) -> DataFrame:
+    """Post-process a run and write its products under ``out_dir``.
+
+    Writes the per-file CSV partials (``histogram`` and ``stack``), the total
+    stack as a one-row ensemble (``stack_ensemble``) and the stack summary
+    (``stack_summary``); returns the per-file and total rows.
+    """
+    files = _files(spark, data_dir, run)
+    est = _estimates(spark, data_dir).join(files.select("source"), "source", "left_semi")
+    post = post_process(files, est)
+    write_partials_csv(post, out_dir)
+    stacks = pdfs.stack_pdfs(files, est)
+    write_stack_ensemble(stacks, os.path.join(out_dir, "stack_ensemble"))
+    pdfs.stack_summary(stacks).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "stack_summary"))
+    return post

@@ -51,3 +51,24 @@ def test_bin_edges_exact(spark):
     import bisect
     want = [min(bisect.bisect_right(list(DEFAULT_GRID), v) - 1, 299) for v in vals]
     assert got == want
+
+
+def test_partials_survive_csv(spark, sf01):
+    import os
+    import tempfile
+    from photospark.plans import pdfs as jobs
+    from photospark.sources.tables import read_table
+    files = read_table(spark, sf01, "pdf_files")
+    est = read_table(spark, sf01, "pdf_estimates")
+    out = os.path.join(tempfile.mkdtemp(prefix="partials-"), "p")
+    jobs.write_partials_csv(jobs.post_process(files, est), out)
+    back = jobs.merge_partials_by_run(jobs.read_partials_csv(spark, out, files))
+    mem = jobs.merge_partials_by_run(pdfs.file_partials(files, est))
+    a = {r.run_id: (r.objects, r.mode_counts, r.stack) for r in back.collect()}
+    b = {r.run_id: (r.objects, r.mode_counts, r.stack) for r in mem.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][0] == b[k][0] and a[k][1] == b[k][1]
+        assert (a[k][2] is None) == (b[k][2] is None)
+        if a[k][2] is not None:
+            assert a[k][2] == pytest.approx(b[k][2], rel=1e-12)
