@@ -16,13 +16,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from photospark.functions.grid import (DEFAULT_GRID, DEFAULT_POINTS, DEFAULT_STEP,
                                        bin_index, edge, first_argmax, grid_literal,
-                                       has_nan, has_non_finite, trapezoid)
+                                       has_non_finite, trapezoid)
 from photospark.functions.photometry import is_finite, round_half_even
 from photospark.session import ship_package
 

@@ -1,7 +1,6 @@
 """Template estimators against a brute-force calculation and their laws."""
 
 import math
-import os
 
 import numpy as np
 import pytest

@@ -43,7 +43,6 @@ def test_pdf_on_grid_interpolates(spark):
 
 
 def test_bin_edges_exact(spark):
-    from pyspark.sql import functions as F
     from photospark.functions.grid import DEFAULT_GRID, bin_index
     vals = list(DEFAULT_GRID) + [v + 1e-12 for v in DEFAULT_GRID[:-1]] + [v - 1e-12 for v in DEFAULT_GRID[1:]]
     df = spark.createDataFrame([(v,) for v in vals], "z double")

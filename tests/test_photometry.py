@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from photospark.functions.coords import galactic, healpix_ring_pixel
 from photospark.functions.photometry import flux_err_to_mag_err, flux_to_mag, round_half_even

@@ -1,7 +1,5 @@
 """Physical plans stay lean: pruned scans, no shuffle where none is needed."""
 
-import os
-
 from photospark.plans import catalog
 
 
