@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -155,7 +156,7 @@ class TPZEstimator(PhotoZEstimator):
     algorithm = "tpz"
     defaults = {"n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
                 "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "zmax": 3.0,
-                "nondetect_val": None}
+                "nondetect_val": None, "threads": 8}
     model_class = TPZModel
 
     def _fit(self, dataset: DataFrame) -> TPZModel:
@@ -175,20 +176,22 @@ class TPZEstimator(PhotoZEstimator):
         rows = rows.withColumns(perturbed)
         rows = feat.assemble(feat.with_features(rows, mag=lambda b: F.col(f"_p_{b}")), "_tpz_features")
         rows = rows.select("_copy", "redshift", "_tpz_features").persist()
-        forests, hists = [], []
-        for c in range(p["n_copies"]):
+        def grow(c):
             part = rows.filter(F.col("_copy") == c)
             rf = RandomForestRegressor(
                 featuresCol="_tpz_features", labelCol="redshift", numTrees=p["n_trees"],
                 maxDepth=p["max_depth"], minInstancesPerNode=p["min_leaf"],
                 featureSubsetStrategy=str(p["n_features"]), seed=p["seed"] + c, leafCol="_leaf",
                 bootstrap=True)
-            model = rf.fit(part)
-            forests.append(model)
-            leaves = model.transform(part).select(
-                F.lit(c).alias("_copy"), "redshift",
-                F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
-            hists.append(leaves)
+            return rf.fit(part)
+
+        # The forests are independent: their Spark jobs run side by side.
+        with ThreadPoolExecutor(max_workers=int(p["threads"])) as pool:
+            forests = list(pool.map(grow, range(p["n_copies"])))
+        hists = [model.transform(rows.filter(F.col("_copy") == c)).select(
+                     F.lit(c).alias("_copy"), "redshift",
+                     F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
+                 for c, model in enumerate(forests)]
         zbin = F.least(F.greatest(F.round(F.col("redshift") / F.lit(0.01)), F.lit(0.0)),
                        F.lit(float(len(grid) - 1))).cast("long")
         union = hists[0]

@@ -53,3 +53,61 @@ def test_pool_concurrency_out_of_order(spark, sf01):
     got = stream_pool.read_pool_concurrency(spark, out)
     want = log_jobs.host_allocation_report(spark, sf01)
     assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def _split_into(folder, data_dir, table, parts):
+    t = pq.read_table(os.path.join(data_dir, f"{table}.parquet"))
+    step = max(1, t.num_rows // parts)
+    paths = []
+    for i in range(0, t.num_rows, step):
+        path = os.path.join(folder, f".{table}-{i:06d}.parquet")
+        pq.write_table(t.slice(i, step), path)
+        paths.append(path)
+    return paths
+
+
+def _land(paths):
+    """Make staged files visible to the stream (hidden names are skipped by Spark)."""
+    for p in paths:
+        os.rename(p, os.path.join(os.path.dirname(p), os.path.basename(p)[1:]))
+
+
+def test_histogram_resumes_without_double_counting(spark, sf01):
+    from photospark.plans import pdfs as pdf_jobs
+    from photospark.streaming import histogram
+    folder = tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(pq.read_table(os.path.join(sf01, "pdf_files.parquet")), os.path.join(folder, "pdf_files.parquet"))
+    staged = _split_into(folder, sf01, "pdf_estimates", 4)
+    out = tempfile.mkdtemp(prefix="hist-")
+    _land(staged[:2])
+    q = histogram.start_zmode_histogram(spark, folder, out)
+    q.processAllAvailable()
+    q.stop()
+    _land(staged[2:])
+    q = histogram.start_zmode_histogram(spark, folder, out)
+    q.processAllAvailable()
+    q.stop()
+    got = histogram.read_zmode_histogram(spark, out)
+    want = pdf_jobs.zmode_histogram(spark, sf01)
+    assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_catalog_estimates_resume(spark, sf001):
+    from photospark.plans import estimation
+    from photospark.streaming import catalog as stream_catalog
+    folder = tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(pq.read_table(os.path.join(sf001, "sed_templates.parquet")),
+                   os.path.join(folder, "sed_templates.parquet"))
+    staged = _split_into(folder, sf001, "catalog_objects", 3)
+    out = tempfile.mkdtemp(prefix="cat-")
+    _land(staged[:1])
+    q = stream_catalog.start_catalog_estimates(spark, folder, out)
+    q.processAllAvailable()
+    q.stop()
+    _land(staged[1:])
+    q = stream_catalog.start_catalog_estimates(spark, folder, out)
+    q.processAllAvailable()
+    q.stop()
+    got = stream_catalog.read_catalog_estimates(spark, out).select("source", "objectId", "zmode")
+    want = estimation.template_fit(spark, sf001).select("source", "objectId", "zmode")
+    assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
