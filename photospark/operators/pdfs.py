@@ -272,7 +272,8 @@ def merge_partials(partials: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.count(F.when(F.col("n_pdfs").isNotNull() & ~F.col("on_default_grid"), 1)).alias("rejected"),
         F.coalesce(F.sum("objects"), F.lit(0)).cast("long").alias("objects"),
-        F.sum(F.when(F.col("on_default_grid"), F.col("n_pdfs"))).cast("long").alias("n_pdfs"))
+        F.coalesce(F.sum(F.when(F.col("on_default_grid"), F.col("n_pdfs"))), F.lit(0))
+        .cast("long").alias("n_pdfs"))
     modes = (p.filter(F.col("mode_counts").isNotNull())
              .select(*gk, F.posexplode("mode_counts").alias("bin", "count"))
              .groupBy(*gk, "bin").agg(F.sum("count").cast("long").alias("count")))

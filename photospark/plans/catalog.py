@@ -190,3 +190,20 @@ def clean_tree(spark: SparkSession, input_root: str, output_root: str,
     cleaned = clean.clean(skinny).drop("row_index")
     write_mirrored(cleaned, output_root, "input_path")
     return cleaned.groupBy("input_path").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def count_tree_rows(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
+    """Rows per file under ``root`` and in total; empty files are listed with 0.
+
+    Counting needs no data columns, so Parquet answers from row-group
+    metadata; the file listing reads no content at all.
+    """
+    from photospark.sources.catalog import list_files, scan_tree
+    counts = (scan_tree(spark, root, pattern, columns=[], path_column="_file")
+              .groupBy("_file").agg(F.count(F.lit(1)).alias("rows")))
+    files = list_files(spark, root, pattern).select(F.col("source").alias("_file"))
+    per_file = files.join(counts, "_file", "left").select(
+        F.col("_file").alias("source"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+    total = per_file.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).select(
+        F.lit(None).cast("string").alias("source"), "rows")
+    return per_file.unionByName(total)

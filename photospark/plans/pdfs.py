@@ -65,7 +65,8 @@ def post_process(files: DataFrame, estimates: DataFrame) -> DataFrame:
     """Per-file partials and their total: objects, mode counts, PDFs, stack."""
     parts = pdfs.file_partials(files, estimates)
     per_file = parts.select("source", F.coalesce("objects", F.lit(0)).cast("long").alias("objects"),
-                            "mode_counts", F.col("n_pdfs").cast("long").alias("n_pdfs"), "stack")
+                            "mode_counts", F.coalesce("n_pdfs", F.lit(0)).cast("long").alias("n_pdfs"),
+                            "stack")
     total = pdfs.merge_partials(parts, []).select(
         F.lit(None).cast("string").alias("source"), "objects", "mode_counts", "n_pdfs", "stack")
     return per_file.unionByName(total)

@@ -29,3 +29,16 @@ def test_clean_tree_mirrors_paths(spark, sf001):
     back = spark.read.parquet(out)
     assert back.count() == sum(counts.values()) == catalog.clean_catalog(spark, sf001).count()
     assert all(s.startswith("output_name=") for s in counts)
+
+
+def test_tree_row_counts_list_empty_files(spark, sf001):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    root = tempfile.mkdtemp(prefix="tree-")
+    os.makedirs(os.path.join(root, "a", "b"))
+    t = pq.read_table(os.path.join(sf001, "catalog_objects.parquet"))
+    pq.write_table(t.slice(0, 7), os.path.join(root, "a", "one.parquet"))
+    pq.write_table(t.slice(7, 5), os.path.join(root, "a", "b", "two.parquet"))
+    pq.write_table(t.slice(0, 0), os.path.join(root, "empty.parquet"))
+    got = {r.source: r.rows for r in catalog.count_tree_rows(spark, root).collect()}
+    assert got == {"a/one.parquet": 7, "a/b/two.parquet": 5, "empty.parquet": 0, None: 12}
