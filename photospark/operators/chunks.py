@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from photospark.session import checkpoint_dir
+from photospark.session import materialize
 
 DEFAULT_ROWS = 150_000
 DEFAULT_BUCKET_ROWS = 1 << 20
@@ -118,10 +118,6 @@ def _split_copies(df: DataFrame, straddle: DataFrame) -> DataFrame:
             .drop("_copy", "_n"))
 
 
-def _small(df: DataFrame, max_rows: int) -> bool:
-    return df.count() <= max_rows
-
-
 def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
                   extension: str = CHUNK_EXTENSION,
                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
@@ -158,15 +154,15 @@ def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
             for c in cols])
 
     # The three small tables (per source, per chunk, per straddling key) in one
-    # pass over the key positions, checkpointed together to the shared folder.
+    # pass over the key positions, written together to the shared checkpoint folder.
     sources = pos.groupBy("source").agg(F.first("_size").alias("_size"),
                                         F.sum(F.col("copies") - 1).alias("_extra"))
     ranges = single.groupBy("source", F.col("_c0").alias("chunk")).agg(
         F.min("row_index").alias("_lo"), F.max("row_index").alias("_hi"))
     straddle = pos.filter(F.col("_c0") != F.col("_c1"))
-    checkpoint_dir(df.sparkSession)
-    small = (tagged(sources, "s").unionByName(tagged(ranges, "r")).unionByName(tagged(straddle, "x"))
-             .checkpoint())
+    small = materialize(
+        tagged(sources, "s").unionByName(tagged(ranges, "r")).unionByName(tagged(straddle, "x")),
+        "chunk-ranges")
     sizes = {r["_t"]: r["n"] for r in small.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
     sources = small.filter(F.col("_t") == "s").select("source", "_size", "_extra")
     ranges = small.filter(F.col("_t") == "r").select("source", "chunk", "_lo", "_hi")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photospark.operators import logs, pool
-from photospark.session import checkpoint_dir
+from photospark.session import materialize
 from photospark.sources.tables import read_table
 
 LOG_LINES = "log_lines"
@@ -126,10 +126,9 @@ def allocation_segments(spark: SparkSession, data_dir: str, year: int = pool.DEF
 
 def idle_timeline(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:
     """Idle slots below the peak over time, per pool log."""
-    # The ordered steps feed three branches; a reliable checkpoint in the
+    # The ordered steps feed three branches; writing them once to the
     # shared checkpoint folder computes them once.
-    checkpoint_dir(spark)
-    steps = _steps(spark, data_dir, year).checkpoint()
+    steps = materialize(_steps(spark, data_dir, year), "pool-steps")
     span = pool.pool_log_span(_lines(spark, data_dir), year)
     return pool.idle_timeline(steps, pool.host_allocation_report(steps), span)
 
@@ -137,11 +136,10 @@ def idle_timeline(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_Y
 def allocation_bundle(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR):
     """The allocation report with its segments and idle timeline.
 
-    The timeline is computed once and checkpointed to the shared checkpoint
+    The timeline is computed once and written to the shared checkpoint
     folder, so the three results reuse it instead of re-parsing the logs.
     """
-    checkpoint_dir(spark)
-    steps = _steps(spark, data_dir, year).checkpoint()
+    steps = materialize(_steps(spark, data_dir, year), "pool-steps")
     span = pool.pool_log_span(_lines(spark, data_dir), year)
     report = pool.host_allocation_report(steps)
     return report, pool.allocation_segments(steps), pool.idle_timeline(steps, report, span)

@@ -86,3 +86,18 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(pkg_dir), base_dir="photospark")
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a table under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` once
+    (``Dataset.checkpoint`` runs its input a second time to write it). The
+    folder is new for every call.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
