@@ -127,6 +127,30 @@ def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
     ``df`` needs ``source`` and ``row_index``; rows with equal values of both
     must be whole-row copies. The output has exactly the input rows.
 
+    A file of at most ``rows`` rows is one chunk, so only the rows of larger
+    files need positions: per-file counts are written once (one row per file)
+    and the larger files, at most ``N / rows`` of them, are picked out with a
+    broadcast semi-join.
+    """
+    if rows <= 0:
+        raise ValueError("rows must be positive")
+    counts = materialize(source_counts(df.select("source")), "chunk-counts")
+    big = counts.filter(F.col("n_rows") > rows).select("source")
+    n_big = big.count()
+    whole = df.withColumn("chunk", F.lit(0).cast("long"))
+    if n_big == 0:
+        return whole.withColumn("output_name", output_name("source", "chunk", extension))
+    big = F.broadcast(big) if n_big <= max_broadcast_rows else big
+    single_chunk = df.join(big, "source", "left_anti").withColumn("chunk", F.lit(0).cast("long"))
+    split = _assign_positions(df.join(big, "source", "left_semi"), rows, bucket_rows, max_broadcast_rows)
+    out = single_chunk.unionByName(split)
+    return out.withColumn("output_name", output_name("source", "chunk", extension))
+
+
+def _assign_positions(df: DataFrame, rows: int, bucket_rows: int,
+                      max_broadcast_rows: int) -> DataFrame:
+    """``chunk`` of every row of files larger than one chunk.
+
     Positions are computed on the two key columns only. A chunk is then a
     contiguous range of row indexes, so the wide rows find their chunk by a
     broadcast join with the table of chunk ranges (one row per output file)
@@ -135,8 +159,6 @@ def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
     make that window wide, and tables of ranges too large to broadcast, fall
     back to joining the per-key table by shuffle.
     """
-    if rows <= 0:
-        raise ValueError("rows must be positive")
     pos = key_positions(df, bucket_rows)
     k, size = _chunk_size(F.col("n_rows"), rows)
     pos = pos.select("source", "row_index", "copies", "first_pos", size.alias("_size"))
@@ -192,4 +214,4 @@ def assign_chunks(df: DataFrame, rows: int = DEFAULT_ROWS,
                       ["source", "row_index"])
     if sizes.get("x"):
         out = out.unionByName(_split_copies(df, straddle))
-    return out.withColumn("output_name", output_name("source", "chunk", extension))
+    return out
