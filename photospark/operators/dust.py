@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.functions.coords import galactic, healpix_ring_pixel, sfd_projection
+from photospark.session import materialize
 
 #: Maps with at most this many rows are broadcast to every task.
 BROADCAST_MAP_ROWS = 2_000_000
@@ -31,13 +32,12 @@ def with_galactic(df: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -
     return df.withColumns({"l": l_col, "b": b_col})
 
 
-def sfd_corners(dust_sfd: DataFrame) -> DataFrame:
+def sfd_corners(dust_sfd: DataFrame, width: int) -> DataFrame:
     """Per (hemisphere, x0, y0) the four pixel values of a bilinear cell.
 
     Each pixel is emitted once for each cell it is a corner of, then one
     aggregation gathers the four corners; no self-join is needed.
     """
-    width = dust_sfd.agg(F.max("x").alias("w")).collect()[0]["w"] + 1
     roles = F.array(
         F.struct(F.lit("v00").alias("role"), F.col("x").alias("x0"), F.col("y").alias("y0")),
         F.struct(F.lit("v10").alias("role"), (F.col("x") - 1).alias("x0"), F.col("y").alias("y0")),
@@ -79,8 +79,10 @@ def lookup_sfd(df: DataFrame, dust_sfd: DataFrame, width: int | None = None,
         "_hemi": F.when(has_pos, hemi.cast("int")),
         "_x": F.when(has_pos, xc), "_y": F.when(has_pos, yc),
         "_x0": F.when(has_pos, x0), "_y0": F.when(has_pos, y0)})
-    corners = maybe_broadcast(sfd_corners(dust_sfd).withColumnsRenamed(
-        {"hemisphere": "_hemi", "x0": "_x0", "y0": "_y0"}), max_broadcast_rows)
+    # The corner table is map-sized; it is written once, then counted and joined.
+    corners = materialize(sfd_corners(dust_sfd, width).withColumnsRenamed(
+        {"hemisphere": "_hemi", "x0": "_x0", "y0": "_y0"}), "sfd-corners")
+    corners = maybe_broadcast(corners, max_broadcast_rows)
     joined = keyed.join(corners, ["_hemi", "_x0", "_y0"], "left")
     dx = F.col("_x") - F.col("_x0")
     dy = F.col("_y") - F.col("_y0")
