@@ -190,36 +190,67 @@ def pdf_validation(files: DataFrame, estimates: DataFrame, tolerance: float = 0.
     return out.withColumn("ok", ok & (F.col("n_rows") > 0))
 
 
+def interp_matrix(x: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """W with ``y @ W`` = linear interpolation of (x, y) at ``target``, 0 outside [x0, x_last]."""
+    n = len(x)
+    w = np.zeros((n, len(target)))
+    if n == 1:
+        w[0, target == x[0]] = 1.0
+        return w
+    inside = (target >= x[0]) & (target <= x[-1])
+    j = np.clip(np.searchsorted(x, target, side="right") - 1, 0, n - 2)
+    x0, x1 = x[j], x[j + 1]
+    a = np.where(x1 > x0, (target - x0) / np.where(x1 > x0, x1 - x0, 1.0), 0.0)
+    cols = np.arange(len(target))[inside]
+    np.add.at(w, (j[inside], cols), 1.0 - a[inside])
+    np.add.at(w, (j[inside] + 1, cols), a[inside])
+    return w
+
+
 def _interp_batches(grid):
+    """Arrow task function: rows sharing a file grid are regridded by one matrix product."""
     target = np.asarray(grid, dtype=float)
+    g = len(target)
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
 
     def fn(batches):
+        cache = {}
         for batch in batches:
             n = batch.num_rows
-            out = []
-            ycol = batch.column("yvals").to_pylist()
-            xcol = batch.column("_x").to_pylist()
-            loc = batch.column("loc").to_numpy(zero_copy_only=False)
-            scale = batch.column("scale").to_numpy(zero_copy_only=False)
-            for i in range(n):
-                y, x = ycol[i], xcol[i]
-                if y is not None:
-                    ya = np.asarray(y, dtype=float)
-                    xa = np.asarray(x, dtype=float)
-                    if len(ya) != len(xa) or len(ya) == 0 or np.isnan(ya).any():
-                        out.append(None)
-                    else:
-                        out.append(np.interp(target, xa, ya, left=0.0, right=0.0).tolist())
-                elif loc[i] is not None and scale[i] is not None and not np.isnan(scale[i]) \
-                        and scale[i] > 0 and not (isinstance(loc[i], float) and np.isnan(loc[i])):
-                    u = (target - loc[i]) / scale[i]
-                    out.append((np.exp(-0.5 * u * u) * inv_sqrt_2pi / scale[i]).tolist())
-                else:
-                    out.append(None)
+            out = np.zeros((n, g))
+            valid = np.zeros(n, dtype=bool)
+            yarr = batch.column("yvals")
+            ylen = np.array(yarr.value_lengths().fill_null(-1).to_numpy(zero_copy_only=False), dtype=np.int64)
+            yoff = np.asarray(yarr.offsets.to_numpy(zero_copy_only=False), dtype=np.int64)[:n]
+            yflat = yarr.values.to_numpy(zero_copy_only=False).astype(float) if len(yarr.values) else np.zeros(0)
+            src = batch.column("source").to_numpy(zero_copy_only=False)
+            xarr = batch.column("_x")
+            for s_val in np.unique(src[ylen >= 0]) if (ylen >= 0).any() else []:
+                rows = np.nonzero((src == s_val) & (ylen >= 0))[0]
+                x = np.asarray(xarr[int(rows[0])].as_py(), dtype=float)
+                ok = rows[ylen[rows] == len(x)]
+                if len(x) == 0 or len(ok) == 0:
+                    continue
+                idx = yoff[ok][:, None] + np.arange(len(x))[None, :]
+                Y = yflat[idx]
+                good = ~np.isnan(Y).any(axis=1)
+                key = (s_val, len(x))
+                if key not in cache:
+                    cache = {key: interp_matrix(x, target)}
+                out[ok[good]] = Y[good] @ cache[key]
+                valid[ok[good]] = True
+            loc = batch.column("loc").to_numpy(zero_copy_only=False).astype(float)
+            scale = batch.column("scale").to_numpy(zero_copy_only=False).astype(float)
+            gauss = (ylen < 0) & np.isfinite(loc) & np.isfinite(scale) & (np.nan_to_num(scale) > 0)
+            if gauss.any():
+                u = (target[None, :] - loc[gauss, None]) / scale[gauss, None]
+                out[gauss] = np.exp(-0.5 * u * u) * inv_sqrt_2pi / scale[gauss, None]
+                valid[gauss] = True
+            offsets = pa.array(np.arange(0, n * g + 1, g, dtype=np.int32))
+            dens = pa.ListArray.from_arrays(offsets, pa.array(out.reshape(-1), type=pa.float64()),
+                                            mask=pa.array(~valid))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("source"), batch.column("row_index"), batch.column("objectId"),
-                 pa.array(out, type=pa.list_(pa.float64()))],
+                [batch.column("source"), batch.column("row_index"), batch.column("objectId"), dens],
                 names=["source", "row_index", "objectId", "density"])
     return fn
 

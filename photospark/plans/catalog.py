@@ -123,10 +123,12 @@ def preprocess_dered(spark: SparkSession, data_dir: str, dust_map: str = "sfd",
 
 
 def preprocess_dered_sfd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess with magnitudes corrected by the polar (SFD-style) reddening images."""
     return preprocess_dered(spark, data_dir, "sfd")
 
 
 def preprocess_dered_planck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preprocess with magnitudes corrected by the all-sky HEALPix reddening map."""
     return preprocess_dered(spark, data_dir, "planck")
 
 

@@ -71,3 +71,28 @@ def test_partials_survive_csv(spark, sf01):
         assert (a[k][2] is None) == (b[k][2] is None)
         if a[k][2] is not None:
             assert a[k][2] == pytest.approx(b[k][2], rel=1e-12)
+
+
+def test_pdf_on_grid_matches_per_row_numpy(spark, sf01):
+    import math
+    import os
+
+    import numpy as np
+    from photospark.plans import pdfs as jobs
+    got = {(r.source, r.row_index): r.density for r in jobs.pdf_on_grid(spark, sf01).collect()}
+    files = {r.source: r.xvals for r in spark.read.parquet(os.path.join(sf01, "pdf_files.parquet")).collect()}
+    grid = np.arange(301) * 0.01
+    for r in spark.read.parquet(os.path.join(sf01, "pdf_estimates.parquet")).collect():
+        x = np.array(files[r.source]) if files.get(r.source) is not None else grid
+        want = None
+        if r.yvals is not None:
+            y = np.array(r.yvals, dtype=float)
+            if len(y) == len(x) and not np.isnan(y).any():
+                want = np.interp(grid, x, y, left=0.0, right=0.0)
+        elif r.loc is not None and r.scale is not None and not math.isnan(r.loc) and r.scale > 0:
+            u = (grid - r.loc) / r.scale
+            want = np.exp(-0.5 * u * u) / (r.scale * math.sqrt(2 * math.pi))
+        density = got[(r.source, r.row_index)]
+        assert (want is None) == (density is None)
+        if want is not None:
+            assert np.allclose(density, want, rtol=1e-12, atol=1e-14)
