@@ -160,7 +160,7 @@ class FZBoostEstimator(PhotoZEstimator):
                 "step_size": 0.4, "trainfrac": 0.75, "seed": 1138, "retrain_full": True,
                 "bump_min": 0.02, "bump_max": 0.35, "n_bump": 20,
                 "sharpen_min": 0.7, "sharpen_max": 2.1, "n_sharpen": 15,
-                "basis_candidates": [5, 10, 15, 20, 25, 30, 35], "threads": 8}
+                "basis_candidates": [5, 10, 15, 20, 25, 30, 35], "threads": 16}
     model_class = FZBoostModel
 
     def _fit_models(self, rows: DataFrame):
