@@ -60,6 +60,18 @@ def default_model_name(algorithm: str) -> str:
     return f"estimator_{algorithm}"
 
 
+def rowdot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` with each output element summed in a fixed order.
+
+    BLAS may change the summation order with the batch shape, so the same
+    object could get last-bit different results in different batches; the
+    einsum loop makes every row's result depend on that row alone.
+    """
+    if b.ndim == 1:
+        return np.einsum("ij,j->i", a, b)
+    return np.einsum("ij,jk->ik", a, b)
+
+
 def trapezoid_rows(y: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Trapezoid integral of each row of ``y`` over ``x``."""
     return ((y[:, 1:] + y[:, :-1]) * 0.5 * np.diff(x)[None, :]).sum(axis=1)

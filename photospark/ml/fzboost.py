@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from photospark.functions.grid import DEFAULT_GRID
 from photospark.ml import features as feat
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
-                                list_array, normalise_rows, register)
+                                list_array, normalise_rows, register, rowdot)
 from photospark.ml.tpz import map_array_batches
 from photospark.session import ship_package
 
@@ -58,7 +58,7 @@ def densities(coef: np.ndarray, grid: np.ndarray, zmin: float, zmax: float, n_ba
     """Cleaned densities on the grid from predicted coefficients (rows)."""
     u = (grid - zmin) / (zmax - zmin)
     phi = basis(u, n_basis)                       # (grid, n)
-    p = np.clip(coef[:, :n_basis] @ phi.T, 0.0, None)
+    p = np.clip(rowdot(coef[:, :n_basis], phi.T), 0.0, None)
     p = normalise_rows(p, grid)
     if bump > 0:
         w = trapezoid_weights(grid)

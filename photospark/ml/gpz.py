@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from photospark.functions.grid import DEFAULT_GRID
 from photospark.ml import features as feat
-from photospark.ml.base import PhotoZEstimator, PhotoZModel, list_array, register
+from photospark.ml.base import PhotoZEstimator, PhotoZModel, list_array, register, rowdot
 from photospark.session import ship_package
 
 #: Minus the mean of log(chi-square with one degree of freedom): log 2 + Euler's gamma.
@@ -42,7 +42,7 @@ GPZ_OUTPUTS = [T.StructField("z_mean", T.DoubleType()), T.StructField("z_std", T
 
 def design(X: np.ndarray, s: dict) -> np.ndarray:
     """Basis values (with a constant column) for raw feature rows."""
-    xw = (X - s["mu"]) @ s["white"]
+    xw = rowdot(X - s["mu"], s["white"])
     d = xw[:, None, :] - s["centers"][None, :, :]
     q = np.einsum("bmi,mij,bmj->bm", d, s["prec"], d)
     phi = np.exp(-0.5 * np.clip(q, 0, 700))
@@ -62,9 +62,9 @@ class GPzModel(PhotoZModel):
     def kernel(self, X):
         s = self.state
         phi = design(X, s)
-        mean = phi @ s["w"] + s["z_offset"]
+        mean = rowdot(phi, s["w"]) + s["z_offset"]
         var_model = np.einsum("bi,ij,bj->b", phi, s["S"], phi)
-        var_noise = np.exp(np.clip(phi @ s["v"], -50, 50))
+        var_noise = np.exp(np.clip(rowdot(phi, s["v"]), -50, 50))
         std = np.sqrt(np.clip(var_model, 0, None) + var_noise)
         grid = self.grid()
         u = (grid[None, :] - mean[:, None]) / std[:, None]

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from photospark.functions.bands import BANDS
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
-                                normalise_rows, register)
+                                normalise_rows, register, rowdot)
 
 ERROR_FLOOR = 0.005
 ZERO_POINT_ERROR = 0.01
@@ -90,8 +90,8 @@ def fluxes_and_weights(mags: np.ndarray, errs: np.ndarray, offsets=None):
 def chi2(f: np.ndarray, w: np.ndarray, tflux: np.ndarray) -> np.ndarray:
     """chi-square of each object (rows) against each template row (columns)."""
     a = (f * f * w).sum(axis=1)
-    b = (f * w) @ tflux.T
-    c = w @ (tflux * tflux).T
+    b = rowdot(f * w, tflux.T)
+    c = rowdot(w, (tflux * tflux).T)
     with np.errstate(divide="ignore", invalid="ignore"):
         out = a[:, None] - b * b / c
     return np.where(c > 0, out, np.inf)

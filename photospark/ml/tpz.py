@@ -27,7 +27,7 @@ from photospark.functions.bands import BANDS
 from photospark.functions.grid import DEFAULT_GRID
 from photospark.ml import features as feat
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
-                                normalise_rows, register)
+                                normalise_rows, register, rowdot)
 
 
 def gaussian_draw(seed: int, copy: Column, band: str, cols: list[str]) -> Column:
@@ -80,7 +80,7 @@ class TPZModel(PhotoZModel):
                 rows = np.repeat(np.arange(n), lens)
                 idx = np.repeat(lo - np.cumsum(lens) + lens, lens) + np.arange(lens.sum())
                 np.add.at(hist, (rows, zbin[idx]), count[idx])
-            pdf = normalise_rows(hist @ smooth, grid)
+            pdf = normalise_rows(rowdot(hist, smooth), grid)
             return {"zmode": grid[np.argmax(pdf, axis=1)], "yvals": pdf}
         return run
 

@@ -237,7 +237,7 @@ def _interp_batches(grid):
                 key = (s_val, len(x))
                 if key not in cache:
                     cache = {key: interp_matrix(x, target)}
-                out[ok[good]] = Y[good] @ cache[key]
+                out[ok[good]] = np.einsum("ij,jk->ik", Y[good], cache[key])
                 valid[ok[good]] = True
             loc = batch.column("loc").to_numpy(zero_copy_only=False).astype(float)
             scale = batch.column("scale").to_numpy(zero_copy_only=False).astype(float)

@@ -54,7 +54,7 @@ def _sed(spark: SparkSession, data_dir: str) -> DataFrame:
 def template_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat-prior galaxy-template fit of every clean object."""
     model = templates.template_fit_model(_sed(spark, data_dir))
-    return model.transform(clean_objects(spark, data_dir)).select(*PDF_COLUMNS)
+    return base.with_pdf_metadata(model.transform(clean_objects(spark, data_dir)), model).select(*PDF_COLUMNS)
 
 
 def lephare_best_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +137,13 @@ def fit_lephare(spark: SparkSession, data_dir: str, params: dict | None = None)
 def estimate_bpz(spark: SparkSession, data_dir: str) -> DataFrame:
     """Template likelihood times the fitted prior for every clean object."""
     model = fit_bpz(spark, data_dir)
-    return model.transform(clean_objects(spark, data_dir)).select(*PDF_COLUMNS)
+    return base.with_pdf_metadata(model.transform(clean_objects(spark, data_dir)), model).select(*PDF_COLUMNS)
 
 
 def estimate_lephare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrated galaxy/quasar/star fits and a galaxy PDF for every clean object."""
     model = fit_lephare(spark, data_dir)
-    out = model.transform(clean_unchunked(spark, data_dir))
+    out = base.with_pdf_metadata(model.transform(clean_unchunked(spark, data_dir)), model)
     return out.select("source", "objectId", "Z_BEST", "CHI_BEST", "ZQ_BEST", "CHI_QSO",
                       "MOD_STAR", "CHI_STAR", "zmode", "yvals")
 

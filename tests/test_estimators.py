@@ -1,6 +1,7 @@
 """Template estimators against a brute-force calculation and their laws."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -89,3 +90,13 @@ def test_bpz_beats_training_median(spark, sf01):
     z = np.array([r.redshift for r in val])
     zm = np.array([r.zmode for r in val])
     assert np.median(np.abs(zm - z) / (1 + z)) < np.median(np.abs(med - z) / (1 + z))
+
+
+def test_copies_give_equal_rows(spark, data_root):
+    from pyspark.sql import functions as F
+    odd = os.path.join(data_root, "odd")
+    out = estimation.template_fit(spark, odd)
+    groups = (out.groupBy("source", "objectId", "output_name")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("yvals").alias("k"), F.count_distinct("zmode").alias("m")))
+    assert groups.filter("n > 1").count() > 0
+    assert groups.filter("k > 1 OR m > 1").count() == 0
