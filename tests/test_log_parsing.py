@@ -46,3 +46,16 @@ def test_leap_day_in_pool_log(spark):
     ev = {r.line_no: r for r in pool.condor_events(df, 2024).collect()}
     assert ev[1].ts == dt.datetime(2024, 2, 29, 23, 59, 59) and ev[1].host == "10.0.0.9" and ev[1].task_id == 4
     assert pool.host_intervals(pool.condor_events(df, 2024)).first().duration_s == 10.0
+
+
+def test_strict_consistency_raises_on_orphans(spark):
+    import pytest
+    df = _lines(spark, ["2024-01-01 00:00:00.0: Finished: rail-estimate a.parquet id=1",
+                        "2024-01-01 00:00:01.0: Starting: rail-estimate b.parquet id=2"])
+    ev = logs.task_events(logs.timing_events(df)).selectExpr(
+        "log_file", "line_no", "task_id", "CASE WHEN event = 'Starting' THEN 'start' ELSE 'finish' END AS kind")
+    report = logs.consistency(ev)
+    row = report.first()
+    assert (row.starts, row.finishes, row.unfinished, row.orphans, row.balanced) == (1, 1, 1, 1, True)
+    with pytest.raises(logs.InconsistentLogError):
+        logs.check_consistency(report)
