@@ -157,7 +157,7 @@ def _stage_losses(df: DataFrame, grid, zmin, zmax, candidates) -> np.ndarray:
 class FZBoostEstimator(PhotoZEstimator):
     algorithm = "fzboost"
     defaults = {"n_basis": 35, "zmin": 0.0, "zmax": 3.0, "max_depth": 8, "max_iter": 10,
-                "step_size": 0.4, "trainfrac": 0.75, "seed": 1138, "retrain_full": True,
+                "step_size": 0.4, "seed": 1138, "retrain_full": True,
                 "bump_min": 0.02, "bump_max": 0.35, "n_bump": 20,
                 "sharpen_min": 0.7, "sharpen_max": 2.1, "n_sharpen": 15,
                 "basis_candidates": [5, 10, 15, 20, 25, 30, 35], "threads": 16}

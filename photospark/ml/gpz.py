@@ -3,7 +3,7 @@
 The model is a linear combination of radial basis functions placed by
 k-means on decorrelated (PCA-whitened) features, each basis with its own
 covariance taken from its cluster. The noise variance is itself modelled,
-on the log scale, with the same basis. Fitting alternates two weighted
+on the log scale, with the same basis and the log magnitude errors. Fitting alternates two weighted
 least-squares solves (basis weights, then log-noise weights); every
 iteration needs only the sums ``Phi' W Phi``, ``Phi' W z``, ``Phi' Phi`` and
 ``Phi' t``, which each task computes for its rows in one Arrow pass and
@@ -40,8 +40,14 @@ GPZ_OUTPUTS = [T.StructField("z_mean", T.DoubleType()), T.StructField("z_std", T
                T.StructField("yvals", T.ArrayType(T.DoubleType()))]
 
 
+ERRORS = [f"magerr_{b}" for b in "ugrizy"]
+#: Error used for a band without one (the usual replacement for bad errors).
+MISSING_ERROR = 0.1
+
+
 def design(X: np.ndarray, s: dict) -> np.ndarray:
     """Basis values (with a constant column) for raw feature rows."""
+    X = X[:, :len(feat.FEATURES)]
     xw = rowdot(X - s["mu"], s["white"])
     d = xw[:, None, :] - s["centers"][None, :, :]
     q = np.einsum("bmi,mij,bmj->bm", d, s["prec"], d)
@@ -49,12 +55,21 @@ def design(X: np.ndarray, s: dict) -> np.ndarray:
     return np.concatenate([np.ones((len(X), 1)), phi], axis=1)
 
 
+def noise_design(X: np.ndarray, phi: np.ndarray, s: dict) -> np.ndarray:
+    """Inputs of the log-noise model: the basis, plus the log magnitude errors when used."""
+    if not s.get("log_errors"):
+        return phi
+    err = X[:, len(feat.FEATURES):]
+    err = np.where(np.isfinite(err) & (err > 0), err, MISSING_ERROR)
+    return np.concatenate([phi, np.log(err)], axis=1)
+
+
 class GPzModel(PhotoZModel):
     algorithm = "gpz"
     pdf_name = "norm"
 
     def inputs(self):
-        return list(feat.FEATURES)
+        return list(feat.FEATURES) + (ERRORS if self.state.get("log_errors") else [])
 
     def outputs(self):
         return GPZ_OUTPUTS
@@ -64,7 +79,7 @@ class GPzModel(PhotoZModel):
         phi = design(X, s)
         mean = rowdot(phi, s["w"]) + s["z_offset"]
         var_model = np.einsum("bi,ij,bj->b", phi, s["S"], phi)
-        var_noise = np.exp(np.clip(rowdot(phi, s["v"]), -50, 50))
+        var_noise = np.exp(np.clip(rowdot(noise_design(X, phi, s), s["v"]), -50, 50))
         std = np.sqrt(np.clip(var_model, 0, None) + var_noise)
         grid = self.grid()
         u = (grid[None, :] - mean[:, None]) / std[:, None]
@@ -83,15 +98,17 @@ def _partial_sums(state: dict, m: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            cols = list(feat.FEATURES) + (ERRORS if state.get("log_errors") else [])
             X = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float)
-                                 for c in feat.FEATURES])
+                                 for c in cols])
             z = batch.column("redshift").to_numpy(zero_copy_only=False).astype(float) - state["z_offset"]
             phi = design(X, state)
-            wgt = np.exp(-np.clip(phi @ state["v"], -50, 50))
+            nphi = noise_design(X, phi, state)
+            wgt = np.exp(-np.clip(nphi @ state["v"], -50, 50))
             r = z - phi @ state["w"]
             # E[log r^2] = log(var) - 1.2704 for Gaussian residuals; undo that bias.
             t = np.log(r * r + 1e-8) + LOG_CHI2_BIAS
-            parts = [(phi * wgt[:, None]).T @ phi, (phi * wgt[:, None]).T @ z, phi.T @ phi, phi.T @ t,
+            parts = [(phi * wgt[:, None]).T @ phi, (phi * wgt[:, None]).T @ z, nphi.T @ nphi, nphi.T @ t,
                      np.array([len(z), float((r * r * wgt).sum())])]
             flat = np.concatenate([p.reshape(-1) for p in parts])
             acc = flat if acc is None else acc + flat
@@ -102,15 +119,15 @@ def _partial_sums(state: dict, m: int):
 
 class GPzEstimator(PhotoZEstimator):
     algorithm = "gpz"
-    defaults = {"n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87, "trainfrac": 0.75,
-                "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "bad_error": 0.1,
-                "log_errors": True}
+    defaults = {"n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
+                "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "log_errors": True}
     model_class = GPzModel
 
     def _fit(self, dataset: DataFrame) -> GPzModel:
         p = self.params_
         ship_package(dataset.sparkSession)
-        rows = feat.with_features(dataset).select(*feat.FEATURES, F.col("redshift").cast("double"))
+        errs = ERRORS if p["log_errors"] else []
+        rows = feat.with_features(dataset).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"))
         rows = rows.persist()
         nf = len(feat.FEATURES)
         # Mean and covariance of the features in one aggregation.
@@ -145,8 +162,10 @@ class GPzEstimator(PhotoZEstimator):
             var = np.clip(np.nan_to_num(var, nan=1.0), 0.05, None) * (p["width"] ** 2) * 4.0
             prec[s["cluster"]] = np.diag(1.0 / var)
         m = k + 1
+        mn = m + (len(ERRORS) if p["log_errors"] else 0)
         state = {"mu": mu, "white": white, "centers": centers, "prec": prec, "z_offset": r["zbar"],
-                 "w": np.zeros(m), "v": np.zeros(m), "S": np.zeros((m, m))}
+                 "w": np.zeros(m), "v": np.zeros(mn), "S": np.zeros((m, m)),
+                 "log_errors": bool(p["log_errors"])}
         zvar = rows.agg(F.var_pop("redshift")).first()[0] or 1.0
         state["v"][0] = math.log(max(zvar, 1e-6))
         schema = T.StructType([T.StructField("s", T.ArrayType(T.DoubleType()))])
@@ -157,13 +176,13 @@ class GPzEstimator(PhotoZEstimator):
             o = 0
             A = tot[o:o + m * m].reshape(m, m); o += m * m
             b = tot[o:o + m]; o += m
-            P = tot[o:o + m * m].reshape(m, m); o += m * m
-            t = tot[o:o + m]; o += m
+            P = tot[o:o + mn * mn].reshape(mn, mn); o += mn * mn
+            t = tot[o:o + mn]; o += mn
             objective = tot[o + 1] / max(tot[o], 1.0)
             A = A + p["ridge"] * np.eye(m)
             w_new = np.linalg.solve(A, b)
             S_new = np.linalg.inv(A)
-            v_fit = np.linalg.solve(P + p["noise_ridge"] * np.eye(m), t) if it > 0 else state["v"]
+            v_fit = np.linalg.solve(P + p["noise_ridge"] * np.eye(mn), t) if it > 0 else state["v"]
             # Damped update of the log-noise weights keeps the alternation stable.
             v_new = 0.5 * state["v"] + 0.5 * v_fit
             # Converged when the mean weighted squared residual stops moving.

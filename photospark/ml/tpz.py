@@ -155,8 +155,7 @@ def map_array_batches(df: DataFrame, kernel, column: str, outputs) -> DataFrame:
 class TPZEstimator(PhotoZEstimator):
     algorithm = "tpz"
     defaults = {"n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
-                "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "zmax": 3.0,
-                "nondetect_val": None, "threads": 8}
+                "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "threads": 8}
     model_class = TPZModel
 
     def _fit(self, dataset: DataFrame) -> TPZModel:
