@@ -155,3 +155,12 @@ def write_post_process(spark: SparkSession, data_dir: str, out_dir: str, run: st
     write_stack_ensemble(stacks, os.path.join(out_dir, "stack_ensemble"))
     pdfs.stack_summary(stacks).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "stack_summary"))
     return post
+
+
+def stack_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey stack as a one-row ensemble: grid, stacked density, PDF name and version."""
+    from photospark.functions.grid import grid_literal
+    total = stack_pdfs(spark, data_dir).filter(F.col("source").isNull())
+    return total.select(grid_literal().alias("xvals"), F.col("stack").alias("yvals"),
+                        F.lit("interp").alias("pdf_name"), F.lit(0).cast("long").alias("pdf_version"),
+                        "n_pdfs")

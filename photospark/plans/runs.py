@@ -39,3 +39,9 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_run_report(report: DataFrame, path: str) -> None:
     """Append report rows to the runs' info record (a Parquet table)."""
     report.withColumn("reported_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
+def unfinished_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``inprogress_`` outputs of queued runs: what resuming them will replace."""
+    return runs.unfinished_outputs(read_table(spark, data_dir, "run_commands"),
+                                   read_table(spark, data_dir, "run_files"))
