@@ -8,7 +8,8 @@ least-squares solves (basis weights, then log-noise weights); every
 iteration needs only the sums ``Phi' W Phi``, ``Phi' W z``, ``Phi' Phi`` and
 ``Phi' t``, which each task computes for its rows in one Arrow pass and
 Spark adds up with ``Summarizer``. Only these (basis x basis) matrices reach
-the driver. The basis itself is not optimised jointly with the weights.
+the driver. Optional per-object sample weights scale every sum. The basis
+itself is not optimised jointly with the weights.
 
 An object's estimate is Gaussian: mean ``phi(x) w`` and variance
 ``phi(x) S phi(x)' + exp(phi(x) v)`` (model plus noise variance).
@@ -102,14 +103,16 @@ def _partial_sums(state: dict, m: int):
             X = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float)
                                  for c in cols])
             z = batch.column("redshift").to_numpy(zero_copy_only=False).astype(float) - state["z_offset"]
+            sw = batch.column("_weight").to_numpy(zero_copy_only=False).astype(float)
             phi = design(X, state)
             nphi = noise_design(X, phi, state)
-            wgt = np.exp(-np.clip(nphi @ state["v"], -50, 50))
+            wgt = np.exp(-np.clip(nphi @ state["v"], -50, 50)) * sw
             r = z - phi @ state["w"]
             # E[log r^2] = log(var) - 1.2704 for Gaussian residuals; undo that bias.
             t = np.log(r * r + 1e-8) + LOG_CHI2_BIAS
-            parts = [(phi * wgt[:, None]).T @ phi, (phi * wgt[:, None]).T @ z, nphi.T @ nphi, nphi.T @ t,
-                     np.array([len(z), float((r * r * wgt).sum())])]
+            parts = [(phi * wgt[:, None]).T @ phi, (phi * wgt[:, None]).T @ z,
+                     (nphi * sw[:, None]).T @ nphi, (nphi * sw[:, None]).T @ t,
+                     np.array([sw.sum(), float((r * r * wgt).sum())])]
             flat = np.concatenate([p.reshape(-1) for p in parts])
             acc = flat if acc is None else acc + flat
         if acc is not None:
@@ -120,14 +123,17 @@ def _partial_sums(state: dict, m: int):
 class GPzEstimator(PhotoZEstimator):
     algorithm = "gpz"
     defaults = {"n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
-                "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "log_errors": True}
+                "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "log_errors": True,
+                "weight_col": None}
     model_class = GPzModel
 
     def _fit(self, dataset: DataFrame) -> GPzModel:
         p = self.params_
         ship_package(dataset.sparkSession)
         errs = ERRORS if p["log_errors"] else []
-        rows = feat.with_features(dataset).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"))
+        weight = (F.col(p["weight_col"]).cast("double") if p["weight_col"] else F.lit(1.0)).alias("_weight")
+        rows = feat.with_features(dataset).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"),
+                                                  weight)
         rows = rows.persist()
         nf = len(feat.FEATURES)
         # Mean and covariance of the features in one aggregation.

@@ -40,3 +40,12 @@ def test_gpz_quality_and_widths(spark, sf01):
     assert _median_error(rows, "z_mean") < _baseline(spark, sf01, 87)
     std = np.array([r.z_std for r in rows])
     assert np.isfinite(std).all() and (std > 0).all()
+
+
+def test_gpz_unit_weights_change_nothing(spark, sf001):
+    from pyspark.sql import functions as F
+    from photospark.ml import gpz
+    rows = estimation._training(spark, sf001, seed=87).filter("is_train")
+    plain = gpz.GPzEstimator(params={"max_iter": 5}).fit(rows)
+    weighted = gpz.GPzEstimator(params={"max_iter": 5, "weight_col": "w"}).fit(rows.withColumn("w", F.lit(1.0)))
+    assert np.allclose(plain.state["w"], weighted.state["w"])
