@@ -148,17 +148,9 @@ def write_mirrored(df: DataFrame, out_dir: str, path_column: str = "source") ->
     Only the partitions present in ``df`` are replaced (dynamic partition
     overwrite), so re-running one file leaves the other outputs alone.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.repartition(path_column)
-         .write.mode("overwrite").partitionBy(path_column).parquet(out_dir))
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.repartition(path_column)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(path_column).parquet(out_dir))
 
 
 def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,

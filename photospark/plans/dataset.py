@@ -6,9 +6,10 @@ dataset written with ``partitionBy`` the ``key=`` folder of its part file
 stands for the file, so ``name=x.hdf5/part-0.parquet`` is the file ``x.hdf5``.
 Outputs are written under the same logical paths with dynamic partition
 overwrite, in groups of files per Spark job, so an interrupted run keeps
-every committed group. A run key (the arguments and the model identity)
-is stored beside the outputs: a rerun with the same key skips inputs whose
-output exists, a changed key redoes everything. Spark's commit protocol
+every committed group. After each group commits, its files are recorded
+under the run key (the arguments and the model identity): a rerun with the
+same key skips the inputs recorded for it, a changed key redoes everything,
+even when a run under the new key was itself interrupted. Spark's commit protocol
 makes a file visible only once it is complete, so there are no partial
 outputs to clean up. Start and finish of the run and of each group are
 appended to a timing log in the format the log analytics read.
@@ -28,6 +29,7 @@ from photospark.ml.base import PhotoZModel, with_pdf_metadata
 from photospark.sources.catalog import list_files, relative_source
 
 KEY_DIR = "_run_key"
+DONE_DIR = "_run_done"
 LOG_DIR = "_run_log"
 PATH_COLUMN = "output_path"
 
@@ -44,14 +46,6 @@ def run_key(args: list[str], model_id: str) -> str:
     return hashlib.sha256(json.dumps({"args": list(args), "model": model_id}).encode()).hexdigest()
 
 
-def _read_key(spark: SparkSession, output_root: str) -> str | None:
-    try:
-        rows = spark.read.json(os.path.join(output_root, KEY_DIR)).collect()
-    except Exception:
-        return None
-    return rows[0]["key"] if rows else None
-
-
 def _write_key(spark: SparkSession, output_root: str, key: str, args: list[str], model_id: str) -> None:
     spark.createDataFrame([(key, json.dumps(list(args)), model_id)], "key string, args string, model string") \
         .coalesce(1).write.mode("overwrite").json(os.path.join(output_root, KEY_DIR))
@@ -70,13 +64,18 @@ def input_files(spark: SparkSession, input_root: str, pattern: str = "*.parquet"
     return files.select(F.col("source").alias("file"), logical_path(F.col("source")).alias("logical"))
 
 
-def finished_outputs(spark: SparkSession, output_root: str) -> DataFrame:
-    """Logical paths that already have a committed output."""
+def finished_outputs(spark: SparkSession, output_root: str, key: str) -> DataFrame:
+    """Logical paths whose output was committed under run key ``key``."""
     try:
-        files = list_files(spark, output_root, "*.parquet")
+        done = spark.read.parquet(os.path.join(output_root, DONE_DIR))
     except Exception:
         return spark.createDataFrame([], "logical string")
-    return files.select(logical_path(F.col("source")).alias("logical")).distinct()
+    return done.filter(F.col("key") == key).select("logical").distinct()
+
+
+def _record_done(spark: SparkSession, output_root: str, key: str, group: list[str]) -> None:
+    spark.createDataFrame([(key, g) for g in group], "key string, logical string") \
+        .coalesce(1).write.mode("append").parquet(os.path.join(output_root, DONE_DIR))
 
 
 def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, model: PhotoZModel,
@@ -88,12 +87,8 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
     calling again with the same arguments and model resumes.
     """
     key = run_key(args, model_id)
-    same = _read_key(spark, output_root) == key
     inputs = input_files(spark, input_root)
-    if same:
-        pending = inputs.join(finished_outputs(spark, output_root), "logical", "left_anti")
-    else:
-        pending = inputs
+    pending = inputs.join(finished_outputs(spark, output_root, key), "logical", "left_anti")
     # The pending list is one row per input file: file-sized metadata, not data.
     todo = sorted({r["logical"] for r in pending.select("logical").distinct().collect()})
     _write_key(spark, output_root, key, args, model_id)
@@ -113,16 +108,10 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
         out = with_pdf_metadata(model.transform(df), model)
         keep = [c for c in columns if c in out.columns]
         out = out.select(PATH_COLUMN, "row_index", *keep, "zmode", "yvals")
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            (out.repartition(PATH_COLUMN).write.mode("overwrite")
-             .partitionBy(PATH_COLUMN).parquet(output_root))
-        finally:
-            if previous is None:
-                spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-            else:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (out.repartition(PATH_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PATH_COLUMN).parquet(output_root))
+        _record_done(spark, output_root, key, group)
         written += len(group)
         _log(spark, output_root, [("Finished", f"estimate-group {gi} files={len(group)}")])
     _log(spark, output_root, [("Finished", f"estimate-dataset {' '.join(args)}")])

@@ -80,6 +80,11 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    shipped = spark.conf.get("spark.submit.pyFiles", "") or ""
+    if "photospark" in shipped:
+        # Already given to spark-submit with --py-files.
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="photospark-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "photospark"), "zip",

@@ -25,16 +25,9 @@ LOG_BUCKETS = 256
 
 
 def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(column).parquet(path)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Replace only the partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def start_pool_concurrency(spark: SparkSession, folder: str, out_dir: str, year: int = pool.DEFAULT_YEAR,
