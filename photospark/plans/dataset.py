@@ -11,7 +11,7 @@ under the run key (the arguments and the model identity): a rerun with the
 same key skips the inputs recorded for it, a changed key redoes everything,
 even when a run under the new key was itself interrupted. Spark's commit protocol
 makes a file visible only once it is complete, so there are no partial
-outputs to clean up. Start and finish of the run and of each group are
+outputs to clean up. Start and finish of the run and of each file are
 appended to a timing log in the format the log analytics read.
 """
 
@@ -98,7 +98,7 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
     for gi, group in enumerate(groups):
         if max_groups is not None and gi >= max_groups:
             return written
-        _log(spark, output_root, [("Starting", f"estimate-group {gi} files={len(group)}")])
+        _log(spark, output_root, [("Starting", f"estimate {g}") for g in group])
         chosen = spark.createDataFrame([(g,) for g in group], "logical string")
         files = inputs.join(chosen, "logical", "left_semi")
         paths = [os.path.join(input_root, r["file"]) for r in files.collect()]
@@ -113,7 +113,8 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
          .partitionBy(PATH_COLUMN).parquet(output_root))
         _record_done(spark, output_root, key, group)
         written += len(group)
-        _log(spark, output_root, [("Finished", f"estimate-group {gi} files={len(group)}")])
+        # A group commits as a whole, so its files finish together.
+        _log(spark, output_root, [("Finished", f"estimate {g}") for g in group])
     _log(spark, output_root, [("Finished", f"estimate-dataset {' '.join(args)}")])
     return written
 
