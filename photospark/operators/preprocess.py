@@ -4,12 +4,15 @@ The steps, in order: choose the photometry columns (magnitudes when a file
 has all twelve, else fluxes), clear infinities, convert fluxes to magnitudes
 and errors, keep the object id, optionally keep primary detections only,
 optionally correct for Galactic dust, optionally round. Every step is a
-narrow column expression; only the chunk numbering and a dust map too large
-to broadcast add a shuffle.
+narrow column expression. Chunk numbering shuffles only two key columns and
+small per-file tables (the wide rows meet them through broadcast joins), and a
+dust map too large to broadcast is joined by shuffle.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from photospark.functions.photometry import (deredden, finite_or_null,
                                              round_half_even)
 from photospark.operators import chunks
 
+LOG = logging.getLogger(__name__)
+
 ID_COLUMN = "objectId"
 COORD_COLUMNS = ("coord_ra", "coord_dec")
 PRIMARY_COLUMN = "detect_isPrimary"
@@ -80,6 +85,11 @@ def skinny_columns(df: DataFrame, flux: bool = False, keep=()) -> DataFrame:
     id, coordinate or flag columns are left out. ``source``, ``row_index``
     and any ``keep`` columns are carried along unchanged.
     """
+    missing = [c for c in (*COORD_COLUMNS, PRIMARY_COLUMN) if c not in df.columns]
+    if missing:
+        # Coordinates and the primary flag are optional: their absence only
+        # disables dust correction and the primary filter.
+        LOG.warning("catalog lacks %s; continuing without them", ", ".join(missing))
     cols = []
     if ID_COLUMN in df.columns:
         cols.append(F.col(ID_COLUMN))
@@ -143,6 +153,7 @@ def skinny_table(catalog: DataFrame, rows: int = chunks.DEFAULT_ROWS,
     ordered = [c for c in SKINNY_ORDER if c in chunked.columns]
     if dust is not None:
         chunked = apply_dereddening(dust(chunked))
-        ordered = ordered[:4] + ["ebv"] + ordered[4:]
+        lead = sum(1 for c in ordered if c in (ID_COLUMN, *COORD_COLUMNS, PRIMARY_COLUMN))
+        ordered = ordered[:lead] + ["ebv"] + ordered[lead:]
     chunked = apply_rounding(chunked, decimals)
     return chunked.select(*ordered, "source", "chunk", "output_name")

@@ -109,3 +109,16 @@ def test_healpix_known_pixels(spark):
     df = spark.createDataFrame([(45.0, 89.9), (45.0, -89.9), (0.0, 0.0)], "l double, b double")
     got = [r[0] for r in df.select(healpix_ring_pixel("l", "b", 1)).collect()]
     assert got[0] in range(0, 4) and got[1] in range(8, 12) and got[2] == 4
+
+
+def test_missing_coordinates_only_warn_and_missing_flux_fails(spark, caplog):
+    import logging
+    import pytest
+    cols = [f"{b}_cModelFlux" for b in "ugrizy"] + [f"{b}_cModelFluxErr" for b in "ugrizy"]
+    df = spark.createDataFrame([tuple([1000.0] * 12)], ", ".join(f"{c} double" for c in cols))
+    with caplog.at_level(logging.WARNING):
+        out = preprocess.skinny_columns(df)
+    assert "coord_ra" not in out.columns and out.first().mag_i == pytest.approx(23.9)
+    assert "lacks" in caplog.text
+    with pytest.raises(preprocess.MissingColumnsError):
+        preprocess.skinny_columns(df.drop("g_cModelFluxErr"))
