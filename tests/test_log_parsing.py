@@ -40,8 +40,8 @@ def test_task_ids_must_be_numeric(spark):
 
 def test_leap_day_in_pool_log(spark):
     df = spark.createDataFrame(
-        [("condor/p/rail-condor.log", 1, "001 (9.004.000) 02/29 23:59:59 Job executing on host: <10.0.0.9:9618?x=1>"),
-         ("condor/p/rail-condor.log", 2, "005 (9.004.000) 03/01 00:00:09 Job terminated.")],
+        [("condor/p/jobs.log", 1, "001 (9.004.000) 02/29 23:59:59 Job executing on host: <10.0.0.9:9618?x=1>"),
+         ("condor/p/jobs.log", 2, "005 (9.004.000) 03/01 00:00:09 Job terminated.")],
         "log_file string, line_no long, line string")
     ev = {r.line_no: r for r in pool.condor_events(df, 2024).collect()}
     assert ev[1].ts == dt.datetime(2024, 2, 29, 23, 59, 59) and ev[1].host == "10.0.0.9" and ev[1].task_id == 4

@@ -24,10 +24,10 @@ def _lines(spark, late=False):
         events.append((start, 0, f"001 (77.{job:03d}.000) {_stamp(start)} Job executing on host: <{host}:9618?addrs=x>"))
         events.append((end, 1, f"005 (77.{job:03d}.000) {_stamp(end)} Job terminated."))
     events.sort()
-    rows = [("condor/p/rail-condor.log", 1, f"000 (77.000.000) {_stamp(0)} Job submitted from host: <10.0.0.1:9618>")]
+    rows = [("condor/p/jobs.log", 1, f"000 (77.000.000) {_stamp(0)} Job submitted from host: <10.0.0.1:9618>")]
     for i, (_, _, text) in enumerate(events):
-        rows.append(("condor/p/rail-condor.log", 2 * i + 2, text))
-        rows.append(("condor/p/rail-condor.log", 2 * i + 3, "..."))
+        rows.append(("condor/p/jobs.log", 2 * i + 2, text))
+        rows.append(("condor/p/jobs.log", 2 * i + 3, "..."))
     rows.append(rows[3])  # a line read twice
     return spark.createDataFrame(rows, "log_file string, line_no long, line string")
 
