@@ -27,6 +27,23 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAP_ROWS) -> DataFr
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def fitted_map(dmap: DataFrame, keyed: DataFrame, keys: list[str], max_rows: int,
+               name: str) -> DataFrame:
+    """The map, broadcast when small; else trimmed to the keys the catalog uses.
+
+    A full-resolution map is larger than any broadcast limit, but a catalog
+    touches only its footprint: the distinct keys (a few small columns,
+    combined map-side) select the map rows needed, and that trimmed map is
+    broadcast when its row count allows, so a dense field never skews a
+    shuffle join.
+    """
+    if dmap.count() <= max_rows:
+        return F.broadcast(dmap)
+    used = keyed.select(*keys).filter(F.col(keys[0]).isNotNull()).distinct()
+    trimmed = materialize(dmap.join(used, keys, "left_semi"), f"{name}-footprint")
+    return maybe_broadcast(trimmed, max_rows)
+
+
 def with_galactic(df: DataFrame, ra: str = "coord_ra", dec: str = "coord_dec") -> DataFrame:
     l_col, b_col = galactic(ra, dec)
     return df.withColumns({"l": l_col, "b": b_col})
@@ -82,7 +99,7 @@ def lookup_sfd(df: DataFrame, dust_sfd: DataFrame, width: int | None = None,
     # The corner table is map-sized; it is written once, then counted and joined.
     corners = materialize(sfd_corners(dust_sfd, width).withColumnsRenamed(
         {"hemisphere": "_hemi", "x0": "_x0", "y0": "_y0"}), "sfd-corners")
-    corners = maybe_broadcast(corners, max_broadcast_rows)
+    corners = fitted_map(corners, keyed, ["_hemi", "_x0", "_y0"], max_broadcast_rows, "sfd")
     joined = keyed.join(corners, ["_hemi", "_x0", "_y0"], "left")
     dx = F.col("_x") - F.col("_x0")
     dy = F.col("_y") - F.col("_y0")
@@ -100,7 +117,8 @@ def lookup_healpix(df: DataFrame, dust_healpix: DataFrame, nside: int = 64,
     key = "pixel" if keep_pixel else "_pixel"
     keyed = (df.withColumns({"_l": l_col, "_b": b_col})
              .withColumn(key, healpix_ring_pixel("_l", "_b", nside)).drop("_l", "_b"))
-    dmap = maybe_broadcast(dust_healpix.select(F.col("pixel").alias(key), "ebv"), max_broadcast_rows)
+    dmap = fitted_map(dust_healpix.select(F.col("pixel").alias(key), "ebv"), keyed, [key],
+                      max_broadcast_rows, "healpix")
     out = keyed.join(dmap, [key], "left")
     return out if keep_pixel else out.drop(key)
 
