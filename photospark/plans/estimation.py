@@ -27,6 +27,22 @@ PDF_COLUMNS = ["source", "output_name", "objectId", "zmode", "yvals"]
 _FITTED: dict = {}
 
 
+def save_model(spark: SparkSession, model: base.PhotoZModel, models_dir: str | None = None) -> str:
+    """Save ``model`` as ``estimator_<algorithm>`` in ``models_dir``.
+
+    Without a folder, a new one under the shared checkpoint folder is used.
+    Returns the model's path.
+    """
+    import os
+    import uuid
+
+    from photospark.session import checkpoint_dir
+    folder = models_dir or os.path.join(checkpoint_dir(spark), f"models-{uuid.uuid4().hex[:12]}")
+    path = base.model_path(folder, model.algorithm)
+    model.save(path)
+    return path
+
+
 def _memo(key, fit):
     if key not in _FITTED:
         _FITTED[key] = fit()
@@ -134,15 +150,17 @@ def fit_lephare(spark: SparkSession, data_dir: str, params: dict | None = None)
     return _memo(_key("lephare", data_dir, params), fit)
 
 
-def estimate_bpz(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_bpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Template likelihood times the fitted prior for every clean object."""
     model = fit_bpz(spark, data_dir)
+    save_model(spark, model, models_dir)
     return base.with_pdf_metadata(model.transform(clean_objects(spark, data_dir)), model).select(*PDF_COLUMNS)
 
 
-def estimate_lephare(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_lephare(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Calibrated galaxy/quasar/star fits and a galaxy PDF for every clean object."""
     model = fit_lephare(spark, data_dir)
+    save_model(spark, model, models_dir)
     out = base.with_pdf_metadata(model.transform(clean_unchunked(spark, data_dir)), model)
     return out.select("source", "objectId", "Z_BEST", "CHI_BEST", "ZQ_BEST", "CHI_QSO",
                       "MOD_STAR", "CHI_STAR", "zmode", "yvals")
@@ -188,9 +206,11 @@ def fit_tpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> b
     return _memo(_key("tpz", data_dir, params), fit)
 
 
-def estimate_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_tpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Forest-leaf PDFs of every clean object."""
-    return _clean_output(fit_tpz(spark, data_dir), spark, data_dir).select(*PDF_COLUMNS)
+    model = fit_tpz(spark, data_dir)
+    save_model(spark, model, models_dir)
+    return _clean_output(model, spark, data_dir).select(*PDF_COLUMNS)
 
 
 def train_tpz(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,9 +227,11 @@ def fit_gpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> b
     return _memo(_key("gpz", data_dir, params), fit)
 
 
-def estimate_gpz(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_gpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Gaussian redshift estimates (mean, width, gridded density) of every clean object."""
-    out = _clean_output(fit_gpz(spark, data_dir), spark, data_dir)
+    model = fit_gpz(spark, data_dir)
+    save_model(spark, model, models_dir)
+    out = _clean_output(model, spark, data_dir)
     return out.select("source", "output_name", "objectId", "z_mean", "z_std", "zmode", "yvals")
 
 
@@ -227,9 +249,11 @@ def fit_fzboost(spark: SparkSession, data_dir: str, params: dict | None = None)
     return _memo(_key("fzboost", data_dir, params), fit)
 
 
-def estimate_fzboost(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_fzboost(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Cosine-basis conditional densities of every clean object."""
-    return _clean_output(fit_fzboost(spark, data_dir), spark, data_dir).select(*PDF_COLUMNS)
+    model = fit_fzboost(spark, data_dir)
+    save_model(spark, model, models_dir)
+    return _clean_output(model, spark, data_dir).select(*PDF_COLUMNS)
 
 
 def train_fzboost(spark: SparkSession, data_dir: str) -> DataFrame:
