@@ -36,6 +36,29 @@ def file_grids(files: DataFrame) -> DataFrame:
         F.coalesce(F.col("xvals") == grid_literal(), F.lit(False)).alias("on_default_grid"))
 
 
+#: Per-file and per-grid tables up to these sizes are broadcast to the tasks.
+MAX_BROADCAST_FILES = 5_000_000
+MAX_BROADCAST_GRIDS = 100_000
+
+
+def with_file_grid(estimates: DataFrame, files: DataFrame, file_columns=()) -> DataFrame:
+    """Attach each estimate's file grid as ``_x`` (the default grid when none is stored).
+
+    Estimates are the widest table, so they never shuffle for this: they meet
+    a per-file table of grid ids (one row per file) and a table of distinct
+    grids (a handful in practice), each broadcast after its size is checked.
+    """
+    grid = F.coalesce(F.col("xvals"), grid_literal())
+    tagged = files.select("source", *file_columns, F.xxhash64(grid, F.size(grid)).alias("_gid"), grid.alias("_x"))
+    ids = tagged.select("source", *file_columns, "_gid")
+    grids = tagged.select("_gid", "_x").dropDuplicates(["_gid"])
+    if ids.count() <= MAX_BROADCAST_FILES:
+        ids = F.broadcast(ids)
+    if grids.count() <= MAX_BROADCAST_GRIDS:
+        grids = F.broadcast(grids)
+    return estimates.join(ids, "source", "left").join(grids, "_gid", "left").drop("_gid")
+
+
 def _with_total(per_file: DataFrame, total: DataFrame) -> DataFrame:
     return per_file.unionByName(total.withColumn("source", F.lit(None).cast("string")))
 
@@ -68,8 +91,7 @@ def pdf_file_kinds(files: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def pdf_mode(files: DataFrame, estimates: DataFrame) -> DataFrame:
     """Grid point of highest density of each gridded estimate (first wins ties)."""
-    grids = files.select("source", F.coalesce("xvals", grid_literal()).alias("_x"))
-    joined = estimates.select("source", "row_index", "objectId", "yvals").join(grids, "source", "left")
+    joined = with_file_grid(estimates.select("source", "row_index", "objectId", "yvals"), files)
     pos = first_argmax("yvals")
     x = F.coalesce(F.col("_x"), grid_literal())
     return joined.select("source", "row_index", "objectId",
@@ -164,8 +186,7 @@ def stack_summary(stacks: DataFrame, grid=DEFAULT_GRID) -> DataFrame:
 
 def pdf_validation(files: DataFrame, estimates: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Problem counts per output file."""
-    grids = files.select("source", "pdf_name", F.coalesce("xvals", grid_literal()).alias("_x"))
-    joined = estimates.join(grids, "source")
+    joined = with_file_grid(estimates, files, ["pdf_name"]).filter(F.col("pdf_name").isNotNull())
     y = F.col("yvals")
     right_len = F.size(y) == F.size("_x")
     finite = y.isNotNull() & ~has_non_finite(y)
@@ -261,9 +282,8 @@ def pdf_on_grid(files: DataFrame, estimates: DataFrame, grid=DEFAULT_GRID) -> Da
     Gridded PDFs are interpolated linearly (0 outside their grid) and
     Gaussians evaluated; NumPy does the per-object work on Arrow batches.
     """
-    grids = files.select("source", F.coalesce("xvals", grid_literal()).alias("_x"))
-    joined = (estimates.select("source", "row_index", "objectId", "yvals", "loc", "scale")
-              .join(grids, "source", "left")
+    joined = (with_file_grid(estimates.select("source", "row_index", "objectId", "yvals", "loc", "scale"),
+                             files)
               .withColumn("_x", F.coalesce("_x", grid_literal())))
     schema = T.StructType([
         T.StructField("source", T.StringType()), T.StructField("row_index", T.LongType()),
