@@ -138,12 +138,17 @@ def _array_sum(df: DataFrame, keys: list[str], arr: str, out: str, positions: in
 
 
 def stack_per_file(files: DataFrame, estimates: DataFrame) -> DataFrame:
-    """(source, n_pdfs, stack) of files with PDFs; NaN elements count as 0."""
-    pdfs = estimates.filter(F.col("yvals").isNotNull()).join(files.select("source"), "source", "left_semi")
+    """(source, n_pdfs, stack) of files with PDFs; NaN elements count as 0.
+
+    The per-object arrays are summed per file first (combined map-side), and
+    only the per-file results are matched against the file table.
+    """
+    pdfs = estimates.filter(F.col("yvals").isNotNull())
     n = pdfs.groupBy("source").agg(F.count(F.lit(1)).alias("n_pdfs"))
     stacks = _array_sum(pdfs, ["source"], "yvals", "stack")
-    return n.join(stacks, "source", "left").select(
-        "source", "n_pdfs", F.coalesce("stack", F.array().cast("array<double>")).alias("stack"))
+    out = n.join(stacks, "source", "left").join(files.select("source"), "source", "left_semi")
+    return out.select("source", "n_pdfs",
+                      F.coalesce("stack", F.array().cast("array<double>")).alias("stack"))
 
 
 def stack_pdfs(files: DataFrame, estimates: DataFrame) -> DataFrame:

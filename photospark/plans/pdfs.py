@@ -74,9 +74,9 @@ def post_process(files: DataFrame, estimates: DataFrame) -> DataFrame:
 
 def post_process_run(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Post-processing of one run (default: all runs), per file and in total."""
-    files = _files(spark, data_dir, run)
-    est = _estimates(spark, data_dir).join(files.select("source"), "source", "left_semi")
-    return post_process(files, est)
+    # Per-file partials are computed from all estimates and matched to the
+    # run's files afterwards, so the per-object rows are never joined.
+    return post_process(_files(spark, data_dir, run), _estimates(spark, data_dir))
 
 
 def merge_run_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def write_post_process(spark: SparkSession, data_dir: str, out_dir: str, run: st
     (``stack_summary``); returns the per-file and total rows.
     """
     files = _files(spark, data_dir, run)
-    est = _estimates(spark, data_dir).join(files.select("source"), "source", "left_semi")
+    est = _estimates(spark, data_dir)
     post = post_process(files, est)
     write_partials_csv(post, out_dir)
     stacks = pdfs.stack_pdfs(files, est)
