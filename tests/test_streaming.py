@@ -87,7 +87,7 @@ def test_histogram_resumes_without_double_counting(spark, sf01):
     q = histogram.start_zmode_histogram(spark, folder, out)
     q.processAllAvailable()
     q.stop()
-    got = histogram.read_zmode_histogram(spark, out)
+    got = histogram.read_zmode_histogram(spark, out, folder)
     want = pdf_jobs.zmode_histogram(spark, sf01)
     assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
