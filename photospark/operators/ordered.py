@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 def running(df: DataFrame, partition: list[str], order: list[str], bucket: Column,
             sums: dict[str, Column] | None = None, seq: str | None = None,
             next_of: dict[str, str] | None = None,
-            prev_of: dict[str, str] | None = None) -> DataFrame:
+            prev_of: dict[str, str] | None = None,
+            last_of: dict[str, str] | None = None) -> DataFrame:
     """Add ordered running values to ``df``.
 
     * ``sums``: name -> value column; adds the running sum (current row
@@ -25,6 +26,8 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
     * ``seq``: adds the 1-based row number under that name.
     * ``next_of``: output name -> column; the column's value on the next row.
     * ``prev_of``: output name -> column; the column's value on the previous row.
+    * ``last_of``: output name -> column; the last non-NULL value of the column
+      on an earlier row (an as-of lookup).
 
     ``bucket`` must be non-decreasing along ``order`` (e.g. the hour of the
     first ordering timestamp). ``order`` must make rows unique within a
@@ -33,6 +36,7 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
     sums = sums or {}
     next_of = next_of or {}
     prev_of = prev_of or {}
+    last_of = last_of or {}
     base = df.withColumn("_bkt", bucket)
     for name, col in sums.items():
         base = base.withColumn(f"_v_{name}", col)
@@ -44,6 +48,9 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
         local[f"_ln_{name}"] = F.lead(col).over(inner)
     for name, col in prev_of.items():
         local[f"_lp_{name}"] = F.lag(col).over(inner)
+    earlier = inner.rowsBetween(Window.unboundedPreceding, -1)
+    for name, col in last_of.items():
+        local[f"_lq_{name}"] = F.last(col, ignorenulls=True).over(earlier)
     base = base.withColumns(local)
 
     order_key = F.struct(*[F.col(c) for c in order])
@@ -53,6 +60,8 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
         aggs.append(F.min_by(F.col(col), order_key).alias(f"_bf_{name}"))
     for name, col in prev_of.items():
         aggs.append(F.max_by(F.col(col), order_key).alias(f"_bl_{name}"))
+    for name, col in last_of.items():
+        aggs.append(F.max_by(F.col(col), F.when(F.col(col).isNotNull(), order_key)).alias(f"_bq_{name}"))
     # One row per bucket: small next to the data, prefix-summed per partition.
     totals = base.groupBy(*partition, "_bkt").agg(*aggs)
     across = Window.partitionBy(*partition).orderBy("_bkt")
@@ -62,6 +71,7 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
     offsets.append(F.col("_bc"))
     offsets += [F.lead(f"_bf_{n}").over(across).alias(f"_bn_{n}") for n in next_of]
     offsets += [F.lag(f"_bl_{n}").over(across).alias(f"_bp_{n}") for n in prev_of]
+    offsets += [F.last(f"_bq_{n}", ignorenulls=True).over(before).alias(f"_bv_{n}") for n in last_of]
     totals = totals.select(*partition, "_bkt", *offsets)
 
     out = base.join(totals, [*partition, "_bkt"])
@@ -72,9 +82,11 @@ def running(df: DataFrame, partition: list[str], order: list[str], bucket: Colum
         final[n] = F.when(F.col("_lrn") == F.col("_bc"), F.col(f"_bn_{n}")).otherwise(F.col(f"_ln_{n}"))
     for n in prev_of:
         final[n] = F.when(F.col("_lrn") == 1, F.col(f"_bp_{n}")).otherwise(F.col(f"_lp_{n}"))
+    for n in last_of:
+        final[n] = F.coalesce(F.col(f"_lq_{n}"), F.col(f"_bv_{n}"))
     out = out.withColumns(final)
     helpers = [c for c in out.columns
-               if c.startswith(("_v_", "_ls_", "_ln_", "_lp_", "_bo_", "_bn_", "_bp_"))]
+               if c.startswith(("_v_", "_ls_", "_ln_", "_lp_", "_lq_", "_bo_", "_bn_", "_bp_", "_bv_"))]
     return out.drop(*helpers, "_bkt", "_bco", "_bc", "_lrn")
 
 

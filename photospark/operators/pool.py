@@ -52,16 +52,17 @@ def parse_condor_events(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
                       & F.col("task_id").isNotNull())
 
 
-def host_intervals(events: DataFrame) -> DataFrame:
+def host_intervals(events: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
     """Each termination paired with the job's latest earlier execution.
 
     An as-of match per (log, job): the last executing event before the
-    terminated line, by line number.
+    terminated line, by line number. Lines are bucketed, so even a job with
+    an enormous number of events is never gathered into one task.
     """
-    w = (Window.partitionBy("log_file", "task_id").orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, -1))
     ex = F.when(F.col("event") == "executing", F.struct("ts", "host"))
-    marked = events.withColumn("_exec", F.last(ex, ignorenulls=True).over(w))
+    marked = running(events.withColumn("_ex", ex), ["log_file", "task_id"], ["line_no"],
+                     F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("long"),
+                     last_of={"_exec": "_ex"})
     out = marked.filter((F.col("event") == "terminated") & F.col("_exec").isNotNull())
     return out.select("log_file", "line_no", "task_id", F.col("_exec.host").alias("host"),
                       F.col("_exec.ts").alias("start"), F.col("ts").alias("end"),

@@ -86,12 +86,15 @@ def test_running_matches_single_window(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 3).alias("p"), F.col("id").alias("o"),
         (F.col("id") * 7 % 11 - 5).alias("v"))
+    df = df.withColumn("sparse", F.when(F.col("o") % 301 == 0, F.col("v")))
     got = running(df, ["p"], ["o"], F.floor(F.col("o") / 97), sums={"s": F.col("v")}, seq="n",
-                  next_of={"nx": "v"}, prev_of={"pv": "v"})
+                  next_of={"nx": "v"}, prev_of={"pv": "v"}, last_of={"lv": "sparse"})
     w = Window.partitionBy("p").orderBy("o")
     want = df.select("p", "o", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
                      F.row_number().over(w).alias("n"), F.lead("v").over(w).alias("nx"),
-                     F.lag("v").over(w).alias("pv"))
-    a = sorted(tuple(r) for r in got.select("p", "o", "s", "n", "nx", "pv").collect())
+                     F.lag("v").over(w).alias("pv"),
+                     F.last("sparse", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+                     .alias("lv"))
+    a = sorted(tuple(r) for r in got.select("p", "o", "s", "n", "nx", "pv", "lv").collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
