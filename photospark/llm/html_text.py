@@ -147,7 +147,7 @@ def _signs(element: _Element) -> tuple[str, ...]:
                     kinds.add(_HINT[word])
     size = element.length
     return ("tag " + element.tag, *(f"name {k}" for k in kinds),
-            f"linked {min(3, 4 * element.linked // size) if size else 0}", f"long {min(3, size.bit_length() // 3)}")
+            f"linked {min(3, 4 * element.linked // size) if size else 0}", "long" if size > 24 else "short" if size else "empty")
 
 
 class MainTextModel:

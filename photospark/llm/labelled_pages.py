@@ -37,4 +37,11 @@ PAGES = (
 <p><i>To be continued.</i></p><div class="related" data-main="0"><a href="/w1">Another walk</a><a href="/w2">A swim</a></div><footer data-main="0"><a href="/tags">tags</a></footer></article>
 <footer><p>Thanks for reading.</p></footer></body>""",
     """<body><p data-main="1">Plain pages have no frame at all, only paragraphs with text in them.</p><p data-main="1">Like this one.</p><h2 data-main="1">End</h2></body>""",
+    """<body data-main="0"><main data-main="1"><h1>Opening hours</h1><p>The library opens at nine.</p><p>It closes at six, and on Fridays at eight.</p>
+<form data-main="0"><p>Ask a question:</p><div><p>Name and address</p></div><input><p>We answer within a day.</p></form><p>Children are welcome.</p>
+<div class="notice" data-main="0"><p>Closed on public holidays.</p><p>Use the side door.</p></div><aside data-main="0"><p>See also our other branches.</p></aside>
+<div class="comments" data-main="0"><p>Very friendly people.</p><p>Too cold in winter.</p><div class="reply"><p>Not any more!</p></div></div></main></body>""",
+    """<body data-main="0"><article data-main="1"><h2>Night trains</h2><p>Three new lines start in December.</p><p><b>Tickets</b> go on sale in autumn.</p>
+<h3>Routes</h3><p>All of them cross the Alps.</p><p>One goes on to the sea.</p><form data-main="0"><p>Get news by mail</p><p>No spam, ever.</p><input></form>
+<section id="comments" data-main="0"><p>At last.</p><p>And the price?</p><p>I will take the bus.</p></section></article><footer><p>Printed on paper</p></footer></body>""",
 )
