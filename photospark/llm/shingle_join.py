@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.llm.blocks import block_signatures, sorted_sets
-from photospark.llm.tables import Scratch, connected_components
+from photospark.llm.tables import Scratch, connected_components, rows_that_may_match
 from photospark.llm.words import mix, shingles, text_slices
 from photospark.session import ship_package
 
@@ -239,7 +239,8 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .withColumn("task", F.when(small, F.pmod(F.xxhash64("component"), F.lit(bins))).otherwise(
                 F.xxhash64("component", F.least("tile", "other"), F.greatest("tile", "other"))))
             .select("doc_id", "node", "component", "copies", "tile", "pair", "task"))
-    linked = scratch.save(work.join(docs, "doc_id").groupBy("task", "pair").applyInArrow(
+    texts = rows_that_may_match(docs, "doc_id", members.select("doc_id"))
+    linked = scratch.save(work.join(texts, "doc_id").groupBy("task", "pair").applyInArrow(
         _multiply(width, percent), "node long, root long, n_links long"))
 
     joined = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")), scratch)

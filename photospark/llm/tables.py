@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +71,30 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     roots = edge.select(F.col("v").alias("node")).distinct()
     return edge.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))
+
+
+#: Bits of the filter below: two megabytes, whatever the number of ids.
+FILTER_BITS = 24
+
+
+def rows_that_may_match(docs: DataFrame, doc_id: str, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in the one column of ``ids``, and a few others.
+
+    It keeps most texts out of the shuffle of a join that follows. The filter
+    has a fixed size: with very many ids it lets more rows through, but it never
+    drops one that matches.
+    """
+    place = F.pmod(F.xxhash64(F.col(ids.columns[0]).cast("long")), F.lit(1 << FILTER_BITS))
+    words = (ids.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(p % 64 as int)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    sent = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def run(batches):
+        for batch in batches:
+            at = batch.column(0).to_numpy()
+            hit = (sent.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
+            yield pa.RecordBatch.from_arrays(batch.columns[1:], batch.schema.names[1:]).filter(pa.array(hit == 1))
+    place = F.pmod(F.xxhash64(F.col(doc_id).cast("long")), F.lit(1 << FILTER_BITS))
+    return docs.select(place.alias("_place"), *docs.columns).mapInArrow(run, docs.schema)
