@@ -67,6 +67,7 @@ class PieceEncoder:
                 low = min(low, score)
         self.automaton.make_automaton()
         self.byte_score = low - 10
+        self.single = frozenset(p for p, _, b in pieces if len(p) == 1 and b < 0)
         # Line breaks stand alone if no longer piece holds one.
         alone = "\n" if not any("\n" in p and len(p) > 1 for p, _, _ in pieces) else ""
         self.parts = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|\n")
@@ -76,6 +77,17 @@ class PieceEncoder:
         """Ids of the best path through one part."""
         n = len(part)
         best, back, ids = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
+        if self.single.issuperset(part):  # no need to spell anything
+            for end, (length, score, piece) in self.automaton.iter(part):
+                end += 1
+                score += best[end - length]
+                if score > best[end]:
+                    best[end], back[end], ids[end] = score, end - length, piece
+            out, end = [], n
+            while end:
+                out.append(ids[end])
+                end = back[end]
+            return tuple(reversed(out))
         at = 0
 
         def spell(upto):

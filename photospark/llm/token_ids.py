@@ -17,6 +17,8 @@ from photospark.llm.words import text_slices
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words that a Python worker remembers.
 REMEMBERED = 1_000_000
+#: Bytes of text that are encoded together. New words are sorted in once for each slice.
+SLICE = 4 << 20
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -85,7 +87,7 @@ class WordEncoder:
 
     def slices(self, texts: pa.Array, with_ids: bool = True):
         """(first row, row after the last, ids, ids per row) for slices of a text column; ids is None if not wanted."""
-        for low, high, words in text_slices(texts):
+        for low, high, words in text_slices(texts, size=SLICE):
             distinct, sample, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
             at, found = self._place(distinct)
             if not found.all():

@@ -72,13 +72,14 @@ class Words:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray,
-                spaces: np.ndarray = SPACES) -> Iterator[tuple[int, int, Words]]:
+                spaces: np.ndarray = SPACES, size: int | None = None) -> Iterator[tuple[int, int, Words]]:
     """(first row, row after the last, their words) for slices of a text column; a null text has no words.
 
-    ``spaces`` tells for each byte whether it separates words.
+    ``spaces`` tells for each byte whether it separates words, ``size`` is the
+    number of bytes in a slice.
     """
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    base = 0
+    base, size = 0, size or SLICE_BYTES
     for chunk in chunks:
         if len(chunk):
             chunk = chunk.cast(pa.large_string()).fill_null("")
@@ -87,7 +88,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
             data = np.frombuffer(raw, dtype=np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
             low = 0
             while low < len(chunk):
-                high = int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1
+                high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
                 high = min(max(high, low + 1), len(chunk))
                 yield base + low, base + high, _split(
                     data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], spaces)
