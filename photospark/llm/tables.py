@@ -53,8 +53,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         return df.where("u > v").distinct()
 
     edge = scratch.save(tidy(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))))
-    state = None
-    while True:
+    while not _is_settled(edge):
         both = edge.unionByName(edge.select(F.col("v").alias("u"), F.col("u").alias("v")))
         low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -62,17 +61,22 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         small = large.join(low, "u").select(F.explode(F.array(
             F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
         after = scratch.save(tidy(small.select("e.u", "e.v")))
-        seen = after.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         scratch.drop(edge)
         edge = after
-        if seen == state:
-            break
-        state = seen
     roots = edge.select(F.col("v").alias("node")).distinct()
     return edge.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         roots.select("node", F.col("node").alias("component")))
 
 
+def _is_settled(edge: DataFrame) -> bool:
+    """Whether every node points to one smaller node, which points to none."""
+    ends = edge.select(F.explode(F.array(
+        F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("e")).select("e.*")
+    counts = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.where("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 #: Bits of the filter below: two megabytes, whatever the number of ids.
 FILTER_BITS = 24
 
