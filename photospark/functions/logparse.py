@@ -26,7 +26,7 @@ TIMING_RE = (r"(?s)(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?:
 
 #: Pool job-log events: executing (with host) and terminated.
 POOL_TASK_RE = r"[.](\d+)[.]"
-POOL_EXEC_RE = r"(?s)[.](\d+)[.].*(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2}) Job executing.*<"
+POOL_EXEC_RE = r"(?s)[.](\d+)[.].*(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2}) Job executing.*<.*:"
 POOL_TERM_RE = r"(?s)[.](\d+)[.].*(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2}) Job terminated"
 POOL_HOST_RE = r"(?s)^[^<]*<(.*):"
 

@@ -209,7 +209,7 @@ class PhotoZEstimator(Estimator):
 
     def __init__(self, params: dict | None = None, param_file: dict | None = None, **kwargs):
         super().__init__()
-        self.params_ = merge_params(self.defaults, param_file, params, kwargs)
+        self.params_ = merge_params(self.defaults, params, kwargs, param_file)
 
     def _fit(self, dataset: DataFrame) -> PhotoZModel:
         raise NotImplementedError

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from photospark.functions.bands import BANDS
 from photospark.ml import base, templates
@@ -98,30 +97,28 @@ def _stack_kernel(model: base.PhotoZModel):
                 n += len(pdf)
         if total is not None:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([n], type=pa.int64()), base.list_array(total[None, :])],
-                names=["n", "stack"])
+                [base.list_array(np.append(total, float(n))[None, :])], names=["stack"])
     return run
 
 
 def stacked_distribution(model: base.PhotoZModel, objects: DataFrame) -> DataFrame:
     """N(z) of ``objects`` under ``model``: (z_idx, z, n_objects, density).
 
-    Each task sums the PDFs of its batches and emits one partial stack; the
-    partials are added by position in a small aggregation.
+    Each task sums the PDFs of its batches and emits one partial stack, with the
+    number of objects as its last element. The partials are added by position.
     """
     grid = model.grid()
-    schema = T.StructType([T.StructField("n", T.LongType()),
-                           T.StructField("stack", T.ArrayType(T.DoubleType()))])
-    cols = model.inputs()
     ship_package(objects.sparkSession)
-    partials = objects.select(*cols).mapInArrow(_stack_kernel(model), schema)
-    n = partials.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_objects"))
-    sums = (partials.select(F.posexplode("stack").alias("z_idx", "v"))
-            .groupBy("z_idx").agg(F.sum("v").alias("density")))
-    spark = objects.sparkSession
-    pts = spark.createDataFrame([(i, float(z)) for i, z in enumerate(grid)], "z_idx long, z double")
-    return (pts.join(sums, "z_idx", "left").crossJoin(n)
-            .select("z_idx", "z", "n_objects", F.coalesce("density", F.lit(0.0)).alias("density")))
+    partials = objects.select(*model.inputs()).mapInArrow(_stack_kernel(model), "stack array<double>")
+    sums = partials.select(F.posexplode("stack").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v"))
+    total = sums.agg(F.map_from_entries(F.collect_list(F.struct("i", "v"))).alias("total"))
+    points = F.posexplode(F.array(*[F.lit(float(z)) for z in grid])).alias("z_idx", "z")
+
+    def at(i):
+        return F.coalesce(F.try_element_at("total", i), F.lit(0.0))
+    return total.select(points, "total").select(
+        F.col("z_idx").cast("long"), "z", at(F.lit(len(grid))).cast("long").alias("n_objects"),
+        at(F.col("z_idx")).alias("density"))
 
 
 def redshift_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,15 @@ def train_model(spark: SparkSession, data_dir: str, algorithm: str = "fzboost",
                 output: str | None = None) -> DataFrame:
     """Fit ``algorithm`` on the labelled sample and save it as ``estimator_<algorithm>``.
 
-    Parameters merge defaults < ``param_file`` < ``params``. The model goes to
+    Parameters merge defaults < ``params`` < ``param_file``. The model goes to
     ``output`` (a folder), by default a new folder under the checkpoint folder.
     Returns the model summary with its saved path.
     """
     fits = {"fzboost": estimation.fit_fzboost, "tpz": estimation.fit_tpz, "gpz": estimation.fit_gpz,
             "bpz": estimation.fit_bpz, "lephare": estimation.fit_lephare}
-    if algorithm in fits and param_file is None:
-        model = fits[algorithm](spark, data_dir, params)
+    if algorithm in fits:
+        merged = {**(params or {}), **(param_file or {})}
+        model = fits[algorithm](spark, data_dir, merged or None)
     else:
         rows = sample.training_rows(spark, data_dir).filter("is_train")
         model = base.get_estimator(algorithm, params, param_file).fit(rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from photospark.functions.grid import DEFAULT_GRID, DEFAULT_POINTS
 from photospark.operators import pdfs
+from photospark.session import materialize
 from photospark.sources.tables import read_table
 
 
@@ -99,16 +100,21 @@ def merge_partials_by_run(parts: DataFrame) -> DataFrame:
 def write_partials_csv(post: DataFrame, out_dir: str) -> None:
     """Export per-file partials as CSV: one column per bin or grid point, then objects.
 
-    Two exports: ``histogram`` (bins 0..299) and ``stack`` (points 0..300),
-    each with the file name in ``source``.
+    ``histogram`` has the mode counts (bins 0..299). ``stack/points=<n>`` has
+    the stacks of all files whose grid has n points, and their number of PDFs;
+    ``grids`` lists these n. The file name is in ``source``.
     """
-    rows = post.filter(F.col("source").isNotNull())
+    rows = materialize(post.filter(F.col("source").isNotNull()), "partials")
     hist = rows.filter(F.col("mode_counts").isNotNull()).select(
         "source", *[F.col("mode_counts")[i].alias(str(i)) for i in range(DEFAULT_POINTS - 1)], "objects")
-    stack = rows.filter(F.col("stack").isNotNull() & (F.size("stack") == DEFAULT_POINTS)).select(
-        "source", *[F.col("stack")[i].alias(str(i)) for i in range(DEFAULT_POINTS)], "objects")
     hist.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "histogram"))
-    stack.write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "stack"))
+    stacks = rows.filter(F.col("stack").isNotNull())
+    grids = stacks.select(F.size("stack").alias("points")).distinct()
+    grids.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "grids"))
+    for (points,) in grids.collect():
+        stacks.filter(F.size("stack") == points).select(
+            "source", *[F.col("stack")[i].alias(str(i)) for i in range(points)], "objects", "n_pdfs"
+        ).write.mode("overwrite").option("header", True).csv(os.path.join(out_dir, "stack", f"points={points}"))
 
 
 def read_partials_csv(spark: SparkSession, out_dir: str, files: DataFrame) -> DataFrame:
@@ -116,17 +122,24 @@ def read_partials_csv(spark: SparkSession, out_dir: str, files: DataFrame) -> Da
 
     ``files`` supplies each file's run and grid flags.
     """
-    hist = spark.read.option("header", True).option("inferSchema", False).csv(os.path.join(out_dir, "histogram"))
-    stack = spark.read.option("header", True).option("inferSchema", False).csv(os.path.join(out_dir, "stack"))
-    h = hist.select("source", F.array(*[F.col(str(i)).cast("long") for i in range(DEFAULT_POINTS - 1)])
-                    .alias("mode_counts"), F.col("objects").cast("long").alias("h_objects"))
-    s = stack.select("source", F.array(*[F.col(str(i)).cast("double") for i in range(DEFAULT_POINTS)])
-                     .alias("stack"), F.col("objects").cast("long").alias("s_objects"))
+    def rows(name: str, columns: str) -> DataFrame:
+        return spark.read.schema(columns).option("header", True).csv(os.path.join(out_dir, name))
+
+    def numbered(n: int, kind: str) -> str:
+        return "source string, " + ", ".join(f"`{i}` {kind}" for i in range(n)) + ", objects long"
+
+    h = rows("histogram", numbered(DEFAULT_POINTS - 1, "long")).select(
+        "source", F.array(*[F.col(f"`{i}`") for i in range(DEFAULT_POINTS - 1)]).alias("mode_counts"),
+        F.col("objects").alias("h_objects"))
+    s = spark.createDataFrame([], "source string, stack array<double>, s_objects long, n_pdfs long")
+    for (points,) in rows("grids", "points int").collect():
+        s = s.unionByName(rows(f"stack/points={points}", numbered(points, "double") + ", n_pdfs long").select(
+            "source", F.array(*[F.col(f"`{i}`") for i in range(points)]).alias("stack"),
+            F.col("objects").alias("s_objects"), "n_pdfs"))
     grids = files.select("source", "run_id").join(pdfs.file_grids(files), "source")
     return grids.join(h, "source", "left").join(s, "source", "left").select(
         "source", "run_id", "grid_points", "grid_from_file", "on_default_grid",
-        F.coalesce("h_objects", "s_objects").alias("objects"), "mode_counts",
-        F.lit(None).cast("long").alias("n_pdfs"), "stack")
+        F.coalesce("h_objects", "s_objects").alias("objects"), "mode_counts", "n_pdfs", "stack")
 
 
 def write_stack_ensemble(stacks: DataFrame, out_path: str, pdf_name: str = "interp",

@@ -18,7 +18,7 @@ def _root_uri(spark: SparkSession, root: str) -> str:
     """The fully qualified root folder, ending in a slash, local paths as ``/...``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    uri = fs.makeQualified(jvm_path).toUri().toString().rstrip("/") + "/"
+    uri = fs.makeQualified(jvm_path).toString().rstrip("/") + "/"
     return re.sub(r"^file:/+", "/", uri)
 
 
@@ -36,8 +36,9 @@ def relative_to(path: F.Column, spark: SparkSession, root: str) -> F.Column:
 
 
 def relative_source(spark: SparkSession, root: str) -> F.Column:
-    """``_metadata.file_path`` relative to ``root``."""
-    return relative_to(F.col("_metadata.file_path"), spark, root)
+    """``_metadata.file_path`` relative to ``root``, with spaces and other characters as in the file's name."""
+    path = F.url_decode(F.regexp_replace("_metadata.file_path", r"\+", "%2B"))
+    return relative_to(path, spark, root)
 
 
 def scan_tree(spark: SparkSession, root: str, pattern: str | None = None,

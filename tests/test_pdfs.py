@@ -63,11 +63,11 @@ def test_partials_survive_csv(spark, sf01):
     jobs.write_partials_csv(jobs.post_process(files, est), out)
     back = jobs.merge_partials_by_run(jobs.read_partials_csv(spark, out, files))
     mem = jobs.merge_partials_by_run(pdfs.file_partials(files, est))
-    a = {r.run_id: (r.objects, r.mode_counts, r.stack) for r in back.collect()}
-    b = {r.run_id: (r.objects, r.mode_counts, r.stack) for r in mem.collect()}
+    a = {r.run_id: (r.objects, r.mode_counts, r.stack, r.files, r.n_pdfs, r.rejected) for r in back.collect()}
+    b = {r.run_id: (r.objects, r.mode_counts, r.stack, r.files, r.n_pdfs, r.rejected) for r in mem.collect()}
     assert a.keys() == b.keys()
     for k in a:
-        assert a[k][0] == b[k][0] and a[k][1] == b[k][1]
+        assert a[k][:2] == b[k][:2] and a[k][3:] == b[k][3:]
         assert (a[k][2] is None) == (b[k][2] is None)
         if a[k][2] is not None:
             assert a[k][2] == pytest.approx(b[k][2], rel=1e-12)

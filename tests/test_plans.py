@@ -25,3 +25,9 @@ def test_estimates_meet_grids_without_shuffle(spark, sf001):
     # The only shuffle de-duplicates grids of the file table; estimates are broadcast-joined.
     assert all("_gid" in line for line in exchanges)
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_each_object_is_fitted_once(spark, sf001):
+    from photospark.plans.estimation import redshift_distribution
+    plan = redshift_distribution(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1

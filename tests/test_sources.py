@@ -38,3 +38,15 @@ def test_written_estimates_keep_their_grid(spark, sf001):
     assert opened.has_pdfs and opened.has_modes and not opened.has_gaussians
     assert opened.grid_from_file and len(opened.grid) == 301 and opened.pdf_name == "interp"
     assert opened.grid == tuple(float(v) for v in model.grid())
+
+
+def test_file_names_keep_their_characters(spark, tmp_path):
+    from photospark.plans.catalog import count_tree_rows
+    from photospark.sources.catalog import scan_tree
+    names = ["deep field", "a+b", "50%20"]
+    for i, name in enumerate(names):
+        spark.range(i + 2).coalesce(1).write.parquet(str(tmp_path / "top dir" / name))
+    rows = scan_tree(spark, str(tmp_path / "top dir")).collect()
+    assert {r.source.split("/")[0] for r in rows} == set(names)
+    counts = {(r[0] or "").split("/")[0]: r[1] for r in count_tree_rows(spark, str(tmp_path / "top dir")).collect()}
+    assert {n: counts[n] for n in names} == {"deep field": 2, "a+b": 3, "50%20": 4}
