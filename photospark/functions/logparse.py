@@ -39,6 +39,10 @@ BATCH_LOG_RE = r"^runs/([^/]+)/slurm-(\d+)\.out$"
 #: Failure report of a task in a batch log; the id names the failed task.
 FAILURE_RE = r"Error: child process returned failure: .*?\bid=(\d+),"
 
+#: The same report as a whole line: exit code, signal, task, host, slot.
+FAILURE_LINE_RE = (r"^Error: child process returned failure: "
+                   r"ret=(-?\d+), signal=(-?\d+), id=(\d+), host=(.*), slot=(-?\d+)\.$")
+
 #: Words that flag a problem in a log line, matched in any case.
 PROBLEM_RE = r"(?i)(error|warn|traceback|oom|memory)"
 

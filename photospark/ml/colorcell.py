@@ -2,73 +2,85 @@
 
 This small algorithm shows how a user adds an estimator under a new name:
 subclass :class:`PhotoZEstimator` and :class:`PhotoZModel` and call
-:func:`register`. Training is one Spark aggregation (training redshifts
-counted per colour cell and redshift bin); estimation is a join of each
-object's cell with the per-cell PDFs, so it runs entirely in Spark.
+:func:`register`. An object gets the redshift histogram of the labelled rows
+in its cell, or that of all labelled rows when its cell has none. Training is
+one Spark aggregation and estimation one join; the cell table stays in Spark,
+however many cells there are.
 """
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photospark.functions.grid import DEFAULT_GRID
-from photospark.ml.base import PhotoZEstimator, PhotoZModel, normalise_rows, register
+from photospark.functions.bands import BANDS
+from photospark.functions.grid import DEFAULT_GRID, first_argmax, grid_literal, trapezoid
+from photospark.ml.base import PhotoZEstimator, PhotoZModel, register
+from photospark.session import materialize
+
 
-#: Cell tables with at most this many rows are broadcast to the tasks.
-MAX_BROADCAST_CELLS = 1_000_000
+def _cell(width: float) -> F.Column:
+    """The cell of an object: the whole multiple of ``width`` below each colour."""
+    return F.array(*[F.floor((F.col(f"mag_{a}") - F.col(f"mag_{b}")) / F.lit(width)).cast("long")
+                     for a, b in zip(BANDS, BANDS[1:])])
 
 
-def _cell(df: DataFrame, width: float) -> F.Column:
-    gr = F.floor((F.col("mag_g") - F.col("mag_r")) / F.lit(width)).cast("long")
-    ri = F.floor((F.col("mag_r") - F.col("mag_i")) / F.lit(width)).cast("long")
-    return F.concat_ws(":", gr.cast("string"), ri.cast("string"))
+def _histograms(labels: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the labels' histogram on the grid with unit area (``_yvals``) and its mode (``_zmode``)."""
+    # The nearest grid point, the lower one on a tie, the end point outside the grid.
+    point = F.least(F.greatest(F.ceil(F.col("redshift") * 100 - 0.5), F.lit(0)), F.lit(len(DEFAULT_GRID) - 1))
+    counts = labels.groupBy(*keys, point.cast("int").alias("point")).count()
+    by_point = F.map_from_entries(F.collect_list(F.struct("point", F.col("count").cast("double"))))
+    y = F.transform(F.sequence(F.lit(0), F.lit(len(DEFAULT_GRID) - 1)),
+                    lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0.0)))
+    area = trapezoid("y", grid_literal())
+    return (counts.groupBy(*keys).agg(by_point.alias("n")).select(*keys, y.alias("y"))
+            .withColumn("area", area)
+            .select(*keys, F.transform("y", lambda v: v / F.col("area")).alias("_yvals"),
+                    F.element_at(grid_literal(), first_argmax(F.col("y"))).alias("_zmode")))
 
 
 class ColorCellModel(PhotoZModel):
     algorithm = "colorcell"
 
+    def __init__(self, params=None, state=None, cells: DataFrame | None = None):
+        super().__init__(params, state)
+        self.cells = cells
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        s = self.state
-        spark = dataset.sparkSession
-        grid = np.asarray(s["grid"], dtype=float)
-        cells = [str(c) for c in s["cells"]]
-        rows = [(c, float(grid[int(np.argmax(p))]), [float(v) for v in p])
-                for c, p in zip(cells, s["pdfs"])]
-        table = spark.createDataFrame(rows, "_cell string, _zmode double, _yvals array<double>")
-        if len(rows) <= MAX_BROADCAST_CELLS:
-            table = F.broadcast(table)
-        prior = [float(v) for v in s["prior"]]
-        out = dataset.withColumn("_cell", _cell(dataset, float(self.params_["width"]))).join(table, "_cell", "left")
+        everything = [float(v) for v in self.state["yvals"]]
+        out = dataset.withColumn("_cell", _cell(float(self.params_["width"]))).join(self.cells, "_cell", "left")
         return out.withColumns({
-            "zmode": F.coalesce("_zmode", F.lit(float(grid[int(np.argmax(s["prior"]))]))),
-            "yvals": F.coalesce("_yvals", F.array(*[F.lit(v) for v in prior]))}
+            "zmode": F.coalesce("_zmode", F.lit(float(self.state["zmode"]))),
+            "yvals": F.coalesce("_yvals", F.array(*[F.lit(v) for v in everything]))}
         ).drop("_cell", "_zmode", "_yvals")
 
+    def save(self, path: str) -> None:
+        super().save(path)
+        self.cells.write.mode("overwrite").parquet(os.path.join(path, "cells"))
+
+    @classmethod
+    def from_saved(cls, spark, path: str, params: dict, state: dict) -> "ColorCellModel":
+        return cls(params, state, spark.read.parquet(os.path.join(path, "cells")))
+
 
 class ColorCellEstimator(PhotoZEstimator):
     algorithm = "colorcell"
-    defaults = {"width": 0.1, "smoothing": 1.0}
+    defaults = {"width": 0.5}
     model_class = ColorCellModel
 
     def _fit(self, dataset: DataFrame) -> ColorCellModel:
-        p = self.params_
-        grid = np.asarray(DEFAULT_GRID, dtype=float)
-        zbin = F.least(F.greatest(F.round(F.col("redshift") / F.lit(0.01)), F.lit(0.0)),
-                       F.lit(float(len(grid) - 1))).cast("long")
-        counts = (dataset.select(_cell(dataset, p["width"]).alias("cell"), zbin.alias("zbin"))
-                  .filter(F.col("cell").isNotNull())
-                  .groupBy("cell", "zbin").count().collect())
-        cells = sorted({r["cell"] for r in counts})
-        pos = {c: i for i, c in enumerate(cells)}
-        hist = np.zeros((len(cells), len(grid)))
-        for r in counts:
-            hist[pos[r["cell"]], r["zbin"]] += r["count"]
-        prior = hist.sum(axis=0) + 1e-12
-        pdfs = normalise_rows(hist + p["smoothing"] * prior / prior.sum(), grid)
-        return ColorCellModel(dict(p), {"grid": grid, "cells": np.array(cells, dtype=object),
-                                        "pdfs": pdfs, "prior": normalise_rows(prior[None, :], grid)[0]})
+        labels = dataset.select("redshift", _cell(float(self.params_["width"])).alias("_cell")).where(
+            "redshift is not null and not isnan(redshift) and not exists(_cell, c -> c is null)")
+        every = _histograms(labels).first()
+        if every is None:
+            raise ValueError("no labelled row has a redshift and all colours")
+        state = {"grid": np.asarray(DEFAULT_GRID, dtype=float), "yvals": np.array(every["_yvals"]),
+                 "zmode": every["_zmode"]}
+        return ColorCellModel(dict(self.params_), state, materialize(_histograms(labels, "_cell"), "colour-cells"))
 
 
 def register_colorcell() -> None:

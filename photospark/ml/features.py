@@ -18,18 +18,23 @@ MISSING = -99.0
 FEATURES = ["f_ref", *[f"f_c{a}{b}" for a, b in zip(BANDS, BANDS[1:])]]
 
 
-def magnitude_columns(mag=lambda b: F.col(f"mag_{b}")) -> dict[str, Column]:
-    """Feature expressions from per-band magnitude expressions."""
+def detected(band: str) -> Column:
+    """The band's magnitude, NULL for a non-detection (which has the band's limit as its magnitude)."""
+    mag = F.col(f"mag_{band}")
+    return F.when(mag != F.lit(MAG_LIMITS[band]), mag)
+
+
+def magnitude_columns(mag=lambda b: F.col(f"mag_{b}"), missing: float | None = MISSING) -> dict[str, Column]:
+    """Feature expressions from per-band magnitude expressions; ``missing`` stands for unknown colours."""
     out = {"f_ref": F.coalesce(mag("i"), F.lit(MAG_LIMITS["i"]))}
     for a, b in zip(BANDS, BANDS[1:]):
-        out[f"f_c{a}{b}"] = F.coalesce(mag(a) - mag(b), F.lit(MISSING))
+        out[f"f_c{a}{b}"] = F.coalesce(mag(a) - mag(b), F.lit(missing).cast("double"))
     return out
 
 
-def with_features(df: DataFrame, mag=None) -> DataFrame:
+def with_features(df: DataFrame, mag=lambda b: F.col(f"mag_{b}"), missing: float | None = MISSING) -> DataFrame:
     """Add the feature columns (and nothing else) to ``df``."""
-    cols = magnitude_columns(mag) if mag else magnitude_columns()
-    return df.withColumns(cols)
+    return df.withColumns(magnitude_columns(mag, missing))
 
 
 def assemble(df: DataFrame, out: str = "features") -> DataFrame:

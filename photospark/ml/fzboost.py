@@ -80,7 +80,10 @@ def loss_terms(p: np.ndarray, grid: np.ndarray, z: np.ndarray) -> np.ndarray:
     """Per row: int p^2 - 2 p(z_true)."""
     w = trapezoid_weights(grid)
     sq = (p * p * w[None, :]).sum(axis=1)
-    at = np.array([np.interp(zi, grid, pi) for zi, pi in zip(z, p)])
+    low = np.clip(np.searchsorted(grid, z, side="right") - 1, 0, len(grid) - 2)
+    part = np.clip((z - grid[low]) / (grid[low + 1] - grid[low]), 0.0, 1.0)
+    rows = np.arange(len(p))
+    at = (1.0 - part) * p[rows, low] + part * p[rows, low + 1]
     return sq - 2.0 * at
 
 
@@ -163,7 +166,7 @@ class FZBoostEstimator(PhotoZEstimator):
                 "basis_candidates": [5, 10, 15, 20, 25, 30, 35], "threads": 16}
     model_class = FZBoostModel
 
-    def _fit_models(self, rows: DataFrame):
+    def _fit_models(self, rows: DataFrame, n_basis: int):
         p = self.params_
         u = (F.col("redshift") - F.lit(p["zmin"])) / F.lit(p["zmax"] - p["zmin"])
 
@@ -175,7 +178,7 @@ class FZBoostEstimator(PhotoZEstimator):
             return gbt.fit(data)
 
         with ThreadPoolExecutor(max_workers=int(p["threads"])) as pool:
-            return list(pool.map(fit, range(1, int(p["n_basis"]))))
+            return list(pool.map(fit, range(1, n_basis)))
 
     def _fit(self, dataset: DataFrame) -> FZBoostModel:
         p = self.params_
@@ -183,7 +186,7 @@ class FZBoostEstimator(PhotoZEstimator):
         rows = feat.assemble(feat.with_features(dataset), "_fz_features").select(
             "_fz_features", F.col("redshift").cast("double"), "is_train").persist()
         train = rows.filter("is_train")
-        models = self._fit_models(train)
+        models = self._fit_models(train, int(p["n_basis"]))
         val = coefficient_columns(models, rows.filter("NOT is_train"), "_fz_features").persist()
         zmin, zmax = float(p["zmin"]), float(p["zmax"])
         nbs = [int(n) for n in p["basis_candidates"] if n <= p["n_basis"]] or [int(p["n_basis"])]
@@ -196,8 +199,8 @@ class FZBoostEstimator(PhotoZEstimator):
         losses = _stage_losses(val, grid, zmin, zmax, [(nb, bump, s) for s in sharps])
         sharpen = float(sharps[int(np.argmin(losses))])
         val.unpersist()
-        if p["retrain_full"]:
-            models = self._fit_models(rows)
+        # Later basis functions are not used, so they are neither fitted again nor kept.
+        models = self._fit_models(rows, nb) if p["retrain_full"] else models[:nb - 1]
         rows.unpersist()
         state = {"grid": grid, "zmin": zmin, "zmax": zmax, "n_basis": nb, "bump": bump,
                  "sharpen": sharpen, "n_models": len(models)}

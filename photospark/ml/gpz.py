@@ -2,7 +2,8 @@
 
 The model is a linear combination of radial basis functions placed by
 k-means on decorrelated (PCA-whitened) features, each basis with its own
-covariance taken from its cluster. The noise variance is itself modelled,
+full covariance taken from its cluster. An unknown colour takes the mean of
+the training rows, and a marker column of its own corrects for it. The noise variance is itself modelled,
 on the log scale, with the same basis and the log magnitude errors. Fitting alternates two weighted
 least-squares solves (basis weights, then log-noise weights); every
 iteration needs only the sums ``Phi' W Phi``, ``Phi' W z``, ``Phi' Phi`` and
@@ -47,13 +48,14 @@ MISSING_ERROR = 0.1
 
 
 def design(X: np.ndarray, s: dict) -> np.ndarray:
-    """Basis values (with a constant column) for raw feature rows."""
+    """A constant column, the basis values and a marker for each unknown colour, for raw feature rows."""
     X = X[:, :len(feat.FEATURES)]
-    xw = rowdot(X - s["mu"], s["white"])
+    unknown = np.isnan(X)
+    xw = rowdot(np.where(unknown, 0.0, X - s["mu"]), s["white"])
     d = xw[:, None, :] - s["centers"][None, :, :]
     q = np.einsum("bmi,mij,bmj->bm", d, s["prec"], d)
     phi = np.exp(-0.5 * np.clip(q, 0, 700))
-    return np.concatenate([np.ones((len(X), 1)), phi], axis=1)
+    return np.concatenate([np.ones((len(X), 1)), phi, unknown[:, 1:]], axis=1)
 
 
 def noise_design(X: np.ndarray, phi: np.ndarray, s: dict) -> np.ndarray:
@@ -88,7 +90,7 @@ class GPzModel(PhotoZModel):
         return {"z_mean": mean, "z_std": std, "zmode": grid[np.argmax(pdf, axis=1)], "yvals": pdf}
 
     def _transform(self, dataset):
-        out = super()._transform(feat.with_features(dataset))
+        out = super()._transform(feat.with_features(dataset, missing=None))
         return out.drop(*feat.FEATURES)
 
 
@@ -108,8 +110,10 @@ def _partial_sums(state: dict, m: int):
             nphi = noise_design(X, phi, state)
             wgt = np.exp(-np.clip(nphi @ state["v"], -50, 50)) * sw
             r = z - phi @ state["w"]
+            # The fit bends towards each training row by its leverage, which shrinks the residual.
+            leverage = np.clip(wgt * np.einsum("bi,ij,bj->b", phi, state["S"], phi), 0.0, 0.95)
             # E[log r^2] = log(var) - 1.2704 for Gaussian residuals; undo that bias.
-            t = np.log(r * r + 1e-8) + LOG_CHI2_BIAS
+            t = np.log(r * r / (1.0 - leverage) + 1e-8) + LOG_CHI2_BIAS
             parts = [(phi * wgt[:, None]).T @ phi, (phi * wgt[:, None]).T @ z,
                      (nphi * sw[:, None]).T @ nphi, (nphi * sw[:, None]).T @ t,
                      np.array([sw.sum(), float((r * r * wgt).sum())])]
@@ -120,6 +124,16 @@ def _partial_sums(state: dict, m: int):
     return run
 
 
+def _products(cols) -> list:
+    """Mean products of all pairs of columns, as ``p<i>_<j>``."""
+    return [F.avg(a * b).alias(f"p{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
+
+
+def _square(row, n: int) -> np.ndarray:
+    """The symmetric matrix of the products in ``row``."""
+    return np.array([[row[f"p{min(i, j)}_{max(i, j)}"] for j in range(n)] for i in range(n)], dtype=float)
+
+
 class GPzEstimator(PhotoZEstimator):
     algorithm = "gpz"
     defaults = {"n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
@@ -132,42 +146,37 @@ class GPzEstimator(PhotoZEstimator):
         ship_package(dataset.sparkSession)
         errs = ERRORS if p["log_errors"] else []
         weight = (F.col(p["weight_col"]).cast("double") if p["weight_col"] else F.lit(1.0)).alias("_weight")
-        rows = feat.with_features(dataset).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"),
+        rows = feat.with_features(dataset, missing=None).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"),
                                                   weight)
         rows = rows.persist()
         nf = len(feat.FEATURES)
-        # Mean and covariance of the features in one aggregation.
-        aggs = [F.count(F.lit(1)).alias("n"), F.avg("redshift").alias("zbar")]
-        aggs += [F.sum(c).alias(f"s{i}") for i, c in enumerate(feat.FEATURES)]
-        aggs += [F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(feat.FEATURES)
-                 for j, b in enumerate(feat.FEATURES) if j >= i]
-        r = rows.agg(*aggs).first()
+        r = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("redshift").alias("zbar"),
+                     *[F.avg(c).alias(c) for c in feat.FEATURES]).first()
         n = r["n"]
-        mu = np.array([r[f"s{i}"] for i in range(nf)]) / n
-        cov = np.zeros((nf, nf))
-        for i in range(nf):
-            for j in range(i, nf):
-                cov[i, j] = cov[j, i] = r[f"p{i}_{j}"] / n - mu[i] * mu[j]
+        mu = np.array([r[c] or 0.0 for c in feat.FEATURES], dtype=float)
+        centred = [F.coalesce(F.col(c) - F.lit(float(m)), F.lit(0.0)) for c, m in zip(feat.FEATURES, mu)]
+        cov = _square(rows.agg(*_products(centred)).first(), nf)
         lam, vec = np.linalg.eigh(cov + 1e-9 * np.eye(nf))
         white = vec / np.sqrt(np.clip(lam, 1e-9, None))[None, :]
         # Basis centres: k-means on whitened features.
-        wcols = [sum(F.col(c) * float(white[i, k]) for i, c in enumerate(feat.FEATURES))
-                 - float(mu @ white[:, k]) for k in range(nf)]
-        wdf = rows.select(array_to_vector(F.array(*wcols)).alias("xw"), *feat.FEATURES)
-        k = int(max(2, min(p["n_basis"], n // 2)))
+        wcols = [sum(c * float(white[i, k]) for i, c in enumerate(centred)) for k in range(nf)]
+        wdf = rows.select(F.array(*wcols).alias("x")).withColumn("xw", array_to_vector("x"))
+        k = int(max(2, min(p["n_basis"], n // 10)))
         km = KMeans(k=k, seed=p["seed"], featuresCol="xw", predictionCol="cluster", maxIter=30).fit(wdf)
         centers = np.array(km.clusterCenters())
         # Per-cluster covariance gives each basis its own shape.
-        stats = (km.transform(wdf).select("cluster", F.col("xw"))
-                 .groupBy("cluster").agg(Summarizer.mean(F.col("xw")).alias("m"),
-                                         Summarizer.variance(F.col("xw")).alias("var"),
-                                         F.count(F.lit(1)).alias("cnt")).collect())
+        places = [F.get("x", i) for i in range(nf)]
+        stats = (km.transform(wdf).groupBy("cluster").agg(
+            F.count(F.lit(1)).alias("cnt"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(places)],
+            *_products(places)).collect())
         prec = np.stack([np.eye(nf) for _ in range(k)])
         for s in stats:
-            var = np.asarray(s["var"].toArray()) if s["cnt"] > 1 else np.ones(nf)
-            var = np.clip(np.nan_to_num(var, nan=1.0), 0.05, None) * (p["width"] ** 2) * 4.0
-            prec[s["cluster"]] = np.diag(1.0 / var)
-        m = k + 1
+            mean = np.array([s[f"m{i}"] for i in range(nf)])
+            # Small clusters say little about their shape: one round unit counts as nf more rows.
+            shape = (s["cnt"] * (_square(s, nf) - np.outer(mean, mean)) + nf * np.eye(nf)) / (s["cnt"] + nf)
+            lam, vec = np.linalg.eigh(shape)
+            prec[s["cluster"]] = (vec / (np.clip(lam, 0.05, None) * p["width"] ** 2 * 4.0)) @ vec.T
+        m = k + nf
         mn = m + (len(ERRORS) if p["log_errors"] else 0)
         state = {"mu": mu, "white": white, "centers": centers, "prec": prec, "z_offset": r["zbar"],
                  "w": np.zeros(m), "v": np.zeros(mn), "S": np.zeros((m, m)),

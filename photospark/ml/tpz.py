@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from photospark.functions.bands import BANDS
 from photospark.functions.grid import DEFAULT_GRID
 from photospark.ml import features as feat
+from photospark.operators.features import split_flag
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
                                 normalise_rows, register, rowdot)
 
@@ -85,7 +86,7 @@ class TPZModel(PhotoZModel):
         return run
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        df = feat.assemble(feat.with_features(dataset), "_tpz_features")
+        df = feat.assemble(feat.with_features(dataset, feat.detected), "_tpz_features")
         leaf_cols = []
         for c, forest in enumerate(self.forests):
             name = f"_leaf{c}"
@@ -155,7 +156,10 @@ def map_array_batches(df: DataFrame, kernel, column: str, outputs) -> DataFrame:
 class TPZEstimator(PhotoZEstimator):
     algorithm = "tpz"
     defaults = {"n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
-                "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "threads": 8}
+                "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "threads": 8,
+                # The leaf tables hold an entry for each labelled row and tree. Of more
+                # labelled rows than this, a sample of about this size is used.
+                "max_rows": 1_000_000}
     model_class = TPZModel
 
     def _fit(self, dataset: DataFrame) -> TPZModel:
@@ -165,12 +169,15 @@ class TPZEstimator(PhotoZEstimator):
         errs = [f"magerr_{b}" for b in BANDS]
         base_rows = dataset.select("redshift", *mags, *errs)
         key_cols = ["redshift", *mags, *errs]
+        share = p["max_rows"] / max(base_rows.count(), 1)
+        if share < 1:
+            base_rows = base_rows.filter(split_flag(key_cols, share, p["seed"]))
         rows = base_rows.withColumn(
             "_copy", F.explode(F.sequence(F.lit(0), F.lit(p["n_copies"] - 1))))
         perturbed = {}
         for b in BANDS:
             draw = gaussian_draw(p["seed"], F.col("_copy"), b, key_cols)
-            m, e = F.col(f"mag_{b}"), F.col(f"magerr_{b}")
+            m, e = feat.detected(b), F.col(f"magerr_{b}")
             perturbed[f"_p_{b}"] = F.when(e.isNotNull() & ~F.isnan(e), m + e * draw).otherwise(m)
         rows = rows.withColumns(perturbed)
         rows = feat.assemble(feat.with_features(rows, mag=lambda b: F.col(f"_p_{b}")), "_tpz_features")

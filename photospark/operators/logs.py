@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photospark.functions.logparse import (BATCH_LOG_RE, FAILURE_RE, PROBLEM_RE,
+from photospark.functions.logparse import (BATCH_LOG_RE, FAILURE_LINE_RE, FAILURE_RE, PROBLEM_RE,
                                            duration_seconds, task_pattern,
                                            timing_parts)
 
@@ -139,6 +139,38 @@ def task_attempts(lines: DataFrame, tasks: DataFrame) -> DataFrame:
                     F.coalesce("finished", F.lit(False)).alias("finished")))
 
 
+def failed_tasks(lines: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Every failure report of the batch logs, with what explains it.
+
+    The failed task's input is that of its latest start before the report. Its
+    own error log gives the last line and whether memory ran out. ``finished``
+    tells whether any log of the run has a finish for the same input.
+    """
+    parts = {name: F.regexp_extract("line", FAILURE_LINE_RE, i).try_cast("long")
+             for i, name in ((1, "ret"), (2, "signal"), (3, "task_id"), (5, "slot"))}
+    fails = batch_logs(distinct_lines(lines.filter(F.col("line").rlike(FAILURE_LINE_RE)))).select(
+        "log_file", "line_no", "run_id", F.regexp_extract("log_file", BATCH_LOG_RE, 2).alias("job"),
+        F.regexp_extract("line", FAILURE_LINE_RE, 4).alias("host"), *[c.alias(n) for n, c in parts.items()])
+    fails = fails.withColumn("error_log", F.concat(
+        F.lit("runs/"), "run_id", F.lit("/log/"), "job", F.lit("/rail-estimate-"), F.col("task_id").cast("string"), F.lit(".err")))
+    starts = tasks.filter(F.col("event") == "Starting").select(
+        "log_file", "task_id", F.col("line_no").alias("start_line"), "path")
+    paths = (fails.select("log_file", "line_no", "task_id").join(starts, ["log_file", "task_id"])
+             .filter(F.col("start_line") < F.col("line_no"))
+             .groupBy("log_file", "line_no").agg(F.max_by("path", "start_line").alias("path")))
+    errors = (lines.join(fails.select(F.col("error_log").alias("log_file")).distinct(), "log_file", "left_semi")
+              .groupBy(F.col("log_file").alias("error_log")).agg(
+                  F.max_by("line", "line_no").alias("last_line"),
+                  F.max(F.col("line").rlike("(?i)(oom|memory)")).alias("out_of_memory")))
+    done = (batch_logs(tasks).filter(F.col("event") == "Finished").select("run_id", "path").distinct()
+            .withColumn("finished", F.lit(True)))
+    return (fails.join(paths, ["log_file", "line_no"], "left").join(errors, "error_log", "left")
+            .join(done, ["run_id", "path"], "left")
+            .select("log_file", "line_no", "run_id", "task_id", "path", "host", "slot", "ret", "signal", "last_line",
+                    F.coalesce("out_of_memory", F.lit(False)).alias("out_of_memory"),
+                    F.coalesce("finished", F.lit(False)).alias("finished")))
+
+
 def run_span(lines: DataFrame, tasks: DataFrame) -> DataFrame:
     """Start, finish, wall time and status of every batch run log."""
     logs = batch_logs(lines.select("log_file").distinct()).select("log_file", "run_id")
@@ -231,7 +263,9 @@ class InconsistentLogError(RuntimeError):
 
 def check_consistency(report: DataFrame) -> DataFrame:
     """Strict mode: raise if any log has orphans or is unbalanced."""
-    bad = report.filter((F.col("orphans") > 0) | ~F.col("balanced")).select("log_file").limit(20).collect()
-    if bad:
-        raise InconsistentLogError("inconsistent logs: " + ", ".join(r.log_file for r in bad))
+    bad = report.filter((F.col("orphans") > 0) | ~F.col("balanced")).select("log_file")
+    count = bad.count()
+    if count:
+        some = ", ".join(r.log_file for r in bad.orderBy("log_file").limit(20).collect())
+        raise InconsistentLogError(f"{count} inconsistent logs, the first of them: {some}")
     return report

@@ -6,8 +6,8 @@
 ``objectId``, ``yvals``, ``zmode``, ``loc``, ``scale``).
 
 Estimates are always reduced per file before they meet the file table, so
-the wide per-object arrays never cross a join; element-wise sums explode
-the arrays into (position, value) pairs that hash aggregation combines map-side.
+the wide per-object arrays never cross a join: each task adds them up as
+arrays, and only its sums are exploded into (position, value) pairs.
 """
 
 from __future__ import annotations
@@ -137,15 +137,40 @@ def _array_sum(df: DataFrame, keys: list[str], arr: str, out: str, positions: in
             .select(*keys, F.transform("_arr", lambda e: e["_s"]).alias(out)))
 
 
+def _sum_batches(batches):
+    """Arrow task function: (source, n_pdfs, stack) for each file in a batch; NaN and NULL elements count as 0."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        codes = batch.column(0).dictionary_encode()
+        arrays = batch.column(1)
+        lengths = arrays.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        values = np.nan_to_num(arrays.flatten().to_numpy(zero_copy_only=False).astype(float), posinf=np.inf, neginf=-np.inf)
+        # A NULL source is a group of its own, after the named ones.
+        code = codes.indices.fill_null(len(codes.dictionary)).to_numpy(zero_copy_only=False).astype(np.int64)
+        names = codes.dictionary.to_pylist() + [None]
+        width = np.zeros(len(names), dtype=np.int64)
+        np.maximum.at(width, code, lengths)
+        first = np.cumsum(width) - width
+        place = np.arange(len(values)) + np.repeat(first[code] - np.cumsum(lengths) + lengths, lengths)
+        total = np.bincount(place, values, int(width.sum()))
+        count = np.bincount(code, minlength=len(names))
+        stacks = pa.ListArray.from_arrays(pa.array(np.append(first, width.sum()).astype(np.int32)), pa.array(total))
+        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(count), stacks],
+                                         names=["source", "n_pdfs", "stack"]).filter(pa.array(count > 0))
+
+
 def stack_per_file(files: DataFrame, estimates: DataFrame) -> DataFrame:
     """(source, n_pdfs, stack) of files with PDFs; NaN elements count as 0.
 
-    The per-object arrays are summed per file first (combined map-side), and
-    only the per-file results are matched against the file table.
+    The per-object arrays are summed per file inside their tasks, and only the
+    per-file results are matched against the file table.
     """
-    pdfs = estimates.filter(F.col("yvals").isNotNull())
-    n = pdfs.groupBy("source").agg(F.count(F.lit(1)).alias("n_pdfs"))
-    stacks = _array_sum(pdfs, ["source"], "yvals", "stack")
+    ship_package(estimates.sparkSession)
+    pdfs = estimates.filter(F.col("yvals").isNotNull()).select("source", "yvals").mapInArrow(
+        _sum_batches, "source string, n_pdfs long, stack array<double>")
+    n = pdfs.groupBy("source").agg(F.sum("n_pdfs").alias("n_pdfs"))
+    stacks = _array_sum(pdfs, ["source"], "stack", "stack")
     out = n.join(stacks, "source", "left").join(files.select("source"), "source", "left_semi")
     return out.select("source", "n_pdfs",
                       F.coalesce("stack", F.array().cast("array<double>")).alias("stack"))

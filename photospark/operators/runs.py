@@ -54,6 +54,37 @@ def resume_plan(commands: DataFrame, files: DataFrame) -> DataFrame:
     return unfinished.unionByName(redo).select("run_id", "rel_path", "reason")
 
 
+def resume_check(commands: DataFrame, files: DataFrame, resumed: DataFrame) -> DataFrame:
+    """What a resumption did with each input of the queued runs.
+
+    ``files`` lists the run folders before the resumption, ``resumed`` after it.
+    A planned input is ``done`` when it has a new output, else ``missing``. Of
+    the others, an output written again is ``redone``, one that is gone
+    ``lost``, and one left alone ``kept``. ``leftover`` marks inputs with an
+    unfinished output.
+    """
+    inputs = (files.filter("area = 'input'").select("run_id", "rel_path")
+              .join(queued_runs(commands).select("run_id"), "run_id", "left_semi"))
+    plan = resume_plan(commands, files).select("run_id", "rel_path", F.lit(True).alias("planned"))
+
+    def outputs(listing, name):
+        return listing.filter("area = 'output'").groupBy("run_id", "rel_path").agg(
+            F.max(F.struct("modified_at")).alias(name))
+    after = outputs(resumed, "after")
+    left = after.filter(F.col("rel_path").startswith(INPROGRESS)).select(
+        "run_id", F.substring("rel_path", len(INPROGRESS) + 1, 1 << 30).alias("rel_path"), F.lit(True).alias("leftover"))
+    by = ["run_id", "rel_path"]
+    rows = (inputs.join(plan, by, "left").join(outputs(files, "before"), by, "left")
+            .join(after, by, "left").join(left, by, "left"))
+    planned = F.coalesce("planned", F.lit(False))
+    new = F.col("after").isNotNull() & (F.col("before").isNull() | F.coalesce(
+        F.col("before.modified_at") < F.col("after.modified_at"), F.lit(False)))
+    outcome = (F.when(planned & new, "done").when(planned, "missing").when(new, "redone")
+               .when(F.col("after").isNull(), "lost").otherwise("kept"))
+    return rows.select("run_id", "rel_path", planned.alias("planned"), outcome.alias("outcome"),
+                       F.coalesce("leftover", F.lit(False)).alias("leftover"))
+
+
 def unfinished_outputs(commands: DataFrame, files: DataFrame) -> DataFrame:
     """``inprogress_`` outputs of queued runs: what a resume must replace."""
     q = queued_runs(commands).select("run_id")

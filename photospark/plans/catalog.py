@@ -7,10 +7,15 @@ sinks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from photospark.operators import chunks, clean, dust, preprocess
+from photospark.session import checkpoint_dir
 from photospark.sources.tables import read_table
 
 CATALOG = "catalog_objects"
@@ -133,24 +138,23 @@ def preprocess_dered_planck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_chunks(skinny: DataFrame, out_dir: str, mode: str = "overwrite") -> None:
-    """Write each chunk as its own output, under ``output_name=<name>``.
+    """Write each chunk as its own output, under ``source=<file>/output_name=<name>``.
 
     Rows are shuffled by chunk so that each chunk (at most ``rows`` rows) is
-    written by one task as one file; sources without rows produce nothing.
+    written by one task as one file. Files with the same name in different
+    folders keep chunks of their own; files without rows produce nothing.
     """
-    (skinny.repartition("output_name")
-     .write.mode(mode).partitionBy("output_name").parquet(out_dir))
-
+    (skinny.repartition("source", "output_name")
+     .write.mode(mode).partitionBy("source", "output_name").parquet(out_dir))
 
-def write_mirrored(df: DataFrame, out_dir: str, path_column: str = "source") -> None:
-    """Write one output per input file under the same relative path.
 
-    Only the partitions present in ``df`` are replaced (dynamic partition
-    overwrite), so re-running one file leaves the other outputs alone.
-    """
-    (df.repartition(path_column)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(path_column).parquet(out_dir))
+def chunk_files(spark: SparkSession, data_dir: str, rows: int = chunks.DEFAULT_ROWS) -> DataFrame:
+    """Write the chunks of preprocessing to a new folder and count the rows found in each file."""
+    skinny = preprocess_catalog(spark, data_dir, rows=rows)
+    out = os.path.join(checkpoint_dir(spark), f"chunks-{uuid.uuid4().hex[:12]}")
+    write_chunks(skinny, out)
+    return (spark.read.schema(skinny.schema).parquet(out).groupBy("source", "chunk", "output_name")
+            .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
 def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,
@@ -172,18 +176,28 @@ def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,
 
 
 def clean_tree(spark: SparkSession, input_root: str, output_root: str,
-               pattern: str = "*.parquet") -> DataFrame:
-    """Clean every skinny file under ``input_root``, writing one output per input path.
+               pattern: str = "*.parquet", threads: int = 8) -> DataFrame:
+    """Clean every skinny file under ``input_root`` into an output with the same relative path.
 
-    The input file's relative path is kept in ``input_path`` and names the
-    output. Only the outputs of the files present in the input are replaced.
-    Returns rows kept per file.
+    Each file is a Spark job of its own, ``threads`` of them side by side, so
+    no row is shuffled and a large file is read by many tasks. An output is
+    replaced as a whole, also by an empty one when no row is left; outputs of
+    files outside the input stay. Returns rows kept per file (``input_path``).
     """
-    from photospark.sources.catalog import scan_tree
-    skinny = scan_tree(spark, input_root, pattern, path_column="input_path")
-    cleaned = clean.clean(skinny).drop("row_index")
-    write_mirrored(cleaned, output_root, "input_path")
-    return cleaned.groupBy("input_path").agg(F.count(F.lit(1)).alias("rows"))
+    from photospark.sources.catalog import list_files, literal_path
+    # File names only: one short string for each input file.
+    paths = [r.source for r in list_files(spark, input_root, pattern).select("source").collect()]
+
+    def one(path: str) -> tuple[str, int]:
+        kept = Observation()
+        rows = clean.clean(spark.read.parquet(literal_path(os.path.join(input_root, path))))
+        (rows.observe(kept, F.count(F.lit(1)).alias("rows"))
+         .write.mode("overwrite").parquet(os.path.join(output_root, path)))
+        return path, kept.get["rows"]
+
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        counts = list(pool.map(one, paths))
+    return spark.createDataFrame(counts, "input_path string, rows long")
 
 
 def count_tree_rows(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:

@@ -6,7 +6,8 @@ dataset written with ``partitionBy`` the ``key=`` folder of its part file
 stands for the file, so ``name=x.hdf5/part-0.parquet`` is the file ``x.hdf5``.
 Outputs are written under the same logical paths with dynamic partition
 overwrite, in groups of files per Spark job, so an interrupted run keeps
-every committed group. After each group commits, its files are recorded
+every committed group. The tasks that read and estimate the rows also write
+them: finished PDFs are never shuffled. After each group commits, its files are recorded
 under the run key (the arguments and the model identity): a rerun with the
 same key skips the inputs recorded for it, a changed key redoes everything,
 even when a run under the new key was itself interrupted. Spark's commit protocol
@@ -21,12 +22,13 @@ import datetime as dt
 import hashlib
 import json
 import os
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from photospark.ml.base import PhotoZModel, with_pdf_metadata
-from photospark.sources.catalog import list_files, relative_source
+from photospark.sources.catalog import list_files, literal_path, relative_source
 
 KEY_DIR = "_run_key"
 DONE_DIR = "_run_done"
@@ -79,44 +81,48 @@ def _record_done(spark: SparkSession, output_root: str, key: str, group: list[st
 
 
 def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, model: PhotoZModel,
-                     args: list[str], model_id: str, files_per_job: int = 64,
-                     max_groups: int | None = None, columns: tuple[str, ...] = ("objectId",)) -> int:
+                     args: list[str], model_id: str, files_per_job: int = 4096,
+                     columns: tuple[str, ...] = ("objectId",)) -> int:
     """Estimate every pending input file; returns the number of files written.
 
-    ``max_groups`` stops after that many groups (as an interruption would);
-    calling again with the same arguments and model resumes.
+    After an interruption, calling again with the same arguments and model
+    goes on with the files of the first unfinished group.
     """
     key = run_key(args, model_id)
-    inputs = input_files(spark, input_root)
-    pending = inputs.join(finished_outputs(spark, output_root, key), "logical", "left_anti")
-    # The pending list is one row per input file: file-sized metadata, not data.
-    todo = sorted({r["logical"] for r in pending.select("logical").distinct().collect()})
+    # The pending files, listed once: file names, not data.
+    pending = defaultdict(list)
+    for r in input_files(spark, input_root).join(finished_outputs(spark, output_root, key), "logical", "left_anti").collect():
+        pending[r["logical"]].append(r["file"])
+    todo = sorted(pending)
     _write_key(spark, output_root, key, args, model_id)
     _log(spark, output_root, [("Starting", f"estimate-dataset {' '.join(args)}")])
-    written = 0
-    groups = [todo[i:i + files_per_job] for i in range(0, len(todo), files_per_job)]
-    for gi, group in enumerate(groups):
-        if max_groups is not None and gi >= max_groups:
-            return written
+    for low in range(0, len(todo), files_per_job):
+        group = todo[low:low + files_per_job]
         _log(spark, output_root, [("Starting", f"estimate {g}") for g in group])
-        chosen = spark.createDataFrame([(g,) for g in group], "logical string")
-        files = inputs.join(chosen, "logical", "left_semi")
-        paths = [os.path.join(input_root, r["file"]) for r in files.collect()]
-        df = spark.read.parquet(*paths).select(
-            "*", logical_path(relative_source(spark, input_root)).alias(PATH_COLUMN),
-            F.col("_metadata.row_index").alias("row_index"))
-        out = with_pdf_metadata(model.transform(df), model)
+
+        def read(names):
+            rows = spark.read.parquet(*[literal_path(os.path.join(input_root, f)) for f in names])
+            return rows.select("*", relative_source(spark, input_root).alias("_file"),
+                               F.col("_metadata.row_index").alias("row_index"))
+        df = read([f for g in group for f in pending[g]]).withColumn(PATH_COLUMN, logical_path(F.col("_file")))
+        parts = [f for g in group if len(pending[g]) > 1 for f in pending[g]]
+        if parts:  # rows are numbered through all part files of an input file
+            counts = read(parts).groupBy("_file").agg(F.count(F.lit(1)).alias("n"))
+            before = Window.partitionBy(logical_path(F.col("_file"))).orderBy("_file").rowsBetween(
+                Window.unboundedPreceding, -1)
+            starts = counts.select("_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
+            df = df.join(F.broadcast(starts), "_file", "left").withColumn(
+                "row_index", F.col("row_index") + F.coalesce("_start", F.lit(0))).drop("_start")
+        out = with_pdf_metadata(model.transform(df.drop("_file")), model)
         keep = [c for c in columns if c in out.columns]
-        out = out.select(PATH_COLUMN, "row_index", *keep, "zmode", "yvals")
-        (out.repartition(PATH_COLUMN).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        (out.select(PATH_COLUMN, "row_index", *keep, "zmode", "yvals")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PATH_COLUMN).parquet(output_root))
         _record_done(spark, output_root, key, group)
-        written += len(group)
         # A group commits as a whole, so its files finish together.
         _log(spark, output_root, [("Finished", f"estimate {g}") for g in group])
     _log(spark, output_root, [("Finished", f"estimate-dataset {' '.join(args)}")])
-    return written
+    return len(todo)
 
 
 def read_outputs(spark: SparkSession, output_root: str) -> DataFrame:

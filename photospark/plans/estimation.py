@@ -21,8 +21,9 @@ from photospark.sources.tables import read_table
 
 PDF_COLUMNS = ["source", "output_name", "objectId", "zmode", "yvals"]
 
-#: Models fitted in this process, keyed by algorithm, data folder and parameters,
-#: so a training job and the estimation jobs after it share one fit.
+#: Models fitted in this process, so that a training job and the estimation jobs
+#: after it share one fit. The key holds the training files with their sizes and
+#: times: a changed sample gives a new model.
 _FITTED: dict = {}
 
 
@@ -48,8 +49,15 @@ def _memo(key, fit):
     return _FITTED[key]
 
 
-def _key(algorithm: str, data_dir: str, params: dict | None):
-    return (algorithm, data_dir, repr(sorted((params or {}).items())))
+def _key(spark: SparkSession, algorithm: str, data_dir: str, params: dict | None):
+    hadoop = spark._jsc.hadoopConfiguration()
+    files = []
+    for table in ("spec_sample", "sed_templates"):
+        for name in sorted(read_table(spark, data_dir, table).inputFiles()):
+            path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(name))
+            status = path.getFileSystem(hadoop).getFileStatus(path)
+            files.append((name, status.getLen(), status.getModificationTime()))
+    return (algorithm, tuple(files), repr(sorted((params or {}).items())))
 
 
 def clean_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +145,14 @@ def fit_bpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> b
     def fit():
         rows = _training(spark, data_dir).filter("is_train")
         return templates.BPZEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
-    return _memo(_key("bpz", data_dir, params), fit)
+    return _memo(_key(spark, "bpz", data_dir, params), fit)
 
 
 def fit_lephare(spark: SparkSession, data_dir: str, params: dict | None = None) -> base.PhotoZModel:
     def fit():
         rows = _training(spark, data_dir)
         return templates.LephareEstimator(templates=_sed(spark, data_dir), params=params).fit(rows)
-    return _memo(_key("lephare", data_dir, params), fit)
+    return _memo(_key(spark, "lephare", data_dir, params), fit)
 
 
 def estimate_bpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -200,7 +208,7 @@ def fit_tpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> b
     def fit():
         rows = _training(spark, data_dir).filter("is_train")
         return tpz.TPZEstimator(params=params).fit(rows)
-    return _memo(_key("tpz", data_dir, params), fit)
+    return _memo(_key(spark, "tpz", data_dir, params), fit)
 
 
 def estimate_tpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -221,7 +229,7 @@ def fit_gpz(spark: SparkSession, data_dir: str, params: dict | None = None) -> b
     def fit():
         rows = _training(spark, data_dir, seed=87).filter("is_train")
         return gpz.GPzEstimator(params=params).fit(rows)
-    return _memo(_key("gpz", data_dir, params), fit)
+    return _memo(_key(spark, "gpz", data_dir, params), fit)
 
 
 def estimate_gpz(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -243,7 +251,7 @@ def fit_fzboost(spark: SparkSession, data_dir: str, params: dict | None = None)
     def fit():
         rows = _training(spark, data_dir, seed=1138)
         return fzboost.FZBoostEstimator(params=params).fit(rows)
-    return _memo(_key("fzboost", data_dir, params), fit)
+    return _memo(_key(spark, "fzboost", data_dir, params), fit)
 
 
 def estimate_fzboost(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:

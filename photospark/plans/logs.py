@@ -48,6 +48,12 @@ def task_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.task_attempts(lines, logs.task_events(logs.timing_events(lines)))
 
 
+def failed_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why estimation tasks of the batch runs failed, and whether their inputs were finished after all."""
+    lines = _lines(spark, data_dir)
+    return logs.failed_tasks(lines, logs.task_events(logs.timing_events(lines)))
+
+
 def run_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, finish, wall time and status of each batch run log."""
     lines = _lines(spark, data_dir)

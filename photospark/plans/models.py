@@ -61,6 +61,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str, algorithm: str = "gpz")
     return out.withColumn("same", F.col("zmode_fitted") == F.col("zmode_loaded"))
 
 
+def estimate_colorcell(spark: SparkSession, data_dir: str, width: float = 0.5,
+                       output: str | None = None) -> DataFrame:
+    """Redshift PDFs of clean objects from the labelled objects in cells of like colours.
+
+    All labelled rows with a redshift are used. The model is saved as
+    ``estimator_colorcell`` in ``output``, by default a new folder.
+    """
+    from photospark.ml.colorcell import register_colorcell
+    register_colorcell()
+    model = base.train(sample.training_rows(spark, data_dir), algorithm="colorcell", params={"width": width},
+                       output=output or _fresh_dir(spark, "models"))
+    out = model.transform(estimation.clean_objects(spark, data_dir))
+    return base.with_pdf_metadata(out, model).select(*estimation.PDF_COLUMNS)
+
+
 def custom_estimator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the colour-cell estimator by name, train it and estimate the clean catalog."""
     from photospark.ml.colorcell import register_colorcell

@@ -45,3 +45,8 @@ def unfinished_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """``inprogress_`` outputs of queued runs: what resuming them will replace."""
     return runs.unfinished_outputs(read_table(spark, data_dir, "run_commands"),
                                    read_table(spark, data_dir, "run_files"))
+
+
+def resume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the resumed runs finished what was planned and left the rest alone."""
+    return runs.resume_check(*[read_table(spark, data_dir, t) for t in ("run_commands", "run_files", "resumed_files")])

@@ -27,6 +27,11 @@ def _normalised(path: F.Column) -> F.Column:
     return F.regexp_replace(path, r"^file:/+", "/")
 
 
+def literal_path(path: str) -> str:
+    """``path`` for a reader, which would take brackets, braces and stars in it for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def relative_to(path: F.Column, spark: SparkSession, root: str) -> F.Column:
     """``path`` relative to ``root`` (unchanged when outside it)."""
     prefix = _root_uri(spark, root)

@@ -42,7 +42,7 @@ def start_pool_concurrency(spark: SparkSession, folder: str, out_dir: str, year:
         batch.write.mode("append").partitionBy("_lb").parquet(events_path)
         buckets = [r["_lb"] for r in batch.select("_lb").distinct().collect()]
         touched = batch.select("log_file").distinct()
-        events = (spark.read.parquet(events_path).filter(F.col("_lb").isin(buckets)).drop("_lb")
+        events = (spark.read.schema(batch.schema).parquet(events_path).filter(F.col("_lb").isin(buckets)).drop("_lb")
                   .join(touched, "log_file", "left_semi").dropDuplicates(["log_file", "line_no"]))
         steps = pool.timeline_steps(pool.allocation_events(events, pool.host_intervals(events)))
         report = pool.host_allocation_report(steps)
