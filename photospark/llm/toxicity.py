@@ -119,18 +119,23 @@ def learn_examples(examples: DataFrame) -> Examples:
             rows = list(_vectors(batch.column(2), terms, idf))
             at = pa.array([int(r) for r, _ in rows], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(at), batch.column(1).take(at), pa.array([v for _, v in rows], pa.list_(pa.float64()))],
+                [batch.column(0).take(at), batch.column(1).take(at), pa.array([v for _, v in rows], pa.list_(pa.float32()))],
                 ["doc_id", "toxic", "vector"])
-    found = examples.mapInArrow(index, "doc_id long, toxic int, vector array<double>").toPandas()
-    found = found.sort_values(["toxic", "doc_id"], kind="stable")
-    weights = np.stack(found["vector"].to_list()) if len(found) else np.zeros((0, len(terms)))
+    found = examples.mapInArrow(index, "doc_id long, toxic int, vector array<float>").toArrow()
+    ids, toxic = found["doc_id"].to_numpy(), found["toxic"].to_numpy() == 1
+    # Into one matrix, without a second copy of all vectors.
+    weights, low = np.zeros((len(found), len(terms)), dtype=np.float32), 0
+    for chunk in found["vector"].chunks:
+        weights[low:low + len(chunk)] = chunk.flatten().to_numpy().reshape(len(chunk), len(terms))
+        low += len(chunk)
+    del found
     # Similar examples lie together, which makes the bounds of the blocks tight.
-    order = np.lexsort((np.arange(len(weights)), weights.argmax(1) if len(weights) else np.zeros(0)))
-    weights, toxic = weights[order], (found["toxic"].to_numpy() == 1)[order]
+    order = np.lexsort((ids, toxic, weights.argmax(1) if weights.size else np.zeros(len(ids))))
+    ids, toxic, weights = ids[order], toxic[order], weights[order]
     bounds = [weights[i:i + BLOCK].max(0) for i in range(0, len(weights), BLOCK)]
-    return Examples(terms, idf, found["doc_id"].to_numpy()[order], toxic, weights,
+    return Examples(terms, idf, ids, toxic, weights,
                     np.stack(bounds) if bounds else np.zeros((0, len(terms))),
-                    (n_toxic - int(toxic.sum())) / max(n - len(found), 1))
+                    (n_toxic - int(toxic.sum())) / max(n - len(ids), 1))
 
 
 def with_toxicity(docs: DataFrame, examples: Examples, text: str = "text") -> DataFrame:
