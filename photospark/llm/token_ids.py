@@ -1,11 +1,13 @@
 """Token ids of whole text columns by a public tokenizer, encoding each distinct word once.
 
-This needs a tokenizer that drops white space, so that the ids of a text are
-those of its words in a row.
+This needs a tokenizer that drops white space and never joins letters or digits
+with punctuation, but for an apostrophe and what follows it. The ids of a text
+are then those of its words, or of their parts between such places, in a row.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -46,59 +48,78 @@ def _nothing() -> _Known:
     return _Known(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32))
 
 
+_NAMES = np.array([i < 128 and chr(i).isalnum() for i in range(256)])
+_SIGNS = np.array([32 < i < 127 and not chr(i).isalnum() and chr(i) != "'" for i in range(256)])
+
+
+def parts_of_words(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes that start a part: ASCII punctuation after a letter or digit, and the other way round."""
+    name, sign = _NAMES[data], _SIGNS[data]
+    marks = np.zeros(len(data), dtype=bool)
+    marks[1:] = name[:-1] & sign[1:] | sign[:-1] & name[1:]
+    return marks
+
+
 class WordEncoder:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
+        parsed = json.loads(definition)
+        normalizer = parsed.get("normalizer") or {}
+        #: Whether upper and lower case have the same ids.
+        self.lower = any(n["type"] == "Lowercase" for n in normalizer.get("normalizers", [normalizer]) if n)
+        #: Strings with an id of their own; words with one are not cut.
+        self.special = [t["content"].encode() for t in parsed.get("added_tokens") or []]
         self.known = _nothing()
         # A word that stands between others, to tell their ids apart.
-        self.mark = "0"
-        self.mark_id = self.tokenizer.encode(self.mark, add_special_tokens=False).ids[0]
+        self.mark = b"0"
+        self.mark_id = self.tokenizer.encode("0", add_special_tokens=False).ids[0]
 
-    def _encode(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word."""
-        out: list = [None] * len(words)
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(positions, ids per word, ids): the ids of the words at these positions, in a row."""
         plain = [i for i, w in enumerate(words) if self.mark not in w]
         other = [i for i, w in enumerate(words) if self.mark in w]
-        groups = [plain[i:i + 1000] for i in range(0, len(plain), 1000)]
-        texts = [f" {self.mark} ".join(words[i] for i in group) for group in groups]
-        for group, coded in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(coded.ids, dtype=np.int32)
-            cuts = np.flatnonzero(ids == self.mark_id)
-            for i, low, high in zip(group, [0, *(cuts + 1)], [*cuts, len(ids)]):
-                out[i] = ids[low:high]
-        for i, coded in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
-            out[i] = np.array(coded.ids, dtype=np.int32)
-        return out
-
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        ids = self._encode(words)
-        counts = np.array([len(x) for x in ids], dtype=np.int64)
+        between = b" " + self.mark + b" "
+        texts = [between.join([words[i] for i in plain[k:k + 100]]) for k in range(0, len(plain), 100)]
+        ids, end = [np.zeros(0, np.int32)], np.array([self.mark_id], np.int32)
+        for coded in self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False):
+            ids += [np.array(coded.ids, np.int32), end]
+        every = np.concatenate(ids)
+        counts = np.diff(np.flatnonzero(every == self.mark_id), prepend=-1) - 1
+        rest = [np.array(c.ids, np.int32) for c in self.tokenizer.encode_batch_fast(
+            [words[i].decode("utf-8", "replace") for i in other], add_special_tokens=False)]
+        return (np.array(plain + other, dtype=np.int64), np.concatenate([counts, np.array([len(x) for x in rest], np.int64)]),
+                np.concatenate([every[every != self.mark_id], *rest]))
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        place, counts, ids = self._encode(words)
         known = self.known if len(self.known.hashes) + len(words) <= REMEMBERED else _nothing()
         starts = len(known.ids) + np.cumsum(counts) - counts
-        every = np.concatenate([known.hashes, hashes])
+        every = np.concatenate([known.hashes, hashes[place]])
         order = np.argsort(every, kind="stable")
         self.known = _Known(every[order], np.concatenate([known.starts, starts])[order],
-                            np.concatenate([known.counts, counts])[order], np.concatenate([known.ids, *ids]))
+                            np.concatenate([known.counts, counts])[order], np.concatenate([known.ids, ids]))
 
     def _place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = np.minimum(np.searchsorted(self.known.hashes, hashes), max(len(self.known.hashes) - 1, 0))
         return at, self.known.hashes[at] == hashes if len(self.known.hashes) else np.zeros(len(hashes), bool)
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray | None:
+        raw = data.tobytes()
+        return None if any(t in raw for t in self.special) else parts_of_words(data)
+
     def slices(self, texts: pa.Array, with_ids: bool = True):
         """(first row, row after the last, ids, ids per row) for slices of a text column; ids is None if not wanted."""
-        for low, high, words in text_slices(texts, size=SLICE):
-            distinct, sample, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        for low, high, words in text_slices(texts, size=SLICE, cuts=self._cuts):
+            distinct, sample, inverse = np.unique(words.hashes(self.lower), return_index=True, return_inverse=True)
             at, found = self._place(distinct)
             if not found.all():
-                data, new = words.data.tobytes(), sample[~found]
-                texts_ = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[new], words.ends[new])]
-                if len(self.known.hashes) + len(new) > REMEMBERED:  # start anew, with all words of this slice
+                # Without room for the new words, start anew with all words of this slice.
+                new = ~found if len(self.known.hashes) + np.count_nonzero(~found) <= REMEMBERED else np.ones(len(found), bool)
+                if new.all():
                     self.known = _nothing()
-                    texts_ = [data[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[sample], words.ends[sample])]
-                    self._learn(distinct, texts_)
-                else:
-                    self._learn(distinct[~found], texts_)
+                data, which = words.data.tobytes(), sample[new]
+                self._learn(distinct[new], [data[a:b] for a, b in zip(words.starts[which].tolist(), words.ends[which].tolist())])
                 at, _ = self._place(distinct)
             counts = self.known.counts[at][inverse]
             total = np.concatenate([[0], np.cumsum(counts)])

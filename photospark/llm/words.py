@@ -8,7 +8,7 @@ few NumPy passes over the bytes instead of Python work per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,11 +72,13 @@ class Words:
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray,
-                spaces: np.ndarray = SPACES, size: int | None = None) -> Iterator[tuple[int, int, Words]]:
+                spaces: np.ndarray = SPACES, size: int | None = None,
+                cuts: Callable[[np.ndarray], np.ndarray | None] | None = None) -> Iterator[tuple[int, int, Words]]:
     """(first row, row after the last, their words) for slices of a text column; a null text has no words.
 
     ``spaces`` tells for each byte whether it separates words, ``size`` is the
-    number of bytes in a slice.
+    number of bytes in a slice. ``cuts`` may mark bytes that start a new word
+    although no space is before them.
     """
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     base, size = 0, size or SLICE_BYTES
@@ -91,15 +93,18 @@ def text_slices(column: pa.Array | pa.ChunkedArray,
                 high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
                 high = min(max(high, low + 1), len(chunk))
                 yield base + low, base + high, _split(
-                    data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], spaces)
+                    data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low], spaces, cuts)
                 low = high
         base += len(chunk)
 
 
-def _split(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray) -> Words:
+def _split(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray, cuts=None) -> Words:
     inside = np.zeros(len(data) + 2, dtype=bool)
     np.take(~spaces, data, mode="clip", out=inside[1:-1])
     edge = np.zeros(len(data) + 1, dtype=bool)
+    marks = cuts(data) if cuts else None
+    if marks is not None:
+        edge[:-1] = marks
     edge[offsets] = True
     starts = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
