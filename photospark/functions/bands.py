@@ -66,5 +66,24 @@ class BandColumns:
         return {col: limits[b] for b, col in zip(self.bands, self.values)}
 
 
+@dataclass(frozen=True)
+class CatalogNames:
+    """What a catalog calls the columns that jobs read; band columns are templates."""
+
+    object_id: str = "objectId"
+    ra: str = "coord_ra"
+    dec: str = "coord_dec"
+    primary: str = "detect_isPrimary"
+    mag: str = MAG_TEMPLATE
+    mag_err: str = MAG_ERR_TEMPLATE
+    flux: str = FLUX_TEMPLATE
+    flux_err: str = FLUX_ERR_TEMPLATE
+
+    def columns(self) -> list[str]:
+        """All names, in the same order for every catalog."""
+        return [self.object_id, self.ra, self.dec, self.primary,
+                *(c for t in (self.mag, self.mag_err, self.flux, self.flux_err) for c in map_bands(t))]
+
+
 FLUX_COLUMNS = BandColumns.from_templates(FLUX_TEMPLATE, FLUX_ERR_TEMPLATE)
 MAG_COLUMNS = BandColumns.from_templates(MAG_TEMPLATE, MAG_ERR_TEMPLATE)

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 DEFAULT_POINTS = 301
 DEFAULT_STEP = 0.01
-DEFAULT_GRID = tuple(float(i) * DEFAULT_STEP for i in range(DEFAULT_POINTS))
+GRID_END = 3.0
+
+
+def even_grid(points: int = DEFAULT_POINTS) -> tuple[float, ...]:
+    """``points`` evenly spaced redshifts from 0 to 3."""
+    if points < 2:
+        raise ValueError(f"a grid needs 2 points or more, not {points}")
+    return tuple(float(i) * (GRID_END / (points - 1)) for i in range(points))
+
+
+DEFAULT_GRID = even_grid()
 
 
 def grid_literal(grid=DEFAULT_GRID) -> Column:

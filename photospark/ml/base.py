@@ -55,6 +55,14 @@ def merge_params(defaults: dict, *layers: dict | None) -> dict:
     return out
 
 
+def read_params(spark: SparkSession, path: str) -> dict:
+    """The parameters in a file that holds one JSON object."""
+    found = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    if not isinstance(found, dict):
+        raise ParameterError(f"{path} holds no JSON object")
+    return found
+
+
 def default_model_name(algorithm: str) -> str:
     """File name a trained model of ``algorithm`` is saved under."""
     return f"estimator_{algorithm}"

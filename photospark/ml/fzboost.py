@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from photospark.functions.grid import DEFAULT_GRID
+from photospark.functions.grid import DEFAULT_POINTS, even_grid
 from photospark.ml import features as feat
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
                                 list_array, normalise_rows, register, rowdot)
@@ -159,7 +159,7 @@ def _stage_losses(df: DataFrame, grid, zmin, zmax, candidates) -> np.ndarray:
 
 class FZBoostEstimator(PhotoZEstimator):
     algorithm = "fzboost"
-    defaults = {"n_basis": 35, "zmin": 0.0, "zmax": 3.0, "max_depth": 8, "max_iter": 10,
+    defaults = {"nzbins": DEFAULT_POINTS, "n_basis": 35, "zmin": 0.0, "zmax": 3.0, "max_depth": 8, "max_iter": 10,
                 "step_size": 0.4, "seed": 1138, "retrain_full": True,
                 "bump_min": 0.02, "bump_max": 0.35, "n_bump": 20,
                 "sharpen_min": 0.7, "sharpen_max": 2.1, "n_sharpen": 15,
@@ -182,7 +182,7 @@ class FZBoostEstimator(PhotoZEstimator):
 
     def _fit(self, dataset: DataFrame) -> FZBoostModel:
         p = self.params_
-        grid = np.asarray(DEFAULT_GRID, dtype=float)
+        grid = np.asarray(even_grid(self.params_["nzbins"]))
         rows = feat.assemble(feat.with_features(dataset), "_fz_features").select(
             "_fz_features", F.col("redshift").cast("double"), "is_train").persist()
         train = rows.filter("is_train")

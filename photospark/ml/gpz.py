@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from photospark.functions.grid import DEFAULT_GRID
+from photospark.functions.grid import DEFAULT_POINTS, even_grid
 from photospark.ml import features as feat
 from photospark.ml.base import PhotoZEstimator, PhotoZModel, list_array, register, rowdot
 from photospark.session import ship_package
@@ -136,7 +136,7 @@ def _square(row, n: int) -> np.ndarray:
 
 class GPzEstimator(PhotoZEstimator):
     algorithm = "gpz"
-    defaults = {"n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
+    defaults = {"nzbins": DEFAULT_POINTS, "n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
                 "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "log_errors": True,
                 "weight_col": None}
     model_class = GPzModel
@@ -207,7 +207,7 @@ class GPzEstimator(PhotoZEstimator):
             if it > 2 and change < p["tol"]:
                 break
         rows.unpersist()
-        state["grid"] = np.asarray(DEFAULT_GRID, dtype=float)
+        state["grid"] = np.asarray(even_grid(self.params_["nzbins"]))
         state["iterations"] = it + 1
         return GPzModel(dict(p), state)
 

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from photospark.functions.bands import BANDS
-from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
-                                normalise_rows, register, rowdot)
+from photospark.functions.grid import even_grid
+from photospark.ml.base import (PDF_OUTPUTS, ParameterError, PhotoZEstimator,
+                                PhotoZModel, normalise_rows, register, rowdot,
+                                trapezoid_rows)
 
 ERROR_FLOOR = 0.005
 ZERO_POINT_ERROR = 0.01
@@ -73,6 +75,23 @@ def galaxy_cube(tpl: dict) -> dict:
     return {"ids": ids, "grid": zvals, "cube": cube}
 
 
+def on_grid(cube: dict, points: int | None) -> dict:
+    """The galaxy templates on an even grid of ``points`` redshifts; None keeps their own grid.
+
+    Between two template redshifts the fluxes are interpolated.
+    """
+    old = cube["grid"]
+    if points is None or (points == len(old) and np.allclose(old, even_grid(points), atol=1e-9)):
+        return cube
+    grid = np.array(even_grid(points))
+    low = np.clip(np.searchsorted(old, grid + 1e-9, side="right") - 1, 0, len(old) - 2)
+    part = (grid - old[low]) / (old[low + 1] - old[low])
+    part = np.where(np.abs(part - np.round(part)) < 1e-6, np.round(part), part).clip(0, 1)[None, :, None]
+    fluxes = np.where(part == 0, cube["cube"][:, low], np.where(
+        part == 1, cube["cube"][:, low + 1], (1 - part) * cube["cube"][:, low] + part * cube["cube"][:, low + 1]))
+    return {"ids": cube["ids"], "grid": grid, "cube": fluxes}
+
+
 def fluxes_and_weights(mags: np.ndarray, errs: np.ndarray, offsets=None):
     """Object fluxes and inverse variances; unusable bands get weight 0."""
     if offsets is not None:
@@ -130,7 +149,7 @@ class TemplateFitEstimator(PhotoZEstimator):
     """Builds a :class:`TemplateFitModel` from a template table (no labels needed)."""
 
     algorithm = "template"
-    defaults = {"templates": None}
+    defaults = {"nzbins": None}
     model_class = TemplateFitModel
 
     def __init__(self, templates: DataFrame | None = None, **kw):
@@ -138,8 +157,8 @@ class TemplateFitEstimator(PhotoZEstimator):
         self.templates = templates
 
     def _fit(self, dataset):
-        cube = galaxy_cube(collect_templates(self.templates, ("galaxy",)))
-        return TemplateFitModel({}, {"cube": cube["cube"], "grid": cube["grid"], "ids": cube["ids"]})
+        cube = on_grid(galaxy_cube(collect_templates(self.templates, ("galaxy",))), self.params_["nzbins"])
+        return TemplateFitModel(dict(self.params_), {"cube": cube["cube"], "grid": cube["grid"], "ids": cube["ids"]})
 
 
 def template_fit_model(sed: DataFrame) -> TemplateFitModel:
@@ -227,8 +246,11 @@ def best_template_at_truth(train: DataFrame, sed: DataFrame, step: float = 0.01)
     """
     gal = sed.filter(F.col("kind") == "galaxy").select("template_id", "z_idx", *FLUX_COLUMNS)
     # A row id keeps whole-row copies apart in the per-object aggregation.
+    # A redshift beyond the grid takes its end point, as in the learned estimators.
+    last = gal.agg(F.max("z_idx")).first()[0] or 0
+    nearest = F.round(F.col("redshift") / F.lit(step)).cast("long")
     obj = (train.withColumn("_rid", F.monotonically_increasing_id())
-           .withColumn("z_idx", F.round(F.col("redshift") / F.lit(step)).cast("long")))
+           .withColumn("z_idx", F.least(F.greatest(nearest, F.lit(0)), F.lit(last))))
     f = {b: F.pow(F.lit(10.0), F.lit(-0.4) * F.col(f"mag_{b}")) for b in BANDS}
     terms = []
     for b in BANDS:
@@ -272,19 +294,37 @@ class LephareEstimator(PhotoZEstimator):
 
 # --- BPZ-style prior ------------------------------------------------------------
 
+TYPE_OUTPUTS = [T.StructField("type_shares", T.ArrayType(T.DoubleType())), T.StructField("best_type", T.LongType())]
+
+
 class BPZModel(PhotoZModel):
-    """Template likelihood times a magnitude-dependent prior, summed over templates."""
+    """Template likelihood times a magnitude-dependent prior, summed over templates.
+
+    The prior holds for spectral types of one or more templates each. With the
+    parameter ``report_types``, the posterior share of every type and the
+    position of the largest are given too.
+    """
 
     algorithm = "bpz"
 
+    def outputs(self):
+        return PDF_OUTPUTS + (TYPE_OUTPUTS if self.params_.get("report_types") else [])
+
+    def type_sizes(self) -> np.ndarray:
+        """Templates of each type; the templates are ordered by type."""
+        return np.asarray(self.state.get("type_sizes", np.ones(len(self.state["f"])))).astype(int)
+
     def prior(self, ref_mag: np.ndarray) -> np.ndarray:
-        """p(T | m) p(z | T, m) on the grid: (objects, templates, grid points)."""
+        """p(T | m) p(z | T, m) on the grid: (objects, templates, grid points).
+
+        A type's probability is shared equally among its templates.
+        """
         s = self.state
         grid = s["grid"]
         m = np.clip(ref_mag, s["m_min"], s["m_max"]) - s["m0"]
-        nt = len(s["f"])
+        sizes = self.type_sizes()
         if self.params_.get("flat_prior"):
-            return np.ones((len(m), nt, len(grid)))
+            return np.ones((len(m), sizes.sum(), len(grid)))
         frac = s["f"][None, :-1] * np.exp(-s["k"][None, :-1] * m[:, None])
         frac = np.clip(frac, 0.0, None)
         total = frac.sum(axis=1)
@@ -292,7 +332,7 @@ class BPZModel(PhotoZModel):
         frac = np.where(over[:, None], frac / np.where(over, total, 1.0)[:, None], frac)
         p_t = np.concatenate([frac, np.clip(1.0 - frac.sum(axis=1), 0.0, None)[:, None]], axis=1)
         pz = zdist(grid, s["alpha"], s["z0"], s["km"], m)
-        return p_t[:, :, None] * pz
+        return np.repeat((p_t / sizes)[:, :, None] * pz, sizes, axis=1)
 
     def kernel(self, X):
         nb = len(BANDS)
@@ -302,8 +342,18 @@ class BPZModel(PhotoZModel):
         nt, nz, _ = cube.shape
         chi = chi2(f, w, cube.reshape(nt * nz, nb)).reshape(len(f), nt, nz)
         ref = mags[:, BANDS.index("i")]
-        zmode, pdf = pdf_from_chi2(chi, self.state["grid"], self.prior(np.nan_to_num(ref, nan=self.state["m0"])))
-        return {"zmode": zmode, "yvals": pdf}
+        prior = self.prior(np.nan_to_num(ref, nan=self.state["m0"]))
+        zmode, pdf = pdf_from_chi2(chi, self.state["grid"], prior)
+        out = {"zmode": zmode, "yvals": pdf}
+        if self.params_.get("report_types"):
+            like = np.exp(-0.5 * (chi - chi.min(axis=(1, 2), keepdims=True))) * prior
+            first = np.cumsum(self.type_sizes()) - self.type_sizes()
+            shares = np.stack([trapezoid_rows(part, self.state["grid"])
+                               for part in np.moveaxis(np.add.reduceat(like, first, axis=1), 1, 0)], axis=1)
+            total = shares.sum(axis=1, keepdims=True)
+            out["type_shares"] = np.where(total > 0, shares / np.where(total > 0, total, 1.0), 1.0 / len(first))
+            out["best_type"] = out["type_shares"].argmax(axis=1) + 1
+        return out
 
 
 def zdist(grid, alpha, z0, km, m):
@@ -329,7 +379,9 @@ class BPZEstimator(PhotoZEstimator):
 
     algorithm = "bpz"
     defaults = {"m0": 20.0, "m_min": 18.0, "m_max": 29.0, "kt": 0.3, "zo": 0.4, "alpha": 1.8,
-                "km": 0.1, "mag_bin": 0.5, "flat_prior": False}
+                "km": 0.1, "mag_bin": 0.5, "flat_prior": False,
+                # Galaxy templates of each spectral type, in order of template_id; None: each is a type.
+                "nt_array": None, "report_types": False}
     model_class = BPZModel
 
     def __init__(self, templates: DataFrame | None = None, **kw):
@@ -341,20 +393,23 @@ class BPZEstimator(PhotoZEstimator):
         cube = galaxy_cube(collect_templates(self.templates, ("galaxy",)))
         grid = cube["grid"]
         ids = cube["ids"]
+        sizes = np.array(p["nt_array"] or [1] * len(ids), dtype=int)
+        if sizes.sum() != len(ids) or (sizes < 1).any():
+            raise ParameterError(f"nt_array {list(map(int, sizes))} doesn't add up to the {len(ids)} galaxy templates")
         typed = best_template_at_truth(dataset, self.templates)
         mag = F.least(F.greatest(F.col("mag_i"), F.lit(p["m_min"])), F.lit(p["m_max"]))
         counts = (typed.select(
             "template_id", F.floor((mag - F.lit(p["m_min"])) / F.lit(p["mag_bin"])).cast("long").alias("mb"),
             F.round(F.col("redshift") / F.lit(0.01)).cast("long").alias("zb"))
             .groupBy("template_id", "mb", "zb").count().collect())
-        nt = len(ids)
-        tpos = {v: i for i, v in enumerate(ids)}
+        nt = len(sizes)
+        tpos = dict(zip(ids, np.repeat(np.arange(nt), sizes)))
         t_idx = np.array([tpos[r["template_id"]] for r in counts], dtype=int)
         m_c = np.array([p["m_min"] + (r["mb"] + 0.5) * p["mag_bin"] for r in counts]) - p["m0"]
         z_c = np.clip(np.array([r["zb"] for r in counts], dtype=int), 0, len(grid) - 1)
         n_c = np.array([r["count"] for r in counts], dtype=float)
         state = fit_prior(t_idx, m_c, z_c, n_c, nt, grid, p)
-        state.update({"cube": cube["cube"], "grid": grid, "ids": ids, "m0": p["m0"],
+        state.update({"type_sizes": sizes, "cube": cube["cube"], "grid": grid, "ids": ids, "m0": p["m0"],
                       "m_min": p["m_min"], "m_max": p["m_max"]})
         return BPZModel(dict(p), state)
 

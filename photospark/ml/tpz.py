@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from photospark.functions.bands import BANDS
-from photospark.functions.grid import DEFAULT_GRID
+from photospark.functions.grid import DEFAULT_POINTS, even_grid
 from photospark.ml import features as feat
 from photospark.operators.features import split_flag
 from photospark.ml.base import (PDF_OUTPUTS, PhotoZEstimator, PhotoZModel,
@@ -155,7 +155,7 @@ def map_array_batches(df: DataFrame, kernel, column: str, outputs) -> DataFrame:
 
 class TPZEstimator(PhotoZEstimator):
     algorithm = "tpz"
-    defaults = {"n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
+    defaults = {"nzbins": DEFAULT_POINTS, "n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
                 "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "threads": 8,
                 # The leaf tables hold an entry for each labelled row and tree. Of more
                 # labelled rows than this, a sample of about this size is used.
@@ -164,7 +164,7 @@ class TPZEstimator(PhotoZEstimator):
 
     def _fit(self, dataset: DataFrame) -> TPZModel:
         p = self.params_
-        grid = np.asarray(DEFAULT_GRID, dtype=float)
+        grid = np.asarray(even_grid(self.params_["nzbins"]))
         mags = [f"mag_{b}" for b in BANDS]
         errs = [f"magerr_{b}" for b in BANDS]
         base_rows = dataset.select("redshift", *mags, *errs)
@@ -198,7 +198,7 @@ class TPZEstimator(PhotoZEstimator):
                      F.lit(c).alias("_copy"), "redshift",
                      F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
                  for c, model in enumerate(forests)]
-        zbin = F.least(F.greatest(F.round(F.col("redshift") / F.lit(0.01)), F.lit(0.0)),
+        zbin = F.least(F.greatest(F.round(F.col("redshift") / F.lit(float(grid[1]))), F.lit(0.0)),
                        F.lit(float(len(grid) - 1))).cast("long")
         union = hists[0]
         for h in hists[1:]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.functions.bands import (EXTINCTION, FLUX_COLUMNS, MAG_COLUMNS,
-                                        BandColumns)
+                                        BandColumns, CatalogNames)
 from photospark.functions.photometry import (deredden, finite_or_null,
                                              flux_err_to_mag_err, flux_to_mag,
                                              round_half_even)
@@ -34,6 +34,17 @@ class MissingColumnsError(ValueError):
     """A catalog lacks columns a job needs."""
 
 
+def standard_names(catalog: DataFrame, names: CatalogNames) -> DataFrame:
+    """Give the columns listed in ``names`` the names that all jobs here use.
+
+    Another column that already has such a name is dropped: it is not the one meant.
+    """
+    pairs = dict(zip(names.columns(), CatalogNames().columns()))
+    taken = set(pairs.values())
+    return catalog.select(*[F.col(f"`{c}`").alias(pairs.get(c, c)) for c in catalog.columns
+                            if c in pairs or c not in taken])
+
+
 def choose_photometry(columns, flux: bool = False,
                       mag_columns: BandColumns = MAG_COLUMNS,
                       flux_columns: BandColumns = FLUX_COLUMNS) -> tuple[str, BandColumns]:
@@ -146,7 +157,12 @@ def skinny_table(catalog: DataFrame, rows: int = chunks.DEFAULT_ROWS,
     ``source``, ``chunk`` and ``output_name``.
     """
     narrow = catalog.select(*needed_columns(catalog.columns, flux))
-    skinny = skinny_columns(narrow, flux)
+    return chunked_table(skinny_columns(narrow, flux), rows, primary, decimals, dust)
+
+
+def chunked_table(skinny: DataFrame, rows: int = chunks.DEFAULT_ROWS, primary: bool = False,
+                  decimals: int | None = None, dust=None) -> DataFrame:
+    """The steps of :func:`skinny_table` after the photometry has been chosen."""
     chunked = chunks.assign_chunks(skinny, rows)
     if primary:
         chunked = primary_only(chunked)

@@ -14,8 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from photospark.functions.bands import CatalogNames
 from photospark.operators import chunks, clean, dust, preprocess
 from photospark.session import checkpoint_dir
+from photospark.sources.catalog import files_by_columns, scan_files
 from photospark.sources.tables import read_table
 
 CATALOG = "catalog_objects"
@@ -157,22 +159,42 @@ def chunk_files(spark: SparkSession, data_dir: str, rows: int = chunks.DEFAULT_R
             .agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def skinny_tree(spark: SparkSession, input_root: str, names: CatalogNames = CatalogNames(),
+                flux: bool = False, pattern: str = "*.parquet") -> DataFrame:
+    """Skinny rows of every catalog file under ``input_root``, photometry chosen file by file.
+
+    A file with all magnitude and error columns keeps them, any other converts
+    its fluxes (all do with ``flux``), and one with neither ends the job. So a
+    file's rows don't depend on the others. ``names`` tells how the files call
+    their columns. Missing coordinates, ids or primary flags are NULL.
+    """
+    groups = files_by_columns(spark, input_root, [*names.columns(), "row_index"], pattern)
+    if not groups:
+        raise FileNotFoundError(f"no {pattern} files under {input_root}")
+    types = {preprocess.ID_COLUMN: "long", preprocess.PRIMARY_COLUMN: "boolean"}
+    out = None
+    for columns, paths in groups.items():
+        catalog = preprocess.standard_names(scan_files(spark, input_root, paths, list(columns)), names)
+        skinny = preprocess.skinny_columns(catalog.select(*preprocess.needed_columns(catalog.columns, flux)), flux)
+        skinny = skinny.select(
+            *[F.col(c) if c in skinny.columns else F.lit(None).cast(types.get(c, "double")).alias(c)
+              for c in preprocess.SKINNY_ORDER], "source", F.col("row_index").cast("long").alias("row_index"))
+        out = skinny if out is None else out.unionByName(skinny)
+    return out
+
+
 def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,
                     rows: int = chunks.DEFAULT_ROWS, primary: bool = False,
                     decimals: int | None = None, flux: bool = False, dust=None,
-                    pattern: str = "*.parquet") -> DataFrame:
+                    pattern: str = "*.parquet", names: CatalogNames = CatalogNames()) -> DataFrame:
     """Preprocess every catalog file under ``input_root`` into one output per chunk.
 
-    Files are read recursively with their relative path (``source``) and row
-    position; only the columns the skinny table needs are read. Returns the
-    written rows' chunk plan.
+    See :func:`skinny_tree` for how each file is read. Returns the written
+    rows' chunk plan.
     """
-    from photospark.sources.catalog import scan_tree
-    cat = scan_tree(spark, input_root, pattern)
-    skinny = preprocess.skinny_table(cat, rows=rows, primary=primary, decimals=decimals,
-                                     flux=flux, dust=dust)
-    write_chunks(skinny, output_dir)
-    return chunks.chunk_plan(cat.select("source"), rows)
+    skinny = skinny_tree(spark, input_root, names, flux, pattern)
+    write_chunks(preprocess.chunked_table(skinny, rows, primary, decimals, dust), output_dir)
+    return chunks.chunk_plan(skinny.select("source"), rows)
 
 
 def clean_tree(spark: SparkSession, input_root: str, output_root: str,

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -78,6 +79,50 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
                      F.col("length").alias("size_bytes"))
 
 
+def input_file(path: F.Column) -> F.Column:
+    """The file that a path stands for: parts of a folder named ``*.parquet`` are one file."""
+    return F.regexp_replace(path, r"(\.parquet)/part-[^/]*$", "$1")
+
+
+def files_by_columns(spark: SparkSession, root: str, wanted: list[str],
+                     pattern: str = "*.parquet", threads: int = 8) -> dict[tuple[str, ...], list[str]]:
+    """Parquet files under ``root``, grouped by which of the ``wanted`` columns they have.
+
+    Only footers are read, ``threads`` files at a time.
+    """
+    files = list_files(spark, root, pattern).select("source").collect()  # names only
+    paths = sorted(os.path.join(root, r.source) for r in files)
+
+    def found(path: str) -> tuple[str, ...]:
+        present = set(spark.read.parquet(literal_path(path)).columns)
+        return tuple(c for c in wanted if c in present)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for path, columns in zip(paths, pool.map(found, paths)):
+            groups.setdefault(columns, []).append(path)
+    return groups
+
+
+def scan_files(spark: SparkSession, root: str, paths: list[str], columns: list[str]) -> DataFrame:
+    """Columns of some files under ``root``, with ``source`` and ``row_index``.
+
+    A file's own ``row_index`` column is used if it has one among ``columns``;
+    else rows are numbered by their position, through all parts of a file.
+    """
+    df = spark.read.parquet(*[literal_path(p) for p in paths])
+    part = relative_source(spark, root)
+    if "row_index" in columns:
+        return df.select(*columns, input_file(part).alias("source"))
+    df = df.select(*columns, part.alias("_part"), F.col("_metadata.row_index").alias("row_index"))
+    df = df.withColumn("source", input_file(F.col("_part")))
+    if any(re.search(r"\.parquet/part-[^/]*$", p) for p in paths):
+        ahead = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = df.groupBy("source", "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+            "_part", F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_start"))
+        df = df.join(starts, "_part").withColumn("row_index", F.col("row_index") + F.col("_start")).drop("_start")
+    return df.drop("_part")
+
+
 def scan_catalog(df: DataFrame, columns: list[str]) -> DataFrame:
     """Only the named columns of a catalog (pruned at the Parquet scan)."""
     missing = [c for c in columns if c not in df.columns]
