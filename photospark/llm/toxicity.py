@@ -24,9 +24,18 @@ from photospark.session import ship_package
 
 #: The most labelled rows that the examples are drawn from.
 MAX_EXAMPLES = 20_000
-#: A term counts if its log-likelihood ratio for toxic examples is at least this.
-TERM_EVIDENCE = 24.0
+#: A term counts if at least this share of its examples is toxic, with one more
+#: example that is toxic at the overall rate. This asks as much of a term in a
+#: small table or a rare language as in a large one.
+TOXIC_SHARE = 0.8
+#: Least log-likelihood ratio of a term. Four toxic examples and no other reach
+#: it while fewer than 15 % of the examples are toxic. Where more are, words
+#: found in toxic examples by chance would count without it.
+TERM_EVIDENCE = 15.0
 NEIGHBOURS = 15
+#: Votes at cosine 0 for the rate among examples without any term. They keep a
+#: weak likeness to a few toxic examples from deciding alone.
+BASE_VOTES = 3
 BLOCK = 64
 
 
@@ -89,10 +98,10 @@ class Examples:
         return found[some], cosines[some]
 
     def score(self, vector: np.ndarray) -> tuple[float, np.ndarray]:
-        """Share of toxic votes, with one vote at cosine 0 for the rate among examples without any term."""
+        """Share of toxic votes, with ``BASE_VOTES`` for the rate among examples without any term."""
         found, cosines = self.nearest(vector)
         votes = 1 / (1.05 - np.minimum(cosines, 1))
-        return float((votes @ self.toxic[found] + self.base) / (votes.sum() + 1)), self.ids[found]
+        return float((votes @ self.toxic[found] + BASE_VOTES * self.base) / (votes.sum() + BASE_VOTES)), self.ids[found]
 
 
 def learn_examples(examples: DataFrame) -> Examples:
@@ -108,7 +117,8 @@ def learn_examples(examples: DataFrame) -> Examples:
     both = F.col("a") + F.col("b")
     part = lambda k, p: F.when(k > 0, k * F.ln(k / (both * p))).otherwise(0.0)
     evidence = 2 * (part(F.col("a"), F.lit(share)) + part(F.col("b"), F.lit(max(1 - share, 1e-9))))
-    chosen = counts.where((F.col("a") > both * share) & (evidence >= TERM_EVIDENCE)).toArrow()
+    chosen = counts.where((F.col("a") > both * share) & (evidence >= TERM_EVIDENCE)
+                          & ((F.col("a") + share) / (both + 1) >= TOXIC_SHARE)).toArrow()
     terms = chosen["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
     frequency = chosen["a"].to_numpy() + chosen["b"].to_numpy()

@@ -35,3 +35,20 @@ def test_scores(spark):
     kept = drop_toxic(docs, labels)
     assert kept.columns == docs.columns and kept.count() == sum(i % 8 > 0 for i, _, _ in rows) + 2
     assert drop_toxic(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_words_of_a_rare_language_count(spark):
+    """Made-up mild insults that only four toxic examples hold, far fewer than those of the main language."""
+    rows, labels = made_up()
+    for i in range(2000, 2012):
+        words = [f"r{i}x{k}" for k in range(40)]
+        if i < 2005:
+            words[::9] = ["bobalicon", "zoquete", "merluzo", "besugo", "cenutrio"]
+        rows.append((i, " ".join(words), "x"))
+        if i != 2004:
+            labels.append((i, 1, int(i < 2004)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity string").drop("toxicity")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    model = learn_examples(docs.join(labels, "doc_id"))
+    score = {r.doc_id: r.toxicity for r in with_toxicity(docs.where("doc_id >= 2000"), model).collect()}
+    assert all((score[i] >= 0.7) == (i < 2005) for i in score)
