@@ -2,16 +2,20 @@
 
 Base figures are counted in every whole text. Rules on rates of these figures
 reject documents above a cutoff. The cutoffs are learned from labelled good
-documents: the strictest cutoff is taken for which an exact binomial test shows
-that at most the agreed share of good documents is rejected. Tests run from the
-most lenient cutoff to stricter ones and stop at the first failure, which needs
-no correction; the error level is divided by the number of strata and rules.
+documents: they are tightened in turn as long as an exact binomial test shows
+that all rules together reject at most the agreed share of good documents.
+Up to the first failure the order of the tests is fixed, which needs no
+correction. A rule that fails keeps its last cutoff and the others go on; their
+tests share a small part of the error level among all combinations of cutoffs.
+The error level is divided by the number of strata.
 
 Everything here is a DataFrame expression.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,8 @@ RULES = {
 #: the chance that this fails in any stratum.
 FALSE_REJECTION = 0.05
 ERROR_LEVEL = 0.05
+#: Part of the error level for the tests up to the first failure.
+FIRST_TESTS = 0.9
 
 
 def text_figures(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -94,21 +100,35 @@ def learn_cutoffs(figures: DataFrame, labels: DataFrame, stratum: str = "lang",
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
     good = figures.where(~base_failed()).join(good, "doc_id", "left_semi")
+    # Cutoffs fall, so a document is rejected from the first cutoff below its rate on.
     rates = _rates()
-    counts = good.groupBy(F.col(stratum).alias("stratum")).agg(
-        F.count("*").alias("n"),
-        *[F.array(*[F.count(F.when(rates[rule] > cut, 1)) for cut in cuts]).alias(rule) for rule, cuts in RULES.items()])
-    tests = F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(cut).alias("cutoff"), F.col(rule)[i].alias("k"))
-        for rule, cuts in RULES.items() for i, cut in enumerate(cuts)])
-    share = false_rejection / len(RULES)
-    strata = F.count("*").over(Window.partitionBy())
-    rows = counts.withColumn("strata", strata).withColumn("t", F.explode(tests)).select("stratum", "n", "strata", "t.*")
-    level = F.lit(error_level / len(RULES)) / F.col("strata")
-    shown = F.when(F.col("k") >= share * F.col("n"), False).otherwise(at_most(F.col("n"), F.col("k"), F.lit(share)) <= level)
-    so_far = Window.partitionBy("stratum", "rule").orderBy("step")
-    return (rows.withColumn("good", F.min(shown).over(so_far)).where("good")
-            .groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")))
+    steps = [sum((F.when(rates[rule] > cut, 0).otherwise(1) for cut in cuts), F.lit(0)).alias(rule) for rule, cuts in RULES.items()]
+    cells = good.groupBy(F.col(stratum).alias("stratum"), *steps).agg(F.count("*").alias("n"))
+    strata = cells.groupBy("stratum").agg(
+        F.sum("n").alias("n"), F.collect_list(F.struct(F.array(*RULES).alias("from"), "n")).alias("cells"))
+    level = F.lit(error_level) / F.count("*").over(Window.partitionBy())
+    combinations = math.prod(len(cuts) + 1 for cuts in RULES.values())
+    strata = strata.select("stratum", "n", "cells", (level * FIRST_TESTS).alias("first"),
+                           (level * (1 - FIRST_TESTS) / combinations).alias("later"))
+    order = sorted((i, r) for r, cuts in enumerate(RULES.values()) for i in range(len(cuts)))
+    tests = F.array(*[F.struct(F.lit(i).alias("step"), F.lit(r).alias("rule")) for i, r in order])
+
+    def tighten(state, test):
+        """Take the next cutoff of a rule if the rejections of all rules together stay within the share."""
+        tried = F.transform(state["at"], lambda at, r: F.when(r == test["rule"], test["step"]).otherwise(at))
+        rejected = F.aggregate("cells", F.lit(0).cast("long"), lambda k, cell: k + F.when(
+            F.exists(F.zip_with(cell["from"], tried, lambda start, at: start <= at), lambda hit: hit), cell["n"]).otherwise(0))
+        shown = (rejected < false_rejection * F.col("n")) & (
+            at_most(F.col("n"), rejected, F.lit(false_rejection)) <= F.when(state["failed"], F.col("later")).otherwise(F.col("first")))
+        # A rule that failed before is not at the step before this one.
+        return F.when(F.get(state["at"], test["rule"]) < test["step"] - 1, state).when(
+            shown, F.struct(tried.alias("at"), state["failed"].alias("failed"))).otherwise(
+            F.struct(state["at"].alias("at"), F.lit(True).alias("failed")))
+    start = F.struct(F.array(*[F.lit(-1)] * len(RULES)).alias("at"), F.lit(False).alias("failed"))
+    taken = strata.select("stratum", F.aggregate(tests, start, tighten, lambda state: state["at"]).alias("at"))
+    cutoffs = F.array(*[F.struct(F.lit(rule).alias("rule"), F.get(F.array(*map(F.lit, cuts)), F.get("at", F.lit(r))).alias("cutoff"))
+                        for r, (rule, cuts) in enumerate(RULES.items())])
+    return taken.select("stratum", F.explode(cutoffs).alias("c")).select("stratum", "c.*").where("cutoff is not null")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from photospark.llm.quality import at_most, judge_quality, keep_good_documents, text_figures
+from photospark.llm.quality import at_most, judge_quality, keep_good_documents, learn_cutoffs, text_figures
 
 
 def figures(text):
@@ -58,3 +58,16 @@ def test_cutoffs_reject_junk_and_keep_good(spark):
     assert out.columns == docs.columns and out.count() == 3200 + 2
     assert judge_quality(docs.limit(0), labels.limit(0)).count() == 0
     assert judge_quality(docs, labels.limit(0)).where("kept").count() == 4002
+
+
+def test_few_good_documents_and_a_rule_that_does_not_fit(spark):
+    """In one language 90 good documents are enough; in another, long words are normal and only that rule stays out."""
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(30)), "small") for i in range(90)]
+    rows += [(i, " ".join(f"{i}x{k}".rjust(45, "w") for k in range(30)), "long") for i in range(100, 500)]
+    rows += [(i, " ".join(f"w{i}x{k}%%%%" for k in range(30)), "small" if i % 2 else "long") for i in range(1000, 1010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.select("doc_id", (docs.doc_id < 1000).cast("int").alias("quality"))
+    assert {r.doc_id for r in judge_quality(docs, labels).where("kept").collect()} == {i for i, _, _ in rows if i < 1000}
+    cutoffs = {(r.stratum, r.rule): r.cutoff for r in learn_cutoffs(text_figures(docs), labels).collect()}
+    assert cutoffs == {("small", "symbols_per_word"): 0.1, ("small", "chars_per_word"): 10.0, ("small", "dup_lines_per_word"): 0.02,
+                       ("long", "symbols_per_word"): 0.1, ("long", "dup_lines_per_word"): 0.02}
