@@ -25,8 +25,9 @@ _MARKUP = re.compile(
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button title canvas audio video".split())
+HIDDEN = frozenset("script style noscript template svg iframe object select textarea button title canvas audio video".split())
 _RAW = frozenset("script style textarea title iframe noscript".split())
+_HEAD_END = re.compile(r"</head\b|<body\b", re.I)
 #: Elements within a line; all others start a new block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -76,7 +77,7 @@ def parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         if block:
             pieces.append((open_[-1], " "))
 
-    skip = None
+    skip, head_end = None, 0
     for m in _MARKUP.finditer(page):
         if m.start() < at:
             continue
@@ -89,22 +90,25 @@ def parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         if skip is not None:
             if tag == skip[0]:
                 skip = (tag, skip[1] + (-1 if m[1] else 1)) if skip[1] > 1 or not m[1] else None
-            elif skip[0] == "head" and tag == "body":
-                skip = None
-            if skip is not None:
-                continue
-            if m[1]:
-                continue
+            continue
         if m[1]:
             for depth in range(len(open_) - 1, 0, -1):
                 if elements[open_[depth]].tag == tag:
                     close(depth)
                     break
             continue
+        if tag == "head":
+            # All that may stand in a head is hidden or void, so its own end, which may be left out, doesn't matter.
+            end = _HEAD_END.search(page, at)
+            head_end = end.start() if end else 0
+            continue
         if tag in HIDDEN:
             if tag in _RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                at = end.end() if end else len(page)
+                if at < head_end and (end is None or tag == "title" and end.start() > head_end):
+                    at = head_end  # left open in the head
+                else:
+                    at = end.end() if end else len(page)
             elif not m[3].endswith("/"):
                 skip = (tag, 1)
             continue

@@ -13,6 +13,8 @@ PAGES = {
     '<div class="sidebar"><a href="/x">More</a></div></body>': TEXT,
     f'<main><p><b>Bold<br>line<p>next{BODY}<form><p>Write to us:</p><input></form></main><aside>Read on</aside>': "Bold line next " + TEXT,
     f'<div class="cookie-banner"><p>We set cookies.</p></div><article>{BODY}<p title="a>b">x &lt; y&nbsp;z é&#x1F600;</p></article>': TEXT + " x < y z é😀",
+    f'<!doctype html><html><head><meta charset=utf-8><title>A <b> c</title><script>"<div>no"</script><link href=x><article>{BODY}</article>': TEXT,
+    f'<head><title>Left open</head><body><article>{BODY}</article></body>': TEXT,
     "": "", "<p": "", "<html></html>": "", "<nav><a href='/'>Home</a></nav>": "",
 }
 
