@@ -264,11 +264,15 @@ def _ordered(key: str, order: str):
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group: the one with the smallest doc_id, once.
 
-    Rows without doc_id can't be told apart and all stay.
+    Different texts with the same doc_id are different documents. Rows without
+    doc_id can't be told apart and all stay.
     """
-    groups = shingle_groups(docs, width=width, percent=percent)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = shingle_groups(keyed, doc_id="_key", width=width, percent=percent).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    kept = (groups.join(keyed.select("_key", "doc_id").distinct(), "_key").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    named = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
     return named.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 

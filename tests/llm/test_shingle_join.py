@@ -73,3 +73,9 @@ def test_odd_tables(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, "a b c d e f", 5, "x"), (3, None, 1, "y"), (None, "a b c d e f", None, None)]
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "a b c d e f"), (1, "u v w x y z"), (3, "k l m n o p"), (3, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (1, "u v w x y z"), (3, "k l m n o p"), (3, None)]
