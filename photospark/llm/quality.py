@@ -139,8 +139,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     null text has no words and fails. Null is a stratum of its own. Repeated
     rows are judged alike; without labels only the base rules reject.
     """
+    return _judged(docs.select("doc_id", stratum, "text"), labels, stratum).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", stratum)
+
+
+def _judged(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
+    """The rows of ``docs`` with the figures of their text in its place, ``base_failed`` and ``kept``."""
     scratch = Scratch(docs.sparkSession, "quality")
-    figures = scratch.save(text_figures(docs.select("doc_id", stratum, "text")))
+    figures = scratch.save(text_figures(docs))
     cutoffs = learn_cutoffs(figures, labels, stratum).groupBy(F.col("stratum").alias("_stratum")).agg(
         *[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"_{rule}") for rule in RULES])
     above = [F.coalesce(rate > F.col(f"_{rule}"), F.lit(False)) for rule, rate in _rates().items()]
@@ -148,14 +154,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang") ->
     for rule in above[1:]:
         rejected = rejected | rule
     return (figures.join(cutoffs, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    base_failed().alias("base_failed"), (~base_failed() & ~rejected).alias("kept"), stratum))
+            .select(*figures.columns, base_failed().alias("base_failed"), (~base_failed() & ~rejected).alias("kept")))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that :func:`judge_quality` keeps, with all their columns; rows without doc_id are dropped."""
-    kept = judge_quality(docs, labels).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows that :func:`judge_quality` keeps, with all their columns; each is judged by itself, with or without doc_id."""
+    rows = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("_row"))
+    return _judged(rows, labels, "lang").where("kept").select("_row.*")
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:

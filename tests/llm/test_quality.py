@@ -71,3 +71,11 @@ def test_few_good_documents_and_a_rule_that_does_not_fit(spark):
     cutoffs = {(r.stratum, r.rule): r.cutoff for r in learn_cutoffs(text_figures(docs), labels).collect()}
     assert cutoffs == {("small", "symbols_per_word"): 0.1, ("small", "chars_per_word"): 10.0, ("small", "dup_lines_per_word"): 0.02,
                        ("long", "symbols_per_word"): 0.1, ("long", "dup_lines_per_word"): 0.02}
+
+
+def test_rows_without_id_or_with_one_id_are_judged_by_their_text(spark):
+    good, short = " ".join(f"w{i}" for i in range(30)), "too short"
+    rows = [(None, good, "en"), (None, short, "en"), (1, good, None), (1, short, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert {tuple(r) for r in keep_good_documents(docs, labels).collect()} == {(None, good, "en"), (1, good, None)}
