@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from photospark.llm.words import text_slices
+from photospark.llm.words import SPACES, text_slices
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: Words that a Python worker remembers.
@@ -61,6 +61,9 @@ def parts_of_words(data: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
+    #: Bytes that belong to no word.
+    spaces = SPACES
+
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
@@ -110,7 +113,7 @@ class WordEncoder:
 
     def slices(self, texts: pa.Array, with_ids: bool = True):
         """(first row, row after the last, ids, ids per row) for slices of a text column; ids is None if not wanted."""
-        for low, high, words in text_slices(texts, size=SLICE, cuts=self._cuts):
+        for low, high, words in text_slices(texts, self.spaces, SLICE, self._cuts):
             distinct, sample, inverse = np.unique(words.hashes(self.lower), return_index=True, return_inverse=True)
             at, found = self._place(distinct)
             if not found.all():
