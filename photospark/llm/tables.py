@@ -7,7 +7,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from photospark.session import checkpoint_dir
@@ -40,6 +40,20 @@ class Scratch:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def numbered(df: DataFrame, scratch: Scratch, order: list[str], name: str) -> DataFrame:
+    """Add the place of each row (from 1) in the order of some columns, whose values should be distinct.
+
+    Rows are sorted by range and numbered within each part; a small table tells
+    how many rows lie before each part.
+    """
+    place = F.monotonically_increasing_id()
+    parts = scratch.save(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.shiftright(place, 33)).withColumn(name, place.bitwiseAND((1 << 33) - 1) + 1))
+    ahead = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy("_part").agg(F.count("*").alias("n")).select("_part", F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("_before"))
+    return parts.join(F.broadcast(before), "_part").withColumn(name, F.col(name) + F.col("_before")).drop("_part", "_before")
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for every node of the undirected edges (a, b); a component is its smallest node.
 
