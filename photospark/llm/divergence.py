@@ -28,7 +28,7 @@ NO_TERM = np.array([i < 128 and not chr(i).isalpha() for i in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Bytes of text that are counted together.
-SLICE = 2 << 20
+SLICE = 4 << 20
 #: About so many groups and terms make up a block.
 GROUPS, TERMS = 64, 8192
 
@@ -36,7 +36,7 @@ GROUPS, TERMS = 64, 8192
 def term_counts(docs: DataFrame) -> DataFrame:
     """(lang, source, term, n, docs): occurrences and documents of each term, from ``lang``, ``source`` and ``text``.
 
-    A term is a run of letters, A-Z in lower case; every character outside ASCII counts as a letter.
+    A term has a row for each slice of the texts that holds it, to be summed up. A term is a run of letters, A-Z in lower case; every character outside ASCII counts as a letter.
     """
     ship_package(docs.sparkSession)
 
@@ -65,8 +65,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                     [batch.column(0).take(take), batch.column(1).take(take), terms.cast(pa.string()),
                      pa.array(np.diff(np.append(at, len(key)))), pa.array(np.add.reduceat(new.astype(np.int64), at))],
                     ["lang", "source", "term", "n", "docs"])
-    rows = docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return docs.select("lang", "source", "text").mapInArrow(run, "lang string, source string, term string, n long, docs long")
 
 
 def share(n: str, total: str, terms: str) -> Column:
@@ -129,7 +128,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10, groups
                         .where(F.col("docs") >= min_docs).drop("docs").withColumn("term_no", F.monotonically_increasing_id()))
     # A row for each language and for each source of one.
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    used = scratch.save(counts.join(kept, ["lang", "term"]).drop("docs"))
+    # Most terms are rare: only kept ones are summed by source.
+    used = scratch.save(counts.join(kept, ["lang", "term"]).groupBy("lang", "source", "term", "lang_n", "term_no").agg(
+        F.sum("n").alias("n")))
+    scratch.drop(counts)
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     groups = groups.na.fill(0, ["total", "terms", "lang_total"])
