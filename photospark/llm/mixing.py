@@ -114,14 +114,16 @@ def mix_documents(docs: DataFrame, weights=WEIGHTS, max_passes: int = 3, budget:
     Within a source, the documents up to some place of the queue are taken once
     more than those behind it. So only that place is joined to the texts.
     """
-    plan = mix_plan(docs, weights, max_passes, budget, seed)
+    scratch = Scratch(docs.sparkSession, "mixed")
+    plan = scratch.save(mix_plan(docs, weights, max_passes, budget, seed))
     key = F.struct(_place(F.col("doc_id"), seed).alias("place"), F.col("doc_id").alias("id"))
     most = F.max("passes").over(Window.partitionBy("source"))
     cuts = (plan.groupBy("source", "passes").agg(F.max(key).alias("last")).withColumn("most", most)
             .where("passes = most").select(F.col("source").alias("cut_source"), "most", "last"))
     lowest = plan.groupBy("source").agg(F.min("passes").alias("least")).withColumnRenamed("source", "least_source")
-    cuts = cuts.join(lowest, F.col("cut_source").eqNullSafe(F.col("least_source"))).select(
-        F.struct("cut_source", "most", "least", "last").alias("_cut"))
+    # A row for each source, written so that Spark knows how small the table is.
+    cuts = scratch.save(cuts.join(lowest, F.col("cut_source").eqNullSafe(F.col("least_source"))).select(
+        F.struct("cut_source", "most", "least", "last").alias("_cut")))
     times = F.when(key <= F.col("_cut.last"), F.col("_cut.most")).otherwise(F.col("_cut.least"))
     return (docs.join(cuts, F.col("source").eqNullSafe(F.col("_cut.cut_source")))
             .withColumn("_pass", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns))

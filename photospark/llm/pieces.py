@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from photospark.llm.tables import giving_back
 from photospark.session import ship_package
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "\u2581"
 #: Stands for a space mark that is part of the text; no valid text can hold it.
 _OWN_MARK = "\ud800"
-REMEMBERED = 500_000
+#: Parts that a Python worker remembers.
+REMEMBERED = 150_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -179,7 +181,7 @@ def encode_pieces(docs: DataFrame, text: str = "text", path: str | None = None)
                 ids = [encoder.encode(t) if t else [] for t in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(map(len, ids), pa.int64())], schema.names)
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(giving_back(run), schema)
 
 
 def decode_pieces(coded: DataFrame, ids: str = "piece_ids", path: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.llm.blocks import block_signatures, sorted_sets
-from photospark.llm.tables import Scratch, connected_components, rows_that_may_match
+from photospark.llm.tables import Scratch, connected_components, giving_back, rows_that_may_match
 from photospark.llm.words import mix, shingles, text_slices
 from photospark.session import ship_package
 
@@ -32,6 +32,8 @@ from photospark.session import ship_package
 #: column blocks (not out of the overlap counts). There can be at most
 #: (shingles per document / share) of them, whatever the number of documents.
 FREQUENT_SHARE = 0.002
+#: Shingles that a task counts at a time to find frequent ones.
+COUNTED_SHINGLES = 4_000_000
 #: Shingles in a tile; a task holds two tiles.
 TILE_SHINGLES = 1_000_000
 #: Columns with at most this many documents are multiplied as pairs, others as dense columns.
@@ -53,23 +55,32 @@ def _digests(values, first):
 
 
 def _profiles(width):
+    def often(found, n_docs):
+        """Shingles found in many of the last documents."""
+        values, counts = np.unique(np.concatenate(found), return_counts=True)
+        many = counts >= max(3, n_docs * FREQUENT_SHARE / 2)
+        none = pa.nulls(int(many.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [none, none, none, pa.array(values[many].view(np.int64)), pa.array(counts[many])],
+            ["doc_id", "n_shingles", "node", "shingle", "n_docs"])
+
     def run(batches):
+        found, held, n_docs = [], 0, 0
         for batch in batches:
-            ids, found = batch.column(0), []
+            ids = batch.column(0)
             for low, high, values, first in _sets(batch.column(1), width):
-                found.append(values)
                 size = high - low
+                found.append(values)
+                held, n_docs = held + len(values), n_docs + size
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(low, size), pa.array(np.diff(first)), pa.array(_digests(values, first)),
                      pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())],
                     ["doc_id", "n_shingles", "node", "shingle", "n_docs"])
-            if found:
-                values, counts = np.unique(np.concatenate(found), return_counts=True)
-                often = counts >= max(3, len(ids) * FREQUENT_SHARE / 2)
-                none = pa.nulls(int(often.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [none, none, none, pa.array(values[often].view(np.int64)), pa.array(counts[often])],
-                    ["doc_id", "n_shingles", "node", "shingle", "n_docs"])
+                if held > COUNTED_SHINGLES:
+                    yield often(found, n_docs)
+                    found, held, n_docs = [], 0, 0
+        if found:
+            yield often(found, n_docs)
     return run
 
 
@@ -212,7 +223,7 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     scratch = Scratch(spark, "shingle-groups")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = scratch.save(docs.mapInArrow(
-        _profiles(width), "doc_id long, n_shingles long, node long, shingle long, n_docs long"))
+        giving_back(_profiles(width)), "doc_id long, n_shingles long, node long, shingle long, n_docs long"))
     rows = profiles.where("n_shingles is not null")
     n_docs = rows.count()
     frequent = (profiles.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n"))
@@ -222,7 +233,7 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"))
     postings = docs.where("doc_id is not null").select("text").mapInArrow(
-        _postings(width, percent, frequent), "signature long, node long")
+        giving_back(_postings(width, percent, frequent)), "signature long, node long")
     before = F.lag("node").over(_ordered("signature", "node"))
     near = postings.select("node", before.alias("before")).where("before <> node").select(
         F.col("node").alias("a"), F.col("before").alias("b"))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,20 @@ class Scratch:
             target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def giving_back(run: Callable[[Iterable], Iterator]) -> Callable[[Iterable], Iterator]:
+    """The same Arrow batch function, but its Python worker returns freed memory to the system when a task ends.
+
+    Workers live on between jobs. What they keep is missing in the next job of the executor.
+    """
+    def wrapped(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+    return wrapped
+
+
 def numbered(df: DataFrame, scratch: Scratch, order: list[str], name: str) -> DataFrame:
     """Add the place of each row (from 1) in the order of some columns, whose values should be distinct.
 

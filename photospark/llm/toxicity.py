@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from photospark.llm.tables import Scratch
+from photospark.llm.tables import Scratch, giving_back
 from photospark.llm.words import NOT_LETTERS, text_slices
 from photospark.session import ship_package
 
@@ -174,7 +174,7 @@ def with_toxicity(docs: DataFrame, examples: Examples, text: str = "text") -> Da
                 score[row], evidence[row] = known[key]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(score), pa.array(evidence, pa.list_(pa.int64()))], schema.names)
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(giving_back(run), schema)
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
