@@ -147,12 +147,8 @@ def _judged(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """The rows of ``docs`` with the figures of their text in its place, ``base_failed`` and ``kept``."""
     scratch = Scratch(docs.sparkSession, "quality")
     figures = scratch.save(text_figures(docs))
-    return _apply(figures, learn_cutoffs(figures, labels, stratum), stratum, scratch)
-
-
-def _apply(figures: DataFrame, cutoffs: DataFrame, stratum: str, scratch: Scratch) -> DataFrame:
-    """Add ``base_failed`` and ``kept``. The cutoffs are written first, so that Spark knows how small they are."""
-    cutoffs = scratch.save(cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
+    # Written first, so that Spark knows how small the table is.
+    cutoffs = scratch.save(learn_cutoffs(figures, labels, stratum).groupBy(F.col("stratum").alias("_stratum")).agg(
         *[F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"_{rule}") for rule in RULES]))
     above = [F.coalesce(rate > F.col(f"_{rule}"), F.lit(False)) for rule, rate in _rates().items()]
     rejected = above[0]
@@ -163,15 +159,9 @@ def _apply(figures: DataFrame, cutoffs: DataFrame, stratum: str, scratch: Scratc
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with all their columns; each is judged by itself, with or without doc_id.
-
-    The cutoffs are learned from the labelled rows alone, so that all others are read once and never shuffled.
-    """
-    scratch = Scratch(docs.sparkSession, "good-documents")
-    good = scratch.save(labels.where("quality = 1").select("doc_id").distinct())
-    examples = scratch.save(text_figures(docs.select("doc_id", "lang", "text").join(good, "doc_id", "left_semi")))
-    rows = text_figures(docs.select("lang", "text", F.struct(*docs.columns).alias("_row")))
-    return _apply(rows, learn_cutoffs(examples, labels, "lang"), "lang", scratch).where("kept").select("_row.*")
+    """The rows that :func:`judge_quality` keeps, with all their columns; each is judged by itself, with or without doc_id."""
+    rows = docs.select("doc_id", "lang", "text", F.struct(*docs.columns).alias("_row"))
+    return _judged(rows, labels, "lang").where("kept").select("_row.*")
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:
