@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import os
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photospark.functions.bands import CatalogNames
 from photospark.operators import chunks, clean, dust, preprocess
 from photospark.session import checkpoint_dir
-from photospark.sources.catalog import files_by_columns, scan_files
+from photospark.sources.catalog import files_by_columns, list_files, relative_source, scan_files
+from photospark.sources.mirrored import PATH_COLUMN, MirroredOutputs, file_of_part
 from photospark.sources.tables import read_table
 
 CATALOG = "catalog_objects"
@@ -197,29 +197,24 @@ def preprocess_tree(spark: SparkSession, input_root: str, output_dir: str,
     return chunks.chunk_plan(skinny.select("source"), rows)
 
 
-def clean_tree(spark: SparkSession, input_root: str, output_root: str,
-               pattern: str = "*.parquet", threads: int = 8) -> DataFrame:
+def clean_tree(spark: SparkSession, input_root: str, output_root: str, pattern: str = "*.parquet") -> DataFrame:
     """Clean every skinny file under ``input_root`` into an output with the same relative path.
 
-    Each file is a Spark job of its own, ``threads`` of them side by side, so
-    no row is shuffled and a large file is read by many tasks. An output is
+    One job reads and writes all files, and no row is shuffled. An output is
     replaced as a whole, also by an empty one when no row is left; outputs of
-    files outside the input stay. Returns rows kept per file (``input_path``).
+    files outside the input stay. A column that only some files have is NULL in
+    the others. Returns rows kept per file (``input_path``).
     """
-    from photospark.sources.catalog import list_files, literal_path
-    # File names only: one short string for each input file.
-    paths = [r.source for r in list_files(spark, input_root, pattern).select("source").collect()]
-
-    def one(path: str) -> tuple[str, int]:
-        kept = Observation()
-        rows = clean.clean(spark.read.parquet(literal_path(os.path.join(input_root, path))))
-        (rows.observe(kept, F.count(F.lit(1)).alias("rows"))
-         .write.mode("overwrite").parquet(os.path.join(output_root, path)))
-        return path, kept.get["rows"]
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        counts = list(pool.map(one, paths))
-    return spark.createDataFrame(counts, "input_path string, rows long")
+    files = list_files(spark, input_root, pattern).select(file_of_part(F.col("source")).alias("input_path")).distinct()
+    paths = [r.input_path for r in files.collect()]  # names only
+    rows = (spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true")
+            .option("pathGlobFilter", pattern).parquet(input_root))
+    rows = rows.select("*", file_of_part(relative_source(spark, input_root)).alias(PATH_COLUMN))
+    outputs = MirroredOutputs(spark, output_root)
+    outputs.write(clean.clean(rows), paths)
+    kept = outputs.read().groupBy(F.col(PATH_COLUMN).alias("input_path")).agg(F.count(F.lit(1)).alias("rows"))
+    return spark.createDataFrame([(p,) for p in paths], "input_path string").join(kept, "input_path", "left").select(
+        "input_path", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
 def count_tree_rows(spark: SparkSession, root: str, pattern: str = "*.parquet") -> DataFrame:
@@ -228,7 +223,7 @@ def count_tree_rows(spark: SparkSession, root: str, pattern: str = "*.parquet")
     Counting needs no data columns, so Parquet answers from row-group
     metadata; the file listing reads no content at all.
     """
-    from photospark.sources.catalog import list_files, scan_tree
+    from photospark.sources.catalog import scan_tree
     counts = (scan_tree(spark, root, pattern, columns=[], path_column="_file")
               .groupBy("_file").agg(F.count(F.lit(1)).alias("rows")))
     files = list_files(spark, root, pattern).select(F.col("source").alias("_file"))

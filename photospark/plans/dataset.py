@@ -1,19 +1,17 @@
 """Estimating a whole tree of skinny files, mirrored and resumable.
 
-The input tree is listed recursively (names only, no data read). Each
-input file's logical path is its path relative to the root; for a Spark
-dataset written with ``partitionBy`` the ``key=`` folder of its part file
-stands for the file, so ``name=x.hdf5/part-0.parquet`` is the file ``x.hdf5``.
-Outputs are written under the same logical paths with dynamic partition
-overwrite, in groups of files per Spark job, so an interrupted run keeps
-every committed group. The tasks that read and estimate the rows also write
-them: finished PDFs are never shuffled. After each group commits, its files are recorded
-under the run key (the arguments and the model identity): a rerun with the
-same key skips the inputs recorded for it, a changed key redoes everything,
-even when a run under the new key was itself interrupted. Spark's commit protocol
-makes a file visible only once it is complete, so there are no partial
-outputs to clean up. Start and finish of the run and of each file are
-appended to a timing log in the format the log analytics read.
+The input tree is listed recursively (names only, no data read). An input
+file's path is relative to the root; part files in a folder stand for the file
+that the folder is named for. Each output lies under the same relative path
+(:mod:`photospark.sources.mirrored`), written by the tasks that read and
+estimate its rows, so finished PDFs are never shuffled.
+
+Files are estimated in groups, one Spark job each, so an interrupted run keeps
+every committed group. The outputs themselves tell what is done: each names the
+run key (the arguments and the model identity) that it was made under. A rerun
+with the same key makes those outputs that are not there, also ones that got
+lost since; a changed key redoes everything. Start and finish of the run and of
+each file are appended to a timing log in the format the log analytics read.
 """
 
 from __future__ import annotations
@@ -29,19 +27,10 @@ from pyspark.sql import functions as F
 
 from photospark.ml.base import PhotoZModel, with_pdf_metadata
 from photospark.sources.catalog import list_files, literal_path, relative_source
+from photospark.sources.mirrored import PATH_COLUMN, MirroredOutputs, file_of_part
 
 KEY_DIR = "_run_key"
-DONE_DIR = "_run_done"
 LOG_DIR = "_run_log"
-PATH_COLUMN = "output_path"
-
-
-def logical_path(rel: F.Column) -> F.Column:
-    """A part file of a ``key=value`` folder stands for that folder's value."""
-    is_part = F.regexp_extract(rel, r"([^/]*)$", 1).startswith("part-") & rel.contains("=")
-    folder = F.regexp_replace(rel, r"/[^/]*$", "")
-    stripped = F.regexp_replace(folder, r"(^|/)[^/=]+=", "$1")
-    return F.when(is_part, stripped).otherwise(rel)
 
 
 def run_key(args: list[str], model_id: str) -> str:
@@ -50,7 +39,7 @@ def run_key(args: list[str], model_id: str) -> str:
 
 def _write_key(spark: SparkSession, output_root: str, key: str, args: list[str], model_id: str) -> None:
     spark.createDataFrame([(key, json.dumps(list(args)), model_id)], "key string, args string, model string") \
-        .coalesce(1).write.mode("overwrite").json(os.path.join(output_root, KEY_DIR))
+        .withColumn("started_at", F.current_timestamp()).coalesce(1).write.mode("append").json(os.path.join(output_root, KEY_DIR))
 
 
 def _log(spark: SparkSession, output_root: str, events: list[tuple[str, str]]) -> None:
@@ -63,21 +52,7 @@ def _log(spark: SparkSession, output_root: str, events: list[tuple[str, str]]) -
 def input_files(spark: SparkSession, input_root: str, pattern: str = "*.parquet") -> DataFrame:
     """(file, logical) for every input file under the root, recursively."""
     files = list_files(spark, input_root, pattern)
-    return files.select(F.col("source").alias("file"), logical_path(F.col("source")).alias("logical"))
-
-
-def finished_outputs(spark: SparkSession, output_root: str, key: str) -> DataFrame:
-    """Logical paths whose output was committed under run key ``key``."""
-    try:
-        done = spark.read.parquet(os.path.join(output_root, DONE_DIR))
-    except Exception:
-        return spark.createDataFrame([], "logical string")
-    return done.filter(F.col("key") == key).select("logical").distinct()
-
-
-def _record_done(spark: SparkSession, output_root: str, key: str, group: list[str]) -> None:
-    spark.createDataFrame([(key, g) for g in group], "key string, logical string") \
-        .coalesce(1).write.mode("append").parquet(os.path.join(output_root, DONE_DIR))
+    return files.select(F.col("source").alias("file"), file_of_part(F.col("source")).alias("logical"))
 
 
 def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, model: PhotoZModel,
@@ -86,13 +61,18 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
     """Estimate every pending input file; returns the number of files written.
 
     After an interruption, calling again with the same arguments and model
-    goes on with the files of the first unfinished group.
+    makes the outputs that are missing. Unfinished outputs of other tools
+    (``inprogress_...``) are moved to ``_replaced`` under the root first.
     """
     key = run_key(args, model_id)
+    outputs = MirroredOutputs(spark, output_root, key)
+    outputs.set_aside_unfinished()
+    finished = outputs.finished()
     # The pending files, listed once: file names, not data.
     pending = defaultdict(list)
-    for r in input_files(spark, input_root).join(finished_outputs(spark, output_root, key), "logical", "left_anti").collect():
-        pending[r["logical"]].append(r["file"])
+    for r in input_files(spark, input_root).collect():
+        if r["logical"] not in finished:
+            pending[r["logical"]].append(r["file"])
     todo = sorted(pending)
     _write_key(spark, output_root, key, args, model_id)
     _log(spark, output_root, [("Starting", f"estimate-dataset {' '.join(args)}")])
@@ -104,21 +84,18 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
             rows = spark.read.parquet(*[literal_path(os.path.join(input_root, f)) for f in names])
             return rows.select("*", relative_source(spark, input_root).alias("_file"),
                                F.col("_metadata.row_index").alias("row_index"))
-        df = read([f for g in group for f in pending[g]]).withColumn(PATH_COLUMN, logical_path(F.col("_file")))
+        df = read([f for g in group for f in pending[g]]).withColumn(PATH_COLUMN, file_of_part(F.col("_file")))
         parts = [f for g in group if len(pending[g]) > 1 for f in pending[g]]
         if parts:  # rows are numbered through all part files of an input file
             counts = read(parts).groupBy("_file").agg(F.count(F.lit(1)).alias("n"))
-            before = Window.partitionBy(logical_path(F.col("_file"))).orderBy("_file").rowsBetween(
+            before = Window.partitionBy(file_of_part(F.col("_file"))).orderBy("_file").rowsBetween(
                 Window.unboundedPreceding, -1)
             starts = counts.select("_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_start"))
-            df = df.join(F.broadcast(starts), "_file", "left").withColumn(
+            df = df.join(starts, "_file", "left").withColumn(
                 "row_index", F.col("row_index") + F.coalesce("_start", F.lit(0))).drop("_start")
         out = with_pdf_metadata(model.transform(df.drop("_file")), model)
         keep = [c for c in columns if c in out.columns]
-        (out.select(PATH_COLUMN, "row_index", *keep, "zmode", "yvals")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PATH_COLUMN).parquet(output_root))
-        _record_done(spark, output_root, key, group)
+        outputs.write(out.select(PATH_COLUMN, "row_index", *keep, "zmode", "yvals"), group)
         # A group commits as a whole, so its files finish together.
         _log(spark, output_root, [("Finished", f"estimate {g}") for g in group])
     _log(spark, output_root, [("Finished", f"estimate-dataset {' '.join(args)}")])
@@ -126,11 +103,5 @@ def estimate_dataset(spark: SparkSession, input_root: str, output_root: str, mod
 
 
 def read_outputs(spark: SparkSession, output_root: str) -> DataFrame:
-    """All estimates of a mirrored output tree, with their logical paths."""
-    return spark.read.option("basePath", output_root).parquet(output_root).select(
-        PATH_COLUMN, "row_index", "objectId", "zmode", "yvals")
-
-
-def write_input_tree(df: DataFrame, root: str, name_column: str = "output_name") -> None:
-    """Write rows as a tree of files, one per value of ``name_column``."""
-    df.repartition(name_column).write.mode("overwrite").partitionBy(name_column).parquet(root)
+    """All estimates of a mirrored output tree, with their relative paths."""
+    return MirroredOutputs(spark, output_root).read().select(PATH_COLUMN, "row_index", "objectId", "zmode", "yvals")

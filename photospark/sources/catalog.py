@@ -84,22 +84,49 @@ def input_file(path: F.Column) -> F.Column:
     return F.regexp_replace(path, r"(\.parquet)/part-[^/]*$", "$1")
 
 
-def files_by_columns(spark: SparkSession, root: str, wanted: list[str],
-                     pattern: str = "*.parquet", threads: int = 8) -> dict[tuple[str, ...], list[str]]:
-    """Parquet files under ``root``, grouped by which of the ``wanted`` columns they have.
+#: File systems that Arrow opens by itself.
+_ARROW_STORES = ("file", "hdfs", "s3", "gs", "abfs")
+
 
-    Only footers are read, ``threads`` files at a time.
+def read_columns(spark: SparkSession, paths: list[str], wanted: list[str], threads: int = 8) -> list[tuple[str, list[str]]]:
+    """(path, those of the ``wanted`` columns that the Parquet file has), read from the footers.
+
+    Tasks read the footers, many at once. Only those in a store that Arrow
+    can't open are read from here, ``threads`` at a time.
     """
-    files = list_files(spark, root, pattern).select("source").collect()  # names only
-    paths = sorted(os.path.join(root, r.source) for r in files)
+    store = re.match(r"(\w+)://", paths[0]) if paths else None
+    if store and store[1].replace("s3a", "s3") not in _ARROW_STORES:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            found = pool.map(lambda p: spark.read.parquet(literal_path(p)).columns, paths)
+            return [(p, [c for c in wanted if c in columns]) for p, columns in zip(paths, found)]
+
+    def run(batches):
+        from urllib.parse import quote
+
+        import pyarrow as pa
+        import pyarrow.parquet as pq
+        from pyarrow import fs
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                uri = quote(path, safe=":/").replace("s3a://", "s3://", 1)
+                where, name = fs.FileSystem.from_uri(uri) if "://" in path else (fs.LocalFileSystem(), path)
+                with where.open_input_file(name) as file:
+                    names = set(pq.read_schema(file).names)
+                found.append([c for c in wanted if c in names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["path", "columns"])
+    slices = min(len(paths), 4 * spark.sparkContext.defaultParallelism) or 1
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(slices)
+    return [(r.path, r.columns) for r in listed.mapInArrow(run, "path string, columns array<string>").collect()]
 
-    def found(path: str) -> tuple[str, ...]:
-        present = set(spark.read.parquet(literal_path(path)).columns)
-        return tuple(c for c in wanted if c in present)
+
+def files_by_columns(spark: SparkSession, root: str, wanted: list[str],
+                     pattern: str = "*.parquet") -> dict[tuple[str, ...], list[str]]:
+    """Parquet files under ``root``, grouped by which of the ``wanted`` columns they have. Only footers are read."""
+    files = list_files(spark, root, pattern).select("source").collect()  # names only
     groups: dict[tuple[str, ...], list[str]] = {}
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        for path, columns in zip(paths, pool.map(found, paths)):
-            groups.setdefault(columns, []).append(path)
+    for path, columns in sorted(read_columns(spark, [os.path.join(root, r.source) for r in files], wanted)):
+        groups.setdefault(tuple(columns), []).append(path)
     return groups
 
 
