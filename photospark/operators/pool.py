@@ -8,7 +8,7 @@ idle slots below the peak.
 
 Events of one log are ordered by (time, job, host, executing before
 terminated); running values use :func:`photospark.operators.ordered.running`,
-which spreads a long log over hourly buckets instead of one task.
+which spreads a long log over many tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from photospark.functions.logparse import (POOL_EXEC_RE, POOL_HOST_RE,
                                            POOL_TASK_RE, POOL_TERM_RE,
                                            POOL_TIME_RE, duration_seconds,
                                            make_ts)
-from photospark.operators.ordered import hour_bucket, running
+from photospark.operators.ordered import running
 
 DEFAULT_YEAR = 2024
 POOL_PREFIX = "condor/"
@@ -52,16 +52,15 @@ def parse_condor_events(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame
                       & F.col("task_id").isNotNull())
 
 
-def host_intervals(events: DataFrame, bucket_lines: int = 1 << 20) -> DataFrame:
+def host_intervals(events: DataFrame) -> DataFrame:
     """Each termination paired with the job's latest earlier execution.
 
     An as-of match per (log, job): the last executing event before the
-    terminated line, by line number. Lines are bucketed, so even a job with
-    an enormous number of events is never gathered into one task.
+    terminated line, by line number. Even a job with an enormous number of
+    events is never gathered into one task.
     """
     ex = F.when(F.col("event") == "executing", F.struct("ts", "host"))
     marked = running(events.withColumn("_ex", ex), ["log_file", "task_id"], ["line_no"],
-                     F.floor(F.col("line_no") / F.lit(bucket_lines)).cast("long"),
                      last_of={"_exec": "_ex"})
     out = marked.filter((F.col("event") == "terminated") & F.col("_exec").isNotNull())
     return out.select("log_file", "line_no", "task_id", F.col("_exec.host").alias("host"),
@@ -82,22 +81,24 @@ def allocation_events(events: DataFrame, intervals: DataFrame) -> DataFrame:
 EVENT_ORDER = ["ts", "task_id", "host", "_kind", "line_no"]
 
 
-def timeline_steps(alloc: DataFrame) -> DataFrame:
-    """Ordered events of each log with running counts and next-event times.
+def log_steps(alloc: DataFrame) -> DataFrame:
+    """Ordered events of each log with ``seq``, the running count ``active`` and ``next_ts`` (next event of the log)."""
+    df = alloc.withColumn("_kind", F.when(F.col("delta") > 0, 0).otherwise(1))
+    return running(df, ["log_file"], EVENT_ORDER, sums={"active": F.col("delta")}, seq="seq", next_of={"next_ts": "ts"})
 
-    Adds ``seq``, ``active``, ``host_active``, ``next_ts`` (next event of the
-    log) and ``host_next_ts`` (next event on the same host).
-    """
+
+def host_steps(alloc: DataFrame) -> DataFrame:
+    """Ordered events of each host in a log, with ``host_active`` and ``host_next_ts`` (next event on the same host)."""
     df = alloc.withColumn("_kind", F.when(F.col("delta") > 0, 0).otherwise(1))
-    bucket = hour_bucket("ts")
-    overall = running(df, ["log_file"], EVENT_ORDER, bucket,
-                      sums={"active": F.col("delta").cast("long")}, seq="seq",
-                      next_of={"next_ts": "ts"})
-    return running(overall, ["log_file", "host"], EVENT_ORDER, bucket,
-                   sums={"host_active": F.col("delta").cast("long")},
+    return running(df, ["log_file", "host"], EVENT_ORDER, sums={"host_active": F.col("delta")},
                    next_of={"host_next_ts": "ts"})
 
 
+def timeline_steps(alloc: DataFrame) -> DataFrame:
+    """Both of the above on one row for each event."""
+    return host_steps(log_steps(alloc))
+
+
 def concurrency_timeline(steps: DataFrame) -> DataFrame:
     """Running active count, overall and per host, after each event."""
     dur = F.coalesce(duration_seconds("ts", "next_ts"), F.lit(0.0))
@@ -134,22 +135,21 @@ def merge_steps(steps: DataFrame, partition: list[str], level: str) -> DataFrame
     the level changes; the island number is a running sum of those starts.
     """
     kept = steps.filter(F.col("end") != F.col("start"))
-    bucket = hour_bucket("start")
-    prev = running(kept, partition, ["start"], bucket, prev_of={"_prev": level})
+    prev = running(kept, partition, ["start"], prev_of={"_prev": level})
     flagged = prev.withColumn("_new", F.when(F.col("_prev").isNull()
                                              | (F.col("_prev") != F.col(level)), 1).otherwise(0))
-    islands = running(flagged, partition, ["start"], bucket, sums={"_island": F.col("_new")})
+    islands = running(flagged, partition, ["start"], sums={"_island": F.col("_new")})
     merged = islands.groupBy(*partition, "_island").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.first(level).alias(level))
     return merged.drop("_island")
 
 
 def allocation_segments(steps: DataFrame) -> DataFrame:
-    """Per host, periods of constant running-job count (from :func:`timeline_steps`)."""
-    host_steps = steps.filter(F.col("host_next_ts").isNotNull()).select(
+    """Per host, periods of constant running-job count (from :func:`host_steps`)."""
+    by_host = steps.filter(F.col("host_next_ts").isNotNull()).select(
         "log_file", "host", F.col("ts").alias("start"), F.col("host_next_ts").alias("end"),
         F.col("host_active").alias("active"))
-    merged = merge_steps(host_steps, ["log_file", "host"], "active")
+    merged = merge_steps(by_host, ["log_file", "host"], "active")
     return merged.select("log_file", "host", "start",
                          duration_seconds("start", "end").alias("duration_s"),
                          F.col("active").cast("long").alias("active"))
@@ -168,18 +168,18 @@ def pool_log_span(lines: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
                        duration_seconds("first_ts", "last_ts").alias("span_s"))
 
 
-def idle_timeline(steps: DataFrame, report: DataFrame, span: DataFrame) -> DataFrame:
-    """Idle slots (peak minus active) in merged segments from the log's start."""
-    peak = report.filter(F.col("host").isNull()).select("log_file", F.col("peak").alias("_peak"))
+def idle_timeline(steps: DataFrame, span: DataFrame) -> DataFrame:
+    """Idle slots (peak minus active) in merged segments from the log's start (from :func:`log_steps`)."""
+    peak = steps.groupBy("log_file").agg(F.max("active").alias("_peak"))
     t0 = span.select("log_file", F.col("first_ts").alias("_t0"))
-    log_steps = steps.filter(F.col("next_ts").isNotNull()).select(
+    between = steps.filter(F.col("next_ts").isNotNull()).select(
         "log_file", F.col("ts").alias("start"), F.col("next_ts").alias("end"), "active")
     # The step before the first event, at level 0, starts at the log's first stamp.
     firsts = steps.filter(F.col("seq") == 1).select("log_file", F.col("ts").alias("end"))
     lead_in = (firsts.join(t0, "log_file")
                .select("log_file", F.col("_t0").alias("start"), "end",
                        F.lit(0).cast("long").alias("active")))
-    all_steps = log_steps.unionByName(lead_in).join(peak, "log_file")
+    all_steps = between.unionByName(lead_in).join(peak, "log_file")
     all_steps = all_steps.withColumn("idle", (F.col("_peak") - F.col("active")).cast("long")) \
         .drop("_peak", "active")
     merged = merge_steps(all_steps, ["log_file"], "idle").join(t0, "log_file")

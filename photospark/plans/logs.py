@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photospark.operators import logs, pool
-from photospark.session import materialize
 from photospark.sources.tables import read_table
 
 LOG_LINES = "log_lines"
@@ -110,9 +109,13 @@ def host_intervals(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_
     return pool.host_intervals(condor_events(spark, data_dir, year))
 
 
-def _steps(spark, data_dir, year):
+def _allocations(spark, data_dir, year):
     ev = condor_events(spark, data_dir, year)
-    return pool.timeline_steps(pool.allocation_events(ev, pool.host_intervals(ev)))
+    return pool.allocation_events(ev, pool.host_intervals(ev))
+
+
+def _steps(spark, data_dir, year):
+    return pool.timeline_steps(_allocations(spark, data_dir, year))
 
 
 def concurrency_timeline(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:
@@ -127,28 +130,24 @@ def host_allocation_report(spark: SparkSession, data_dir: str, year: int = pool.
 
 def allocation_segments(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:
     """Per host, periods with a constant number of running jobs."""
-    return pool.allocation_segments(_steps(spark, data_dir, year))
+    return pool.allocation_segments(pool.host_steps(_allocations(spark, data_dir, year)))
 
 
 def idle_timeline(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:
     """Idle slots below the peak over time, per pool log."""
-    # The ordered steps feed three branches; writing them once to the
-    # shared checkpoint folder computes them once.
-    steps = materialize(_steps(spark, data_dir, year), "pool-steps")
     span = pool.pool_log_span(_lines(spark, data_dir), year)
-    return pool.idle_timeline(steps, pool.host_allocation_report(steps), span)
+    return pool.idle_timeline(pool.log_steps(_allocations(spark, data_dir, year)), span)
 
 
 def allocation_bundle(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR):
     """The allocation report with its segments and idle timeline.
 
-    The timeline is computed once and written to the shared checkpoint
-    folder, so the three results reuse it instead of re-parsing the logs.
+    The timeline is written to the shared folder once, and all three read it.
     """
-    steps = materialize(_steps(spark, data_dir, year), "pool-steps")
+    steps = _steps(spark, data_dir, year)
     span = pool.pool_log_span(_lines(spark, data_dir), year)
     report = pool.host_allocation_report(steps)
-    return report, pool.allocation_segments(steps), pool.idle_timeline(steps, report, span)
+    return report, pool.allocation_segments(steps), pool.idle_timeline(steps, span)
 
 
 def host_performance_report(spark: SparkSession, data_dir: str, year: int = pool.DEFAULT_YEAR) -> DataFrame:

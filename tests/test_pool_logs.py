@@ -6,6 +6,7 @@ Four jobs (id, host, start s, end s): (0, A, 0, 10), (1, B, 2, 6),
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from photospark.operators import pool
@@ -66,7 +67,7 @@ def test_idle(spark):
     lines = _lines(spark)
     steps = _steps(spark)
     span = pool.pool_log_span(lines)
-    idle = pool.idle_timeline(steps, pool.host_allocation_report(steps), span).collect()
+    idle = pool.idle_timeline(steps, span).collect()
     got = sorted((r.offset_s, r.duration_s, r.idle) for r in idle)
     assert got == [(0, 2, 1), (2, 4, 0), (6, 2, 1), (8, 4, 0), (12, 3, 1)]
 
@@ -79,22 +80,25 @@ def test_host_performance(spark):
     assert rows[0].run_wall_s == 15.0
 
 
-def test_running_matches_single_window(spark):
-    """Bucketed running sums equal one window over the whole partition."""
+@pytest.mark.parametrize("batch", [7, 100, 10_000])
+def test_running_matches_single_window(spark, batch):
+    """Scanned in batches of any size, running values equal one window over the whole partition."""
     from pyspark.sql import Window
     from photospark.operators.ordered import running
     df = spark.range(0, 5000).select(
-        (F.col("id") % 3).alias("p"), F.col("id").alias("o"),
+        F.when(F.col("id") % 7 > 0, F.col("id") % 7 % 3).alias("p"), F.col("id").alias("o"),
         (F.col("id") * 7 % 11 - 5).alias("v"))
     df = df.withColumn("sparse", F.when(F.col("o") % 301 == 0, F.col("v")))
-    got = running(df, ["p"], ["o"], F.floor(F.col("o") / 97), sums={"s": F.col("v")}, seq="n",
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    got = running(df, ["p"], ["o"], sums={"s": F.col("v")}, seq="n",
                   next_of={"nx": "v"}, prev_of={"pv": "v"}, last_of={"lv": "sparse"})
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     w = Window.partitionBy("p").orderBy("o")
     want = df.select("p", "o", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"),
                      F.row_number().over(w).alias("n"), F.lead("v").over(w).alias("nx"),
                      F.lag("v").over(w).alias("pv"),
                      F.last("sparse", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
                      .alias("lv"))
-    a = sorted(tuple(r) for r in got.select("p", "o", "s", "n", "nx", "pv", "lv").collect())
-    b = sorted(tuple(r) for r in want.collect())
+    a = sorted((tuple(r) for r in got.select("p", "o", "s", "n", "nx", "pv", "lv").collect()), key=str)
+    b = sorted((tuple(r) for r in want.collect()), key=str)
     assert a == b
