@@ -9,8 +9,13 @@ least-squares solves (basis weights, then log-noise weights); every
 iteration needs only the sums ``Phi' W Phi``, ``Phi' W z``, ``Phi' Phi`` and
 ``Phi' t``, which each task computes for its rows in one Arrow pass and
 Spark adds up with ``Summarizer``. Only these (basis x basis) matrices reach
-the driver. Optional per-object sample weights scale every sum. The basis
-itself is not optimised jointly with the weights.
+the driver. Optional per-object sample weights scale every sum.
+
+From there, centres, shapes and both sets of weights are learned together by
+gradient steps on the likelihood, with the gradients summed in tasks. A fifth of
+the rows is held back: the steps end when these rows are no longer predicted
+better, and the variances are scaled so that the right share of them lies within
+one standard deviation.
 
 An object's estimate is Gaussian: mean ``phi(x) w`` and variance
 ``phi(x) S phi(x)' + exp(phi(x) v)`` (model plus noise variance).
@@ -37,6 +42,11 @@ from photospark.session import ship_package
 #: Minus the mean of log(chi-square with one degree of freedom): log 2 + Euler's gamma.
 LOG_CHI2_BIAS = math.log(2.0) + 0.5772156649015329
 
+#: Joint learning takes no row for more precise than this (a standard deviation of 0.018).
+LEAST_LOG_VARIANCE = -8.0
+#: Squared distance, in variances, beyond which a row counts as an outlier and pulls no more.
+OUTLIER = 25.0
+
 GPZ_OUTPUTS = [T.StructField("z_mean", T.DoubleType()), T.StructField("z_std", T.DoubleType()),
                T.StructField("zmode", T.DoubleType()),
                T.StructField("yvals", T.ArrayType(T.DoubleType()))]
@@ -58,6 +68,14 @@ def design(X: np.ndarray, s: dict) -> np.ndarray:
     return np.concatenate([np.ones((len(X), 1)), phi, unknown[:, 1:]], axis=1)
 
 
+def shapes(X: np.ndarray, s: dict, centers: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distances from the centres, the same in each basis function's own units, and the basis values."""
+    X = X[:, :len(feat.FEATURES)]
+    d = (np.where(np.isnan(X), 0.0, X - s["mu"]) @ s["white"])[:, None, :] - centers[None, :, :]
+    u = np.einsum("bmi,mij->bmj", d, factors)
+    return d, u, np.exp(-0.5 * np.clip((u * u).sum(axis=2), 0, 700))
+
+
 def noise_design(X: np.ndarray, phi: np.ndarray, s: dict) -> np.ndarray:
     """Inputs of the log-noise model: the basis, plus the log magnitude errors when used."""
     if not s.get("log_errors"):
@@ -82,7 +100,7 @@ class GPzModel(PhotoZModel):
         phi = design(X, s)
         mean = rowdot(phi, s["w"]) + s["z_offset"]
         var_model = np.einsum("bi,ij,bj->b", phi, s["S"], phi)
-        var_noise = np.exp(np.clip(rowdot(noise_design(X, phi, s), s["v"]), -50, 50))
+        var_noise = np.exp(np.clip(rowdot(noise_design(X, phi, s), s["v"]), s.get("least_log_variance", -50.0), 50))
         std = np.sqrt(np.clip(var_model, 0, None) + var_noise)
         grid = self.grid()
         u = (grid[None, :] - mean[:, None]) / std[:, None]
@@ -124,6 +142,79 @@ def _partial_sums(state: dict, m: int):
     return run
 
 
+def _gradients(state: dict, params: list[np.ndarray]):
+    """Arrow task function: gradients of minus the log-likelihood by ``params``, its sum, and that of the held-back rows."""
+    centers, factors, w, v = params
+    k = len(centers)
+
+    def run(batches):
+        total = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            cols = list(feat.FEATURES) + (ERRORS if state.get("log_errors") else [])
+            X = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in cols])
+            z = batch.column("redshift").to_numpy(zero_copy_only=False).astype(float) - state["z_offset"]
+            weight = batch.column("_weight").to_numpy(zero_copy_only=False).astype(float)
+            held = batch.column("_held").to_numpy(zero_copy_only=False)
+            learned = np.where(held, 0.0, weight)
+            d, u, phi = shapes(X, state, centers, factors)
+            full = np.concatenate([np.ones((len(X), 1)), phi, np.isnan(X[:, 1:len(feat.FEATURES)])], axis=1)
+            noise = noise_design(X, full, state)
+            r, log_var = z - full @ w, np.clip(noise @ v, LEAST_LOG_VARIANCE, 50)
+            miss = r * r * np.exp(-log_var)
+            near, miss = miss < OUTLIER, np.minimum(miss, OUTLIER)
+            by_mean = np.where(near, -r * np.exp(-log_var), 0.0) * learned
+            by_log_var = 0.5 * (1 - np.where(near, miss, 0.0)) * learned
+            by_phi = (by_mean[:, None] * w[None, 1:1 + k] + by_log_var[:, None] * v[None, 1:1 + k]) * phi
+            loss = 0.5 * (log_var + miss) * weight
+            parts = [np.einsum("bk,bkj,kij->ki", by_phi, u, factors), -np.einsum("bk,bki,bkj->kij", by_phi, d, u),
+                     full.T @ by_mean, noise.T @ by_log_var,
+                     np.array([learned.sum(), loss[held].sum(), weight[held].sum()])]
+            flat = np.concatenate([part.reshape(-1) for part in parts])
+            total = flat if total is None else total + flat
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([list_array(total[None, :])], names=["s"])
+    return run
+
+
+def learn_jointly(rows: DataFrame, state: dict, steps: int, rate: float = 0.02, pull: float = 0.1, patience: int = 50) -> int:
+    """Improve centres, shapes and weights of ``state`` together; returns the number of steps kept.
+
+    ``rate`` is the size of a step of the basis; weights take a tenth of it.
+    ``pull`` draws all towards their start, so that few rows change them little. The steps end after ``patience`` ones without a gain on the
+    held-back rows, and the best ones count.
+    """
+    nf = len(feat.FEATURES)
+    factors = np.stack([np.linalg.cholesky(prec + 1e-9 * np.eye(nf)) for prec in state["prec"]])
+    start = [state["centers"], factors, state["w"], state["v"]]
+    params, best, least, kept = [x.copy() for x in start], start, math.inf, 0
+    mean, square = [np.zeros_like(x) for x in start], [np.zeros_like(x) for x in start]
+    schema = T.StructType([T.StructField("s", T.ArrayType(T.DoubleType()))])
+    for step in range(steps):
+        sums = rows.mapInArrow(_gradients(state, params), schema).agg(
+            Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray()
+        n, loss, n_held = sums[-3:]
+        if not n_held or not n:
+            break
+        if loss / n_held < least:
+            least, best, kept = loss / n_held, [x.copy() for x in params], step
+        elif step - kept >= patience:
+            break
+        at = 0
+        for i, x in enumerate(params):
+            grad = sums[at:at + x.size].reshape(x.shape) / n + pull * (1.0 if i < 2 else 0.1) * (x - start[i])
+            at += x.size
+            mean[i] = 0.9 * mean[i] + 0.1 * grad
+            square[i] = 0.99 * square[i] + 0.01 * grad * grad
+            size = np.sqrt(square[i] / (1 - 0.99 ** (step + 1))) + 1e-8
+            params[i] = x - rate * (1.0 if i < 2 else 0.1) * mean[i] / (1 - 0.9 ** (step + 1)) / size
+    centers, factors, w, v = best
+    state.update({"centers": centers, "prec": factors @ factors.transpose(0, 2, 1), "w": w, "v": v,
+                  "least_log_variance": LEAST_LOG_VARIANCE})
+    return kept
+
+
 def _products(cols) -> list:
     """Mean products of all pairs of columns, as ``p<i>_<j>``."""
     return [F.avg(a * b).alias(f"p{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
@@ -138,7 +229,7 @@ class GPzEstimator(PhotoZEstimator):
     algorithm = "gpz"
     defaults = {"nzbins": DEFAULT_POINTS, "n_basis": 50, "max_iter": 200, "tol": 1e-3, "seed": 87,
                 "ridge": 1e-3, "noise_ridge": 1e-2, "width": 1.0, "log_errors": True,
-                "weight_col": None}
+                "weight_col": None, "joint": True}
     model_class = GPzModel
 
     def _fit(self, dataset: DataFrame) -> GPzModel:
@@ -148,7 +239,10 @@ class GPzEstimator(PhotoZEstimator):
         weight = (F.col(p["weight_col"]).cast("double") if p["weight_col"] else F.lit(1.0)).alias("_weight")
         rows = feat.with_features(dataset, missing=None).select(*feat.FEATURES, *errs, F.col("redshift").cast("double"),
                                                   weight)
+        # Copies of a row are held back together.
+        rows = rows.withColumn("_held", (F.pmod(F.xxhash64(*feat.FEATURES, "redshift"), F.lit(5)) == 0) & F.lit(bool(p["joint"])))
         rows = rows.persist()
+        learned = rows.withColumn("_weight", F.when(F.col("_held"), 0.0).otherwise(F.col("_weight")))
         nf = len(feat.FEATURES)
         r = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("redshift").alias("zbar"),
                      *[F.avg(c).alias(c) for c in feat.FEATURES]).first()
@@ -186,7 +280,7 @@ class GPzEstimator(PhotoZEstimator):
         schema = T.StructType([T.StructField("s", T.ArrayType(T.DoubleType()))])
         last = float("inf")
         for it in range(int(p["max_iter"])):
-            part = rows.mapInArrow(_partial_sums(state, m), schema)
+            part = learned.mapInArrow(_partial_sums(state, m), schema)
             tot = part.agg(Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray()
             o = 0
             A = tot[o:o + m * m].reshape(m, m); o += m * m
@@ -206,10 +300,35 @@ class GPzEstimator(PhotoZEstimator):
             state.update({"w": w_new, "S": S_new, "v": v_new})
             if it > 2 and change < p["tol"]:
                 break
-        rows.unpersist()
         state["grid"] = np.asarray(even_grid(self.params_["nzbins"]))
         state["iterations"] = it + 1
+        if p["joint"]:
+            state["iterations"] += learn_jointly(rows, state, int(p["max_iter"]) - it - 1)
+            sums = learned.mapInArrow(_partial_sums(state, m), schema).agg(
+                Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray()
+            state["S"] = np.linalg.inv(sums[:m * m].reshape(m, m) + p["ridge"] * np.eye(m))
+            self._scale_variance(rows.where("_held"), state)
+        rows.unpersist()
         return GPzModel(dict(p), state)
 
+    def _scale_variance(self, held: DataFrame, state: dict) -> None:
+        """Scale both variances so that 68.27 % of the held-back rows lie within one standard deviation.
+
+        Few rows say little about this share, so they change the scale less.
+        """
+        model = GPzModel(dict(self.params_), state)
+        columns = model.inputs()
+
+        def run(batches):
+            for batch in batches:
+                out = model.kernel(np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(float) for c in columns]))
+                z = batch.column("redshift").to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays([pa.array(np.abs(z - out["z_mean"]) / out["z_std"])], names=["off"])
+        n, off = held.mapInArrow(run, "off double").agg(F.count("off"), F.percentile_approx("off", 0.6827, 100_000)).first()
+        if n and off > 0:
+            log_scale = 2 * math.log(off) * n / (n + 50)
+            state["S"] = state["S"] * math.exp(log_scale)
+            state["v"] = state["v"] + log_scale * (np.arange(len(state["v"])) == 0)
+
 
 register("gpz", GPzEstimator, GPzModel)

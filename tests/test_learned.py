@@ -49,3 +49,48 @@ def test_gpz_unit_weights_change_nothing(spark, sf001):
     plain = gpz.GPzEstimator(params={"max_iter": 5}).fit(rows)
     weighted = gpz.GPzEstimator(params={"max_iter": 5, "weight_col": "w"}).fit(rows.withColumn("w", F.lit(1.0)))
     assert np.allclose(plain.state["w"], weighted.state["w"])
+
+
+def test_gpz_gradients_are_those_of_the_likelihood():
+    """Against small steps in every direction, on made-up rows."""
+    import pyarrow as pa
+    from photospark.ml import features as feat
+    from photospark.ml import gpz
+    rng = np.random.default_rng(5)
+    nf, k, n = len(feat.FEATURES), 3, 40
+    columns = {c: rng.normal(size=n) for c in feat.FEATURES} | {c: rng.uniform(0.5, 2.0, n) for c in gpz.ERRORS}
+    columns[feat.FEATURES[2]][:5] = np.nan
+    batch = pa.RecordBatch.from_pydict(columns | {"redshift": rng.uniform(0, 2, n), "_weight": rng.uniform(0.5, 2, n),
+                                                  "_held": np.arange(n) % 5 == 0})
+    state = {"mu": np.zeros(nf), "white": np.eye(nf), "z_offset": 1.0, "log_errors": True}
+    start = [rng.normal(size=(k, nf)), np.eye(nf) + 0.1 * rng.normal(size=(k, nf, nf)), rng.normal(size=k + nf),
+             0.1 * rng.normal(size=k + nf + len(gpz.ERRORS))]
+
+    def sums(params, held=False):
+        rows = batch.set_column(batch.schema.names.index("_held"), "_held", pa.array([held] * n))
+        return np.array(next(gpz._gradients(state, params)([rows])).column(0)[0].as_py())
+    grad, at = sums(start), 0
+    for i, x in enumerate(start):
+        for place in list(np.ndindex(x.shape))[::7]:
+            moved = []
+            for step in (1e-5, -1e-5):
+                params = [y.copy() for y in start]
+                params[i][place] += step
+                moved.append(sums(params, held=True)[-2])
+            assert np.isclose(grad[at:at + x.size].reshape(x.shape)[place], (moved[0] - moved[1]) / 2e-5, rtol=1e-4, atol=1e-6)
+        at += x.size
+
+
+def test_gpz_joint_learning_beats_the_fixed_basis(spark, data_root):
+    """On held-out rows of the largest sample: a smaller error, and widths that fit it."""
+    import os
+    from photospark.ml import gpz
+    rows = estimation._training(spark, os.path.join(data_root, "sf0.1"), seed=87)
+    errors, within = [], []
+    for joint in (False, True):
+        model = gpz.GPzEstimator(params={"joint": joint}).fit(rows.filter("is_train"))
+        out = model.transform(rows.filter("NOT is_train")).select("redshift", "z_mean", "z_std").toPandas()
+        off = np.abs(out.z_mean - out.redshift)
+        errors.append(np.median(off / (1 + out.redshift)))
+        within.append(np.mean(off < out.z_std))
+    assert errors[1] < 0.95 * errors[0] and abs(within[1] - 0.6827) < 0.04, (errors, within)
