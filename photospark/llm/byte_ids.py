@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from photospark.llm.tables import giving_back
 from photospark.llm.token_ids import WordEncoder, _nothing, parts_of_words
 from photospark.llm.words import SPACES
 from photospark.session import ship_package
@@ -120,4 +121,4 @@ def with_byte_ids(docs: DataFrame, text: str = "text", ids: str = "ids", end_id:
                 column = pa.Array.from_buffers(pa.large_binary(), high - low, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(low, high - low) for c in batch.columns[:-1]), column.cast(pa.binary())], [*others, ids])
-    return docs.select(*others, text).mapInArrow(run, docs.select(others).schema.add(ids, "binary"))
+    return docs.select(*others, text).mapInArrow(giving_back(run), docs.select(others).schema.add(ids, "binary"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.llm.byte_ids import with_byte_ids
+from photospark.llm.tables import giving_back
 from photospark.llm.token_ids import spans
 from photospark.session import ship_package
 
@@ -35,8 +36,9 @@ class Limits:
     loss_tokens: int = 1024
 
 
-#: Pieces that may wait for the next block.
-WAITING = 4096
+#: Examples that are packed together, and pieces that may wait for the next block.
+BLOCK = 1000
+WAITING = 2000
 _OWN = ("start", "length", "total", "sequence_id", "offset")
 
 
@@ -169,13 +171,17 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), ids: str = "id
             number += int(new.sum())
             yield from send(table)
 
+        def blocks(batches):
+            for batch in batches:
+                for low in range(0, batch.num_rows, BLOCK):
+                    yield pa.Table.from_batches([batch.slice(low, BLOCK)])
+
         def send(table):
             table = table.set_column(table.column_names.index("ids"), "ids", table["ids"].cast(pa.binary()))
             yield from table.select(names).to_batches(max_chunksize=2000)
 
         rest = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in blocks(batches):
             data = table["ids"].combine_chunks().fill_null(b"").cast(pa.large_binary())
             data = data if isinstance(data, pa.Array) else pa.concat_arrays(data.chunks)
             length = np.diff(np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]) // 4
@@ -208,7 +214,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), ids: str = "id
                 length = rest["length"].to_numpy()
                 order, sequence = fill_sequences(length, length - rest["quiet"].to_numpy(), limits)
                 yield from placed(rest.take(pa.array(order)), sequence)
-    return rows.mapInArrow(run, schema.add("ids", "binary"))
+    return rows.mapInArrow(giving_back(run), schema.add("ids", "binary"))
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:
