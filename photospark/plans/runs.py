@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from photospark.operators import logs, runs
+from photospark.sources.mirrored import MirroredOutputs
 from photospark.sources.tables import read_table
 
 
@@ -27,6 +28,19 @@ def record_run_keys(keys: DataFrame, path: str) -> None:
     keys.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
+def prepare_resume(spark: SparkSession, data_dir: str, outputs_root: str, keys_path: str) -> int:
+    """Get queued runs ready to resume; returns how many unfinished outputs were moved out of the way.
+
+    The outputs of a run lie in ``outputs_root`` under its id. Unfinished ones
+    move to ``_replaced`` there, and the new run keys are recorded.
+    """
+    unfinished, keys = resume_actions(spark, data_dir)
+    paths = [f"{r.run_id}/{r.rel_path}" for r in unfinished.select("run_id", "rel_path").collect()]  # names only
+    moved = MirroredOutputs(spark, outputs_root).set_aside(paths)
+    record_run_keys(keys, keys_path)
+    return moved
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report row per batch run: span, files, output size, objects."""
     lines = read_table(spark, data_dir, "log_lines", ["log_file", "line_no", "line"])

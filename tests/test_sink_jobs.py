@@ -39,6 +39,18 @@ def test_resume_actions_and_records(spark, sf01):
     assert spark.read.parquet(os.path.join(folder, "keys")).count() == keys.count()
 
 
+def test_resuming_moves_unfinished_outputs_away(spark, sf01, tmp_path):
+    unfinished = [f"{r.run_id}/{r.rel_path}" for r in runs.unfinished_outputs(spark, sf01).collect()]
+    assert unfinished
+    for path in [*unfinished, "other/inprogress_kept"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("half")
+    assert runs.prepare_resume(spark, sf01, str(tmp_path), str(tmp_path / "keys")) == len(unfinished)
+    assert not any((tmp_path / path).exists() for path in unfinished)
+    assert (tmp_path / "other/inprogress_kept").exists()
+    assert spark.read.parquet(str(tmp_path / "keys")).count() > 0
+
+
 def test_tree_preprocessing_with_dust(spark, sf001):
     src = os.path.join(tempfile.mkdtemp(prefix="raw-"), "tree")
     read_table(spark, sf001, "catalog_objects").drop("source", "row_index") \
