@@ -3,6 +3,15 @@
 The automaton holds all pieces of a model file. It reads a text once; at each
 position its output links give every piece that ends there, and each of them
 relaxes the best score so far. Characters without a piece are spelled in bytes.
+
+A unigram model wants the path with the highest sum of scores. A BPE model
+merges neighbours instead, the best-ranked piece first. A path is what its
+merges give exactly if each two neighbours on it stay apart when merged on
+their own, so the search follows only such steps, and one piece is left at each
+position. The ids are those of the ``sentencepiece`` library, but
+for texts that hold the mark itself: it is spelled in bytes, so that decoding
+gives it back.
+
 Pieces hold the space mark only at their start, so a text falls into parts that
 are encoded on their own, each distinct one once.
 """
@@ -27,37 +36,39 @@ SPACE = "\u2581"
 _OWN_MARK = "\ud800"
 #: Parts that a Python worker remembers.
 REMEMBERED = 150_000
+#: Pairs of pieces that it remembers.
+REMEMBERED_PAIRS = 300_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
 def read_pieces(path: str | None = None) -> list[tuple[str, float, int]]:
     """(piece, score, byte value or -1) by id from a model file, by default ``PIECE_MODEL`` in ``$TOKENIZER_DIR``.
 
-    Control and unknown pieces are empty. The scores of a BPE model only rank
-    its pieces. They are turned into log-probabilities by Zipf's law, so that
-    the best path has few and frequent pieces.
+    Control and unknown pieces are empty.
     """
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    scores = [model.get_score(i) for i in range(model.get_piece_size())]
-    ranked = min(scores) < -1000
     out = []
-    for i, score in enumerate(scores):
+    for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
         byte = _BYTE.fullmatch(piece) if model.is_byte(i) else None
         if model.is_control(i) or model.is_unknown(i):
             piece = ""
-        if ranked:
-            score = -math.log(min(max(-score, 0.0), 1e6) + 2)
-        out.append((piece, score, int(byte[1], 16) if byte else -1))
+        out.append((piece, model.get_score(i), int(byte[1], 16) if byte else -1))
     return out
 
 
 class PieceEncoder:
+    """Encodes by a BPE model if all scores are whole numbers (ranks), else by a unigram model."""
+
     def __init__(self, pieces: list[tuple[str, float, int]]):
         import ahocorasick
+        self.ranks = {p: s for p, s, b in pieces if p and b < 0}
+        self.merges = all(s == int(s) for s in self.ranks.values())
+        self.apart: dict[tuple[int, int], bool] = {}
         self.automaton = ahocorasick.Automaton()
         self.bytes = {}
+        self.names = [p for p, _, _ in pieces]
         self.spelled = []
         low = 0.0
         for i, (piece, score, byte) in enumerate(pieces):
@@ -65,6 +76,7 @@ class PieceEncoder:
             if byte >= 0:
                 self.bytes[byte] = i
             elif piece:
+                score = 0.0 if self.merges else score
                 self.automaton.add_word(piece, (len(piece), score, i))
                 low = min(low, score)
         self.automaton.make_automaton()
@@ -75,15 +87,35 @@ class PieceEncoder:
         self.parts = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|\n")
         self.known: dict[str, tuple[int, ...]] = {}
 
+    def _merged(self, text: str) -> list[str]:
+        """Characters merged pair by pair: the best rank first, the leftmost of equals."""
+        out, ranks = list(text), self.ranks
+        while len(out) > 1:
+            rank, at = max((ranks.get(out[i] + out[i + 1], -math.inf), -i) for i in range(len(out) - 1))
+            if rank == -math.inf:
+                break
+            out[-at:2 - at] = [out[-at] + out[1 - at]]
+        return out
+
+    def _fits(self, before: int, piece: int) -> bool:
+        """Whether merging leaves the two pieces as they are; -1 stands for none, or a spelled character."""
+        fits = self.apart.get((before, piece))
+        if fits is None:
+            if len(self.apart) >= REMEMBERED_PAIRS:
+                self.apart.clear()
+            pair = [self.names[i] for i in (before, piece) if i >= 0]
+            fits = self.apart[before, piece] = self._merged("".join(pair)) == pair
+        return fits
+
     def encode_part(self, part: str) -> tuple[int, ...]:
         """Ids of the best path through one part."""
-        n = len(part)
+        n, free, fits = len(part), not self.merges, self._fits
         best, back, ids = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         if self.single.issuperset(part):  # no need to spell anything
             for end, (length, score, piece) in self.automaton.iter(part):
                 end += 1
                 score += best[end - length]
-                if score > best[end]:
+                if score > best[end] and (free or fits(ids[end - length], piece)):
                     best[end], back[end], ids[end] = score, end - length, piece
             out, end = [], n
             while end:
@@ -102,7 +134,7 @@ class PieceEncoder:
                 spell(end)
                 at = end
             score += best[end + 1 - length]
-            if score > best[end + 1]:
+            if score > best[end + 1] and (free or fits(ids[end + 1 - length], piece)):
                 best[end + 1], back[end + 1], ids[end + 1] = score, end + 1 - length, piece
         spell(n)
         out, end = [], n
