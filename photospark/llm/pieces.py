@@ -22,7 +22,9 @@ import math
 import os
 import re
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,7 @@ _OWN_MARK = "\ud800"
 REMEMBERED = 150_000
 #: Pairs of pieces that it remembers.
 REMEMBERED_PAIRS = 300_000
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -65,46 +68,56 @@ class PieceEncoder:
         import ahocorasick
         self.ranks = {p: s for p, s, b in pieces if p and b < 0}
         self.merges = all(s == int(s) for s in self.ranks.values())
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.pairs = 0
         self.automaton = ahocorasick.Automaton()
         self.bytes = {}
         self.names = [p for p, _, _ in pieces]
-        self.spelled = []
+        spelled = []
         low = 0.0
         for i, (piece, score, byte) in enumerate(pieces):
-            self.spelled.append(bytes([byte]) if byte >= 0 else piece.replace(SPACE, " ").encode())
+            spelled.append(bytes([byte]) if byte >= 0 else piece.replace(SPACE, " ").encode())
             if byte >= 0:
                 self.bytes[byte] = i
             elif piece:
                 score = 0.0 if self.merges else score
-                self.automaton.add_word(piece, (len(piece), score, i))
+                self.automaton.add_word(piece, (len(piece), score, i, {}))
                 low = min(low, score)
         self.automaton.make_automaton()
+        self.spelled = pa.array(spelled, pa.large_binary())
         self.byte_score = low - 10
         self.single = frozenset(p for p, _, b in pieces if len(p) == 1 and b < 0)
         # Line breaks stand alone if no longer piece holds one.
         alone = "\n" if not any("\n" in p and len(p) > 1 for p, _, _ in pieces) else ""
-        self.parts = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|\n")
+        # So do runs of letters if no piece joins a letter to anything but letters.
+        mixed = re.compile(f"[{_LETTERS}][^{_LETTERS}]|[^{SPACE}{_LETTERS}][{_LETTERS}]")
+        runs = f"[^{SPACE}{alone}]+" if any(map(mixed.search, self.ranks)) else f"(?:[{_LETTERS}]+|[^{SPACE}{alone}{_LETTERS}]+)"
+        self.parts = re.compile(f"{SPACE}*{runs}|{SPACE}+|\n")
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _merged(self, text: str) -> list[str]:
         """Characters merged pair by pair: the best rank first, the leftmost of equals."""
-        out, ranks = list(text), self.ranks
-        while len(out) > 1:
-            rank, at = max((ranks.get(out[i] + out[i + 1], -math.inf), -i) for i in range(len(out) - 1))
-            if rank == -math.inf:
-                break
-            out[-at:2 - at] = [out[-at] + out[1 - at]]
+        out, rank = list(text), self.ranks.get
+        ranks = [rank(a + b, -math.inf) for a, b in zip(out, out[1:])]
+        while ranks and (top := max(ranks)) > -math.inf:
+            at = ranks.index(top)
+            out[at:at + 2] = [out[at] + out[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = rank(out[i] + out[i + 1], -math.inf)
         return out
 
-    def _fits(self, before: int, piece: int) -> bool:
-        """Whether merging leaves the two pieces as they are; -1 stands for none, or a spelled character."""
-        fits = self.apart.get((before, piece))
-        if fits is None:
-            if len(self.apart) >= REMEMBERED_PAIRS:
-                self.apart.clear()
-            pair = [self.names[i] for i in (before, piece) if i >= 0]
-            fits = self.apart[before, piece] = self._merged("".join(pair)) == pair
+    def _fits(self, before: int, piece: int, after: dict[int, bool]) -> bool:
+        """Whether merging leaves the two pieces as they are; -1 stands for none, or a spelled character.
+
+        ``after`` remembers what is known of the piece by the one before it.
+        """
+        if self.pairs >= REMEMBERED_PAIRS:
+            for *_, known in self.automaton.values():
+                known.clear()
+            self.pairs = 0
+        self.pairs += 1
+        pair = [self.names[i] for i in (before, piece) if i >= 0]
+        fits = after[before] = self._merged("".join(pair)) == pair
         return fits
 
     def encode_part(self, part: str) -> tuple[int, ...]:
@@ -112,11 +125,15 @@ class PieceEncoder:
         n, free, fits = len(part), not self.merges, self._fits
         best, back, ids = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         if self.single.issuperset(part):  # no need to spell anything
-            for end, (length, score, piece) in self.automaton.iter(part):
+            for end, (length, score, piece, after) in self.automaton.iter(part):
                 end += 1
-                score += best[end - length]
-                if score > best[end] and (free or fits(ids[end - length], piece)):
-                    best[end], back[end], ids[end] = score, end - length, piece
+                start = end - length
+                score += best[start]
+                if score > best[end]:
+                    before = ids[start]
+                    fit = free or after.get(before)
+                    if fit or fit is None and fits(before, piece, after):
+                        best[end], back[end], ids[end] = score, start, piece
             out, end = [], n
             while end:
                 out.append(ids[end])
@@ -129,13 +146,17 @@ class PieceEncoder:
                 cost = best[i] + self.byte_score * len(part[i].encode("utf-8", "surrogatepass"))
                 if cost > best[i + 1]:
                     best[i + 1], back[i + 1], ids[i + 1] = cost, i, -1
-        for end, (length, score, piece) in self.automaton.iter(part):
+        for end, (length, score, piece, after) in self.automaton.iter(part):
             if end > at:  # all pieces that end before are known
                 spell(end)
                 at = end
-            score += best[end + 1 - length]
-            if score > best[end + 1] and (free or fits(ids[end + 1 - length], piece)):
-                best[end + 1], back[end + 1], ids[end + 1] = score, end + 1 - length, piece
+            start = end + 1 - length
+            score += best[start]
+            if score > best[end + 1]:
+                before = ids[start]
+                fit = free or after.get(before)
+                if fit or fit is None and fits(before, piece, after):
+                    best[end + 1], back[end + 1], ids[end + 1] = score, start, piece
         spell(n)
         out, end = [], n
         while end:
@@ -165,10 +186,13 @@ class PieceEncoder:
             out += ids
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids, without the space that was put before it."""
-        spelled = self.spelled
-        return b"".join([spelled[i] for i in ids])[1:].decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts of lists of ids, each without the space that was put before it; null gives an empty one."""
+        spelled = self.spelled.take(ids.flatten())
+        at = np.frombuffer(spelled.buffers()[1], np.int64) if len(spelled) else np.zeros(1, np.int64)
+        ends = at[np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())].tolist()
+        data = memoryview(spelled.buffers()[2] or b"")
+        return [str(data[start + 1:end], "utf-8", "replace") for start, end in zip([0, *ends], ends)]
 
 
 _encoders: dict[int, PieceEncoder] = {}
@@ -229,8 +253,8 @@ def decode_pieces(coded: DataFrame, ids: str = "piece_ids", path: str | None = N
         for batch in batches:
             for low in range(0, batch.num_rows, 500):
                 part = batch.slice(low, 500)
-                texts = [encoder.decode(x) if x else "" for x in part.column(len(others)).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.string())], schema.names)
+                texts = pa.array(encoder.decode(part.column(len(others))), pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], texts], schema.names)
     return coded.select(*others, ids).mapInArrow(run, schema)
 
 
