@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 
 import pyarrow as pa
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from photospark.llm.labelled_pages import PAGES
 from photospark.session import ship_package
 
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
+#: The start of a comment or declaration, or a tag as far as no quoted value holds a ">".
+_MARKUP = re.compile(r"""<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^">]*+"|'[^'>]*+')*+)(>?))""")
+_STOP = re.compile("""[>"']""")
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
@@ -54,10 +55,55 @@ class _Element:
         self.tag, self.attributes, self.parent, self.length, self.linked = tag, attributes, parent, 0, 0
 
 
+class _Markup:
+    """Finds the markup of a page, in time that grows with its length only."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.unclosed: set[int] = set()
+
+    def _tag_end(self, start: int) -> int:
+        """Where the tag with attributes from ``start`` ends: at the first ">" outside of quotes, else at the first one."""
+        page, at, opened = self.page, start, []
+        while stop := _STOP.search(page, at):
+            if stop[0] == ">":
+                return stop.start()
+            if stop.start() in self.unclosed:
+                break
+            opened.append(stop.start())
+            at = page.find(stop[0], stop.end()) + 1
+            if not at:
+                break
+        self.unclosed.update(opened)
+        return page.find(">", start)
+
+    def after(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """(start, end, slash of an end tag, tag, attributes) of the next markup; comments have no tag."""
+        page = self.page
+        m = _MARKUP.search(page, at)
+        if m is None:
+            return None
+        if m[4]:
+            return m.start(), m.end(), m[1], m[2].lower(), m[3]
+        start = m.start()
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            return start, end + 3 if end >= 0 else len(page), "", "", ""
+        if not m[2]:
+            if (end := page.find(">", start)) >= 0:
+                return start, end + 1, "", "", ""
+        elif (end := self._tag_end(m.end(2))) >= 0:
+            return start, end + 1, m[1], m[2].lower(), page[m.end(2):end]
+        start = page.find("<!--", start)  # no other markup can end
+        return (start, len(page), "", "", "") if start >= 0 else None
+
+
 def parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
     """The elements in page order, parents first, and (element, text) pieces; hidden content is left out."""
     elements, pieces, open_ = [_Element("html", "", -1)], [], [0]
     at, links = 0, 0
+    depths: dict[str, list[int]] = defaultdict(list)  # of the open elements, by tag
+    page_names = []
 
     def add(text):
         if text:
@@ -72,69 +118,71 @@ def parse(page: str) -> tuple[list[_Element], list[tuple[int, str]]]:
         nonlocal links
         for i in open_[depth:]:
             links -= elements[i].tag == "a"
+            depths[elements[i].tag].pop()
         block = any(elements[i].tag not in INLINE for i in open_[depth:])
         del open_[depth:]
         if block:
             pieces.append((open_[-1], " "))
 
-    skip, head_end = None, 0
-    for m in _MARKUP.finditer(page):
-        if m.start() < at:
-            continue
+    def nearest(tags):
+        return max((depths[t][-1] for t in tags if depths[t]), default=0)
+
+    skip, head_end, head_known = None, 0, 0
+    markup = _Markup(page)
+    while found := markup.after(at):
+        start, end, slash, tag, attributes = found
         if skip is None:
-            add(page[at:m.start()])
-        at = m.end()
-        if m[2] is None:
+            add(page[at:start])
+        at = end
+        if not tag:
             continue
-        tag = m[2].lower()
         if skip is not None:
             if tag == skip[0]:
-                skip = (tag, skip[1] + (-1 if m[1] else 1)) if skip[1] > 1 or not m[1] else None
+                skip = (tag, skip[1] + (-1 if slash else 1)) if skip[1] > 1 or not slash else None
             continue
-        if m[1]:
-            for depth in range(len(open_) - 1, 0, -1):
-                if elements[open_[depth]].tag == tag:
-                    close(depth)
-                    break
+        if slash:
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
         if tag == "head":
             # All that may stand in a head is hidden or void, so its own end, which may be left out, doesn't matter.
-            end = _HEAD_END.search(page, at)
-            head_end = end.start() if end else 0
+            if at > head_known:
+                end = _HEAD_END.search(page, at)
+                head_end, head_known = (end.start(), end.start()) if end else (0, len(page))
             continue
         if tag in HIDDEN:
             if tag in _RAW:
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-                if at < head_end and (end is None or tag == "title" and end.start() > head_end):
+                last = re.compile(rf"</{tag}\b", re.I).search(page, at)
+                end = page.find(">", last.end()) + 1 if last else 0
+                if at < head_end and (not end or tag == "title" and last.start() > head_end):
                     at = head_end  # left open in the head
                 else:
-                    at = end.end() if end else len(page)
-            elif not m[3].endswith("/"):
+                    at = end or len(page)
+            elif not attributes.endswith("/"):
                 skip = (tag, 1)
             continue
         if tag in VOID:
             pieces.append((open_[-1], " " if tag in ("br", "hr") else ""))
             continue
         if tag in ("html", "body"):
-            elements[0].attributes += m[3]
+            page_names.append(attributes)
             continue
         if tag not in INLINE:
-            ends = next((d for d in range(len(open_) - 1, 0, -1) if elements[open_[d]].tag == "p"), None)
-            if ends is None and tag in _ENDS:
-                for d in range(len(open_) - 1, 0, -1):
-                    if tag in _ENDS.get(elements[open_[d]].tag, ()):
-                        ends = d
-                        break
-                    if elements[open_[d]].tag in ("ul", "ol", "dl", "table"):
-                        break
-            if ends is not None:
+            ends = nearest(["p"])
+            if not ends and tag in _ENDS:
+                ends = nearest([t for t, starts in _ENDS.items() if tag in starts])
+                if ends < nearest(["ul", "ol", "dl", "table"]):
+                    ends = 0
+            if ends:
                 close(ends)
             pieces.append((open_[-1], " "))
-        elements.append(_Element(tag, m[3], open_[-1]))
+        elements.append(_Element(tag, attributes, open_[-1]))
+        depths[tag].append(len(open_))
         open_.append(len(elements) - 1)
         links += tag == "a"
     if skip is None:
         add(page[at:])
+    elements[0].attributes = "".join(page_names)
     for element in reversed(elements[1:]):
         elements[element.parent].length += element.length
         elements[element.parent].linked += element.linked

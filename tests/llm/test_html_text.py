@@ -1,5 +1,7 @@
 """Main text of small made-up pages that the model was not trained on."""
 
+import time
+
 import pytest
 
 from photospark.llm.html_text import MainTextModel, extract_main_text
@@ -46,6 +48,25 @@ def test_marginals_equal_enumeration():
     assert model.marginals(elements) == pytest.approx([m / total for m in main])
 
 
+@pytest.mark.parametrize("part", ["<div>", "<div><p>a", "<li><b>a", "<a ", "<a x='y\" ", "<title", "<head>", "<i></x>", "<body a>", "</script", "<!--", "<!x"])
+def test_long_broken_pages(part):
+    """Made-up pages of a megabyte that never close what they open."""
+    started = time.process_time()
+    MainTextModel().main_text("<body>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 15  # a few seconds at most; hours if time grew with the square
+
+
+def test_markup_in_odd_places():
+    from photospark.llm.html_text import parse
+
+    def text(page):
+        return " ".join("".join(t for _, t in parse(page)[1]).split())
+    assert text("a<script>if (x) '<!--'</script>b") == "ab"
+    assert text("<!-- never closed <p>a") == ""
+    assert text("<a title='1 > 0'>a</a> <a title=\"b>c</a> 1 < 2") == "a c 1 < 2"
+    assert text("a <b") == "a <b"
+
+
 def test_table(spark):
     rows = [(1, "u", next(iter(PAGES)), 5), (2, None, None, 5), (None, "u", "", None)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
