@@ -123,22 +123,22 @@ class PieceEncoder:
     def encode_part(self, part: str) -> tuple[int, ...]:
         """Ids of the best path through one part."""
         n, free, fits = len(part), not self.merges, self._fits
-        best, back, ids = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
-        if self.single.issuperset(part):  # no need to spell anything
-            for end, (length, score, piece, after) in self.automaton.iter(part):
+        if self.merges and self.single.issuperset(part):  # nothing to spell, and no scores to compare
+            ids = [-1] * (n + 1)
+            for end, (length, _, piece, after) in self.automaton.iter(part):
                 end += 1
-                start = end - length
-                score += best[start]
-                if score > best[end]:
-                    before = ids[start]
-                    fit = free or after.get(before)
+                if ids[end] < 0:
+                    before = ids[end - length]
+                    fit = after.get(before)
                     if fit or fit is None and fits(before, piece, after):
-                        best[end], back[end], ids[end] = score, start, piece
+                        ids[end] = piece
             out, end = [], n
             while end:
                 out.append(ids[end])
-                end = back[end]
-            return tuple(reversed(out))
+                end -= len(self.names[ids[end]])
+            out.reverse()
+            return tuple(out)
+        best, back, ids = [0.0] + [-math.inf] * n, [0] * (n + 1), [-1] * (n + 1)
         at = 0
 
         def spell(upto):
