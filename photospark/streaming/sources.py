@@ -1,9 +1,9 @@
 """Streaming sources: tables whose files land in a folder over time.
 
-A table ``name`` is the set of files ``<name>*.parquet`` in a landing
-folder; each new file is picked up once (the file source records what it
-has read in the query's checkpoint, so a restarted query neither loses nor
-repeats files).
+A table ``name`` is everything named ``<name>*.parquet`` in a landing folder:
+single files, and folders of part files as Spark writes them. Each new file is
+picked up once (the file source records what it has read in the query's
+checkpoint, so a restarted query neither loses nor repeats files).
 """
 
 from __future__ import annotations
@@ -16,22 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from photospark.session import checkpoint_dir
 
 
-def table_pattern(name: str) -> str:
-    return f"{name}*.parquet"
+def table_pattern(folder: str, name: str) -> str:
+    return os.path.join(folder, f"{name}*.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the files of table ``name`` in ``folder``."""
-    schema = spark.read.option("pathGlobFilter", table_pattern(name)).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_pattern(name))
+    reader = spark.readStream.schema(static_table(spark, folder, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_pattern(folder, name))
 
 
 def static_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.option("pathGlobFilter", table_pattern(name)).parquet(folder)
+    return spark.read.parquet(table_pattern(folder, name))
 
 
 def state_folder(spark: SparkSession, name: str) -> str:

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 
 from helpers import compare_rows
 from photospark.plans import logs as log_jobs
+from photospark.streaming import catalog as stream_catalog
+from photospark.streaming import histogram as stream_histogram
 from photospark.streaming import pool as stream_pool
 from photospark.streaming import tasks as stream_tasks
 
@@ -94,7 +96,6 @@ def test_histogram_resumes_without_double_counting(spark, sf01):
 
 def test_catalog_estimates_resume(spark, sf001):
     from photospark.plans import estimation
-    from photospark.streaming import catalog as stream_catalog
     folder = tempfile.mkdtemp(prefix="landing-")
     pq.write_table(pq.read_table(os.path.join(sf001, "sed_templates.parquet")),
                    os.path.join(folder, "sed_templates.parquet"))
@@ -111,3 +112,22 @@ def test_catalog_estimates_resume(spark, sf001):
     got = stream_catalog.read_catalog_estimates(spark, out).select("source", "objectId", "zmode")
     want = estimation.template_fit(spark, sf001).select("source", "objectId", "zmode")
     assert compare_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def _as_folders(spark, data_dir, *tables):
+    """A landing folder whose tables are folders of part files."""
+    folder = tempfile.mkdtemp(prefix="landing-")
+    for table in tables:
+        rows = spark.read.parquet(os.path.join(data_dir, f"{table}.parquet"))
+        rows.repartition(2).write.parquet(os.path.join(folder, f"{table}.parquet"))
+    return folder
+
+
+def _same_from_folders(spark, data_dir, query, *tables):
+    got, want = ([tuple(r) for r in query(spark, where).collect()]
+                 for where in (_as_folders(spark, data_dir, *tables), data_dir))
+    return bool(want) and compare_rows(got, want) is None
+
+
+def test_catalog_estimates_from_folders_of_part_files(spark, sf001):
+    assert _same_from_folders(spark, sf001, stream_catalog.stream_catalog_estimates, "catalog_objects", "sed_templates")
