@@ -131,3 +131,7 @@ def _same_from_folders(spark, data_dir, query, *tables):
 
 def test_catalog_estimates_from_folders_of_part_files(spark, sf001):
     assert _same_from_folders(spark, sf001, stream_catalog.stream_catalog_estimates, "catalog_objects", "sed_templates")
+
+
+def test_pool_concurrency_from_folders_of_part_files(spark, sf001):
+    assert _same_from_folders(spark, sf001, stream_pool.stream_pool_concurrency, "log_lines")
