@@ -135,3 +135,7 @@ def test_catalog_estimates_from_folders_of_part_files(spark, sf001):
 
 def test_pool_concurrency_from_folders_of_part_files(spark, sf001):
     assert _same_from_folders(spark, sf001, stream_pool.stream_pool_concurrency, "log_lines")
+
+
+def test_zmode_histogram_from_folders_of_part_files(spark, sf001):
+    assert _same_from_folders(spark, sf001, stream_histogram.stream_zmode_histogram, "pdf_files", "pdf_estimates")
