@@ -139,3 +139,7 @@ def test_pool_concurrency_from_folders_of_part_files(spark, sf001):
 
 def test_zmode_histogram_from_folders_of_part_files(spark, sf001):
     assert _same_from_folders(spark, sf001, stream_histogram.stream_zmode_histogram, "pdf_files", "pdf_estimates")
+
+
+def test_task_monitor_from_folders_of_part_files(spark, sf001):
+    assert _same_from_folders(spark, sf001, stream_tasks.stream_task_monitor, "log_lines")
