@@ -5,9 +5,10 @@ Its product with its own transpose holds the number of shingles that any two
 documents share. Only few entries matter, so the product is done in blocks:
 
 1. Documents with equal shingle sets become one row.
-2. Pairs that can't reach the similarity by their sizes are discarded: similar
-   sets must agree in a whole column block (:mod:`photospark.llm.blocks`).
-   Rows that agree in a block form neighbourhoods.
+2. Pairs that can't reach the similarity are discarded: similar sets must agree
+   in a whole column block (:mod:`photospark.llm.blocks`). Of the rows that agree
+   in one, pairs whose sketches differ too much only share a passage and are
+   discarded too. The pairs left over form neighbourhoods.
 3. Each neighbourhood is cut into tiles of bounded size. A task multiplies two
    tiles, accumulates the overlap counts and keeps the pairs above the bound.
    It returns link counts and a spanning forest, never the pairs themselves.
@@ -23,19 +24,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from photospark.llm.blocks import block_signatures, sorted_sets
+from photospark.llm.blocks import block_signatures, may_be_similar, sketches, sorted_sets
 from photospark.llm.tables import Scratch, connected_components, giving_back, rows_that_may_match
 from photospark.llm.words import mix, shingles, text_slices
 from photospark.session import ship_package
 
-#: Shingles found in more than this share of the documents are left out of the
-#: column blocks (not out of the overlap counts). There can be at most
-#: (shingles per document / share) of them, whatever the number of documents.
-FREQUENT_SHARE = 0.002
+#: Shingles found in more documents than this are left out of the column blocks
+#: (not out of the overlap counts), the most frequent ones first.
+FREQUENT_DOCS = 64
+MOST_FREQUENT = 1_000_000
 #: Shingles that a task counts at a time to find frequent ones.
 COUNTED_SHINGLES = 4_000_000
+#: Signatures that a task holds at a time.
+HELD_SIGNATURES = 500_000
+#: Up to this many rows that agree in a block are compared as pairs. More of them
+#: stay together and are compared in tiles.
+PAIRED_ROWS = 64
 #: Shingles in a tile; a task holds two tiles.
 TILE_SHINGLES = 1_000_000
+#: Rows in a tile. Its dense product grows with their square.
+TILE_ROWS = 4_000
 #: Columns with at most this many documents are multiplied as pairs, others as dense columns.
 SPARSE_COLUMN = 16
 
@@ -55,59 +63,118 @@ def _digests(values, first):
 
 
 def _profiles(width):
-    def often(found, n_docs):
-        """Shingles found in many of the last documents."""
-        values, counts = np.unique(np.concatenate(found), return_counts=True)
-        many = counts >= max(3, n_docs * FREQUENT_SHARE / 2)
+    names = ["doc_id", "n_shingles", "node", "sketch", "shingle", "n_docs"]
+
+    def often(found):
+        """Shingles, by their first 32 bits, that several of the last documents have."""
+        heads = np.concatenate(found)
+        heads.sort()
+        at = np.flatnonzero(np.concatenate([[True], heads[1:] != heads[:-1]]))
+        counts = np.diff(np.append(at, len(heads)))
+        many = counts >= 3
         none = pa.nulls(int(many.sum()), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(values[many].view(np.int64)), pa.array(counts[many])],
-            ["doc_id", "n_shingles", "node", "shingle", "n_docs"])
+            [none, none, none, pa.nulls(len(none), pa.binary()), pa.array(heads[at[many]].astype(np.int64)),
+             pa.array(counts[many])], names)
 
     def run(batches):
-        found, held, n_docs = [], 0, 0
+        found, held = [], 0
         for batch in batches:
             ids = batch.column(0)
             for low, high, values, first in _sets(batch.column(1), width):
                 size = high - low
-                found.append(values)
-                held, n_docs = held + len(values), n_docs + size
+                found.append((values >> np.uint64(32)).astype(np.uint32))
+                held += len(values)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(low, size), pa.array(np.diff(first)), pa.array(_digests(values, first)),
-                     pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())],
-                    ["doc_id", "n_shingles", "node", "shingle", "n_docs"])
+                     sketches(values, first), pa.nulls(size, pa.int64()), pa.nulls(size, pa.int64())], names)
                 if held > COUNTED_SHINGLES:
-                    yield often(found, n_docs)
-                    found, held, n_docs = [], 0, 0
-        if found:
-            yield often(found, n_docs)
+                    yield often(found)
+                    found, held = [], 0
+        if held:
+            yield often(found)
     return run
 
 
+def _combined(nodes, signatures):
+    """Signatures of some sets, each once, so that copies are not shuffled."""
+    node, signature = np.concatenate(nodes), np.concatenate(signatures)
+    order = np.lexsort((node, signature))
+    node, signature = node[order], signature[order]
+    again = np.zeros(len(node), dtype=bool)
+    again[1:] = (signature[1:] == signature[:-1]) & (node[1:] == node[:-1])
+    return pa.RecordBatch.from_arrays([pa.array(signature[~again]), pa.array(node[~again])], ["signature", "node"])
+
+
 def _postings(width, percent, frequent):
     def run(batches):
+        nodes, signatures, held = [], [], 0
         for batch in batches:
-            nodes, signatures = [], []
             for _, _, values, first in _sets(batch.column(0), width):
                 owner, signature = block_signatures(values, first, percent, frequent.value)
                 signatures.append(signature.view(np.int64))
                 nodes.append(_digests(values, first)[owner])
-            if not nodes:
-                continue
-            node, signature = np.concatenate(nodes), np.concatenate(signatures)
-            # Combine before the shuffle: of the sets of this batch that share a
-            # signature, one stands for all, and the others get a key with it alone.
-            order = np.lexsort((node, signature))
-            node, signature = node[order], signature[order]
-            new = np.ones(len(node), dtype=bool)
-            new[1:] = signature[1:] != signature[:-1]
-            head = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
-            other = np.unique(np.stack([head[~new], node[~new]], 1), axis=0)
-            other = other[other[:, 0] != other[:, 1]]
-            key = mix(other[:, 0].view(np.uint64) * np.uint64(3) + mix(other[:, 1].view(np.uint64))).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([signature[new], key, key])),
-                 pa.array(np.concatenate([node[new], other[:, 0], other[:, 1]]))], ["signature", "node"])
+                held += len(owner)
+                if held > HELD_SIGNATURES:
+                    yield _combined(nodes, signatures)
+                    nodes, signatures, held = [], [], 0
+        if held:
+            yield _combined(nodes, signatures)
+    return run
+
+
+def _candidates(batches):
+    """Pairs (a, b, chained) of rows with a common signature, from rows sorted by signature and node.
+
+    Small groups give all their pairs. In larger ones each row is chained to the one before.
+    """
+    def paired(signature, node):
+        start = np.flatnonzero(np.diff(signature, prepend=signature[:1] ^ 1))
+        count = np.diff(np.append(start, len(node)))
+        pairs = [np.zeros((0, 2), dtype=np.int64)]
+        for size in np.unique(count[(count > 1) & (count <= PAIRED_ROWS)]):
+            a, b = np.triu_indices(size, 1)
+            rows = start[count == size][:, None]
+            pairs.append(np.stack([node[rows + a].ravel(), node[rows + b].ravel()], 1))
+        chained = np.repeat(count > PAIRED_ROWS, count)
+        chained[start] = False
+        at = np.flatnonzero(chained)
+        return np.concatenate(pairs), np.stack([node[at - 1], node[at]], 1)
+
+    def told(pairs, chained):
+        pairs = np.unique(pairs, axis=0)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()), pa.array(np.full(len(pairs), chained))],
+            ["a", "b", "chained"])
+
+    signature = node = np.zeros(0, dtype=np.int64)
+    for batch in batches:
+        signature = np.concatenate([signature, batch.column(0).to_numpy()])
+        node = np.concatenate([node, batch.column(1).to_numpy()])
+        if not len(node):
+            continue
+        new = np.ones(len(node), dtype=bool)
+        new[1:] = (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])
+        signature, node = signature[new], node[new]
+        # The last group may go on in the next batch. If it is large already, its last rows are enough.
+        last = int(np.searchsorted(signature, signature[-1]))
+        for pairs, chained in zip(paired(signature[:last], node[:last]), (False, True)):
+            yield told(pairs, chained)
+        signature, node = signature[last:], node[last:]
+        if len(node) > 2 * PAIRED_ROWS:
+            yield told(paired(signature, node)[1], True)
+            signature, node = signature[-PAIRED_ROWS - 1:], node[-PAIRED_ROWS - 1:]
+    for pairs, chained in zip(paired(signature, node), (False, True)):
+        yield told(pairs, chained)
+
+
+def _close(percent):
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                sizes = [batch.column(k).to_numpy() for k in (2, 3)]
+                good = may_be_similar(*sizes, batch.column(4), batch.column(5), percent)
+                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(good))
     return run
 
 
@@ -223,24 +290,30 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     scratch = Scratch(spark, "shingle-groups")
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     profiles = scratch.save(docs.mapInArrow(
-        giving_back(_profiles(width)), "doc_id long, n_shingles long, node long, shingle long, n_docs long"))
+        giving_back(_profiles(width)), "doc_id long, n_shingles long, node long, sketch binary, shingle long, n_docs long"))
     rows = profiles.where("n_shingles is not null")
-    n_docs = rows.count()
     frequent = (profiles.where("shingle is not null").groupBy("shingle").agg(F.sum("n_docs").alias("n"))
-                .where(F.col("n") >= max(4, FREQUENT_SHARE * n_docs)).select("shingle").toArrow()["shingle"])
-    frequent = spark.sparkContext.broadcast(np.sort(frequent.to_numpy().view(np.uint64)))
+                .where(F.col("n") > FREQUENT_DOCS).orderBy(F.desc("n")).limit(MOST_FREQUENT).select("shingle").toArrow()["shingle"])
+    frequent = spark.sparkContext.broadcast(np.sort(frequent.to_numpy().astype(np.uint32)))
 
     sets = rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"))
     postings = docs.where("doc_id is not null").select("text").mapInArrow(
         giving_back(_postings(width, percent, frequent)), "signature long, node long")
-    before = F.lag("node").over(_ordered("signature", "node"))
-    near = postings.select("node", before.alias("before")).where("before <> node").select(
-        F.col("node").alias("a"), F.col("before").alias("b"))
+    pairs = scratch.save(postings.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(
+        giving_back(_candidates), "a long, b long, chained boolean"))
+    sketch = scratch.save(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")))
+    for side in ("a", "b"):
+        of_side = sketch.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+        compared = (pairs.where("not chained").select("a", "b").distinct() if side == "a" else compared).join(of_side, side)
+    close = compared.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(_close(percent), "a long, b long")
+    near = close.unionByName(pairs.where("chained").select("a", "b"))
     near = connected_components(near, scratch)
 
     members = scratch.save(near.join(sets, "node"))
-    tiles = members.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
+    tiles = members.groupBy("component").agg(F.ceil(F.greatest(
+        F.sum("n") / TILE_SHINGLES, F.count("*") / TILE_ROWS)).alias("tiles"))
     bins = int(members.agg(F.sum("n")).first()[0] or 0) // TILE_SHINGLES + 1
     small = F.col("tiles") == 1
     tile = F.when(small, F.lit(0)).otherwise(F.pmod(F.xxhash64("node"), "tiles"))
@@ -267,11 +340,6 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.when(alone, F.lit(0).cast("long")).otherwise(F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
 
 
-def _ordered(key: str, order: str):
-    from pyspark.sql import Window
-    return Window.partitionBy(key).orderBy(order)
-
-
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group: the one with the smallest doc_id, once.
 

@@ -79,3 +79,16 @@ def test_different_texts_with_one_id_both_stay(spark):
     rows = [(1, "a b c d e f"), (1, "u v w x y z"), (2, "a b c d e f"), (1, "u v w x y z"), (3, "k l m n o p"), (3, None)]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == [(1, "a b c d e f"), (1, "u v w x y z"), (3, "k l m n o p"), (3, None)]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    passages = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(50)) for _ in range(81)]
+    rows = [(i, f"{passages[i]} {passages[i + 1]}") for i in range(80)]
+    compared = []
+    fetch = shingle_join.rows_that_may_match
+    monkeypatch.setattr(shingle_join, "rows_that_may_match",
+                        lambda docs, doc_id, ids: compared.append(ids.count()) or fetch(docs, doc_id, ids))
+    got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert compared == [0]
+    assert sorted((r.doc_id, r.component_id, r.n_links) for r in got) == [(i, i, 0) for i in range(80)]
