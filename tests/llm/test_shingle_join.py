@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from photospark.llm import shingle_join
@@ -92,3 +94,14 @@ def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
     got = shingle_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert compared == [0]
     assert sorted((r.doc_id, r.component_id, r.n_links) for r in got) == [(i, i, 0) for i in range(80)]
+
+
+def test_large_groups_are_chained_across_batches():
+    size = 5 * shingle_join.PAIRED_ROWS
+    signature = np.concatenate([[1, 1, 1, 2], np.full(size, 3), [4, 4]])
+    node = np.concatenate([[7, 7, 8, 9], np.arange(size) + 100, [5, 6]])
+    for step in (1, 7, 100, 1000):
+        batches = [pa.RecordBatch.from_arrays([pa.array(signature[k:k + step]), pa.array(node[k:k + step])], ["signature", "node"])
+                   for k in range(0, len(node), step)]
+        found = {tuple(row.values()) for batch in shingle_join._candidates(batches) for row in batch.to_pylist()}
+        assert found == {(7, 8, False), (5, 6, False)} | {(k, k + 1, True) for k in range(100, 99 + size)}
