@@ -4,10 +4,11 @@ Training makes ``n_copies`` copies of the labelled rows, each magnitude
 moved by its error times a Gaussian draw (seeded by the row's values, so
 the copies do not depend on partitioning), and grows a small MLlib random
 forest on each copy. The redshifts that fall in every leaf are counted per
-redshift bin with one Spark aggregation; these leaf histograms are the
-model. Estimation runs the forests in the JVM to get each object's leaf in
-every tree, then one Arrow kernel adds up the histograms of those leaves,
-smooths them and normalises the result.
+redshift bin with one Spark aggregation per forest; these leaf histograms are
+the model. They reach the driver as Arrow columns and are kept in the smallest
+integer types that hold them. Estimation runs the forests in the JVM to get
+each object's leaf in every tree, then one Arrow kernel adds up the broadcast
+histograms of those leaves, smooths them and normalises the result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,26 +63,24 @@ class TPZModel(PhotoZModel):
     def kernel(self, X):
         raise NotImplementedError
 
-    def _leaf_kernel(self):
-        s = self.state
-        offsets = s["tree_offset"].astype(np.int64)
-        indptr = s["indptr"].astype(np.int64)
-        zbin = s["zbin"].astype(np.int64)
-        count = s["count"].astype(float)
-        smooth = s["smooth"]
-        grid = np.asarray(s["grid"], dtype=float)
+    def _leaf_kernel(self, spark: SparkSession):
+        offsets = self.state["tree_offset"].astype(np.int64)
+        smooth = self.state["smooth"]
+        grid = np.asarray(self.state["grid"], dtype=float)
         nz = len(grid)
+        tables = spark.sparkContext.broadcast({k: self.state[k] for k in ("indptr", "zbin", "count")})
 
         def run(leaves: np.ndarray) -> dict:
+            indptr, zbin, count = (tables.value[k] for k in ("indptr", "zbin", "count"))
             n = leaves.shape[0]
             hist = np.zeros((n, nz))
             for t in range(leaves.shape[1]):
                 key = offsets[t] + leaves[:, t].astype(np.int64)
-                lo, hi = indptr[key], indptr[key + 1]
+                lo, hi = indptr[key].astype(np.int64), indptr[key + 1].astype(np.int64)
                 lens = hi - lo
                 rows = np.repeat(np.arange(n), lens)
                 idx = np.repeat(lo - np.cumsum(lens) + lens, lens) + np.arange(lens.sum())
-                np.add.at(hist, (rows, zbin[idx]), count[idx])
+                np.add.at(hist, (rows, zbin[idx].astype(np.int64)), count[idx].astype(float))
             pdf = normalise_rows(rowdot(hist, smooth), grid)
             return {"zmode": grid[np.argmax(pdf, axis=1)], "yvals": pdf}
         return run
@@ -97,7 +97,7 @@ class TPZModel(PhotoZModel):
         df = df.withColumn("_leaves", F.concat(*leaf_cols))
         df = df.drop("_tpz_features", *[f"_leaf{c}" for c in range(len(self.forests))],
                      *feat.FEATURES)
-        kernel = self._leaf_kernel()
+        kernel = self._leaf_kernel(dataset.sparkSession)
 
         def wrapped(X):
             return kernel(X)
@@ -119,8 +119,6 @@ class TPZModel(PhotoZModel):
 
 def map_array_batches(df: DataFrame, kernel, column: str, outputs) -> DataFrame:
     """Like :func:`map_batches`, with one fixed-length array column as input."""
-    import pyarrow as pa
-
     from photospark.ml.base import _arrow_type, list_array
     from photospark.session import ship_package
 
@@ -157,9 +155,8 @@ class TPZEstimator(PhotoZEstimator):
     algorithm = "tpz"
     defaults = {"nzbins": DEFAULT_POINTS, "n_copies": 8, "n_trees": 5, "min_leaf": 5, "n_features": 3, "max_depth": 15,
                 "seed": 8758, "rmsfactor": 0.02, "sigmafactor": 3.0, "threads": 8,
-                # The leaf tables hold an entry for each labelled row and tree. Of more
-                # labelled rows than this, a sample of about this size is used.
-                "max_rows": 1_000_000}
+                # Of more labelled rows than this, a sample of about this size is used.
+                "max_rows": None}
     model_class = TPZModel
 
     def _fit(self, dataset: DataFrame) -> TPZModel:
@@ -169,9 +166,10 @@ class TPZEstimator(PhotoZEstimator):
         errs = [f"magerr_{b}" for b in BANDS]
         base_rows = dataset.select("redshift", *mags, *errs)
         key_cols = ["redshift", *mags, *errs]
-        share = p["max_rows"] / max(base_rows.count(), 1)
-        if share < 1:
-            base_rows = base_rows.filter(split_flag(key_cols, share, p["seed"]))
+        if p["max_rows"]:
+            share = p["max_rows"] / max(base_rows.count(), 1)
+            if share < 1:
+                base_rows = base_rows.filter(split_flag(key_cols, share, p["seed"]))
         rows = base_rows.withColumn(
             "_copy", F.explode(F.sequence(F.lit(0), F.lit(p["n_copies"] - 1))))
         perturbed = {}
@@ -194,42 +192,44 @@ class TPZEstimator(PhotoZEstimator):
         # The forests are independent: their Spark jobs run side by side.
         with ThreadPoolExecutor(max_workers=int(p["threads"])) as pool:
             forests = list(pool.map(grow, range(p["n_copies"])))
-        hists = [model.transform(rows.filter(F.col("_copy") == c)).select(
-                     F.lit(c).alias("_copy"), "redshift",
-                     F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
-                 for c, model in enumerate(forests)]
         zbin = F.least(F.greatest(F.round(F.col("redshift") / F.lit(float(grid[1]))), F.lit(0.0)),
-                       F.lit(float(len(grid) - 1))).cast("long")
-        union = hists[0]
-        for h in hists[1:]:
-            union = union.unionByName(h)
-        counts = (union.select("_copy", "tree", F.col("leaf").cast("long").alias("leaf"), zbin.alias("zbin"))
-                  .groupBy("_copy", "tree", "leaf", "zbin").count().collect())
+                       F.lit(float(len(grid) - 1))).cast("int").alias("zbin")
+        # One forest after the other, so that the driver holds the rows of one beside the packed tables.
+        tables = []
+        for c, model in enumerate(forests):
+            leaves = model.transform(rows.filter(F.col("_copy") == c)).select(
+                zbin, F.posexplode(vector_to_array("_leaf")).alias("tree", "leaf"))
+            counts = leaves.groupBy("tree", F.col("leaf").cast("int").alias("leaf"), "zbin").agg(
+                F.count(F.lit(1)).alias("count"))
+            tables.append(leaf_tables(counts.toArrow(), [tree.numNodes for tree in model.trees]))
         rows.unpersist()
-        state = leaf_tables(counts, forests, p["n_trees"])
+        state = joined_tables(tables)
         state.update({"grid": grid, "smooth": smoothing_matrix(grid, p["rmsfactor"], p["sigmafactor"]),
                       "n_forests": len(forests)})
         return TPZModel(dict(p), state, forests)
 
 
-def leaf_tables(counts, forests, n_trees) -> dict:
-    """CSR tables of (leaf -> redshift bin counts) over all trees of all forests."""
-    sizes = []
-    for forest in forests:
-        for tree in forest.trees:
-            sizes.append(tree.numNodes)  # leaf ids are below the node count
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-    total = int(offsets[-1])
-    keys = np.array([offsets[r["_copy"] * n_trees + r["tree"]] + r["leaf"] for r in counts], dtype=np.int64)
-    zb = np.array([r["zbin"] for r in counts], dtype=np.int64)
-    ct = np.array([r["count"] for r in counts], dtype=float)
-    order = np.argsort(keys, kind="stable")
-    keys, zb, ct = keys[order], zb[order], ct[order]
-    indptr = np.zeros(total + 1, dtype=np.int64)
-    np.add.at(indptr, keys + 1, 1)
-    indptr = np.cumsum(indptr)
-    return {"tree_offset": offsets[:-1].astype(float), "indptr": indptr.astype(float),
-            "zbin": zb.astype(float), "count": ct}
+def smallest(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
+def leaf_tables(counts: pa.Table, sizes: list[int]) -> dict:
+    """CSR tables of (leaf -> redshift bin counts) over the trees of a forest, which have ``sizes`` nodes."""
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)  # leaf ids are below the node count
+    tree, leaf, zbin, count = (counts.column(k).to_numpy() for k in ("tree", "leaf", "zbin", "count"))
+    keys = offsets[tree] + leaf
+    order = np.lexsort((zbin, keys))
+    return {"tree_offset": offsets, "entries": np.bincount(keys, minlength=int(offsets[-1])),
+            "zbin": smallest(zbin[order]), "count": smallest(count[order])}
+
+
+def joined_tables(tables: list[dict]) -> dict:
+    """The tables of all forests as one."""
+    starts = np.cumsum([0] + [t["tree_offset"][-1] for t in tables])
+    return {"tree_offset": np.concatenate([t["tree_offset"][:-1] + start for t, start in zip(tables, starts)]),
+            "indptr": smallest(np.concatenate([[0], np.cumsum(np.concatenate([t["entries"] for t in tables]))])),
+            "zbin": np.concatenate([t["zbin"] for t in tables]), "count": np.concatenate([t["count"] for t in tables])}
 
 
 register("tpz", TPZEstimator, TPZModel)

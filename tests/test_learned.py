@@ -33,6 +33,15 @@ def test_tpz_quality_and_partition_independence(spark, sf01):
     assert a == b
 
 
+def test_tpz_leaf_tables_hold_every_row_in_small_types(spark, sf01):
+    """Each tree has each labelled row once, in whole numbers of a few bytes."""
+    model = estimation.fit_tpz(spark, sf01)
+    s, n = model.state, estimation._training(spark, sf01).filter("is_train").count()
+    assert s["zbin"].dtype.itemsize <= 2 and s["count"].dtype.itemsize <= 2 and s["indptr"].dtype.itemsize <= 4
+    entries = np.concatenate([[0], np.cumsum(s["count"].astype(int))])[s["indptr"]]
+    assert (np.diff(entries[np.append(s["tree_offset"], len(entries) - 1)]) == n).all()
+
+
 def test_gpz_quality_and_widths(spark, sf01):
     model = estimation.fit_gpz(spark, sf01)
     val = estimation._training(spark, sf01, seed=87).filter("NOT is_train")
