@@ -100,3 +100,14 @@ def test_copies_give_equal_rows(spark, data_root):
               .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("yvals").alias("k"), F.count_distinct("zmode").alias("m")))
     assert groups.filter("n > 1").count() > 0
     assert groups.filter("k > 1 OR m > 1").count() == 0
+
+
+def test_models_saved_in_pieces_come_back_whole(spark, monkeypatch, tmp_path):
+    from photospark.ml import base, gpz
+    monkeypatch.setattr(base, "SAVED_VALUES", 10)
+    state = {"a": np.arange(35, dtype=np.uint16).reshape(5, 7), "b": np.arange(4.0) / 3, "none": np.zeros((0, 2)), "n": 3}
+    gpz.GPzModel({}, state).save(str(tmp_path / "model"))
+    loaded = base.load_model(spark, str(tmp_path / "model")).state
+    assert loaded["n"] == 3
+    for k in ("a", "b", "none"):
+        assert loaded[k].dtype == state[k].dtype and np.array_equal(loaded[k], state[k])
