@@ -11,6 +11,7 @@ from photospark.functions.bands import CatalogNames
 from photospark.ml import base, templates
 from photospark.operators import clean, dust, features, preprocess
 from photospark.plans import estimation, sample
+from photospark.session import materialize
 from photospark.sources.tables import read_table
 
 #: Shares of the cumulated PDF whose redshifts a redshift catalog lists.
@@ -123,5 +124,6 @@ def compare_algorithms(spark: SparkSession, data_dir: str) -> DataFrame:
     size = train.agg(F.count(F.lit(1)).alias("n"), F.median("redshift").alias("z")).first()
     out = _scores(valid, "constant", F.lit(size.z))
     for algorithm, fit in fits.items():
-        out = out.unionByName(_scores(fit().transform(valid), algorithm, F.col("zmode")))
+        # Each row is made before the next fit, so that the driver holds one model at a time.
+        out = out.unionByName(materialize(_scores(fit().transform(valid), algorithm, F.col("zmode")), "scores"))
     return out.select("algorithm", F.lit(size.n).cast("long").alias("n_train"), "n_valid", "bias", "error", "outliers")

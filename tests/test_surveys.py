@@ -88,3 +88,31 @@ def test_photometry_is_chosen_for_each_file(spark, sf001, tmp_path):
     fluxes = catalog.skinny_tree(spark, str(tmp_path), names, flux=True).where("source = 'objects.parquet'").collect()
     wanted = [31.4 - 2.5 * np.log10(f) if np.isfinite(f) and f > 0 else None for f in mags["g_cModelFlux"]]
     assert sorted(r.mag_g or 0 for r in fluxes) == pytest.approx(sorted(v or 0 for v in wanted))
+
+
+def test_algorithms_are_compared_one_after_the_other(spark, sf001, monkeypatch, tmp_path):
+    """With estimators made up for the test that know the answer; each is scored before the next is trained."""
+    import os
+
+    from photospark.ml import fzboost, gpz, templates, tpz
+    from photospark.plans import surveys
+    scored = []
+
+    class Knowing:
+        def __init__(self, **kwargs):
+            pass
+
+        def fit(self, rows):
+            scored.append(len(os.listdir(tmp_path)))
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("zmode", rows.redshift)
+    for module, name in ((fzboost, "FZBoostEstimator"), (tpz, "TPZEstimator"), (gpz, "GPzEstimator"),
+                         (templates, "BPZEstimator"), (templates, "LephareEstimator")):
+        monkeypatch.setattr(module, name, Knowing)
+    monkeypatch.setattr("photospark.session.checkpoint_dir", lambda spark: str(tmp_path))
+    rows = {r.algorithm: r for r in surveys.compare_algorithms(spark, sf001).collect()}
+    assert scored == [0, 1, 2, 3, 4] and len(rows) == 6
+    assert len({(r.n_train, r.n_valid) for r in rows.values()}) == 1
+    assert rows.pop("constant").error > 0 and {r.error for r in rows.values()} == {0.0}
