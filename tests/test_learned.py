@@ -103,3 +103,17 @@ def test_gpz_joint_learning_beats_the_fixed_basis(spark, data_root):
         errors.append(np.median(off / (1 + out.redshift)))
         within.append(np.mean(off < out.z_std))
     assert errors[1] < 0.95 * errors[0] and abs(within[1] - 0.6827) < 0.04, (errors, within)
+
+
+def test_gpz_basis_follows_from_precisions():
+    """Basis values against the quadratic form written out, for made-up rows."""
+    from photospark.ml import features as feat
+    from photospark.ml import gpz
+    rng = np.random.default_rng(3)
+    nf, k = len(feat.FEATURES), 4
+    root = rng.normal(size=(k, nf, nf))
+    s = {"mu": rng.normal(size=nf), "white": rng.normal(size=(nf, nf)), "centers": rng.normal(size=(k, nf)),
+         "prec": root @ root.transpose(0, 2, 1) / 50}
+    X = rng.normal(size=(20, nf))
+    d = ((X - s["mu"]) @ s["white"])[:, None, :] - s["centers"]
+    assert np.allclose(gpz.design(X, s)[:, 1:1 + k], np.exp(-0.5 * np.einsum("bmi,mij,bmj->bm", d, s["prec"], d)))
