@@ -117,3 +117,13 @@ def test_gpz_basis_follows_from_precisions():
     X = rng.normal(size=(20, nf))
     d = ((X - s["mu"]) @ s["white"])[:, None, :] - s["centers"]
     assert np.allclose(gpz.design(X, s)[:, 1:1 + k], np.exp(-0.5 * np.einsum("bmi,mij,bmj->bm", d, s["prec"], d)))
+
+
+def test_gpz_training_holds_few_rows_at_a_time(monkeypatch):
+    """A large batch, made up for the test, is worked through in pieces."""
+    import pyarrow as pa
+    from photospark.ml import gpz
+    batch = pa.RecordBatch.from_pydict({"x": np.arange(2 * gpz.SUB_BATCH + 5)})
+    pieces = list(gpz.small_batches([batch, batch.slice(0, 0)]))
+    assert max(p.num_rows for p in pieces) <= gpz.SUB_BATCH
+    assert np.array_equal(np.concatenate([p.column(0).to_numpy() for p in pieces]), batch.column(0).to_numpy())
