@@ -51,13 +51,10 @@ def model_roundtrip(spark: SparkSession, data_dir: str, algorithm: str = "gpz")
     path = base.model_path(_fresh_dir(spark, "roundtrip"), algorithm)
     fitted.save(path)
     loaded = base.load_model(spark, path)
-    rows = sample.training_rows(spark, data_dir, seed=87).filter("NOT is_train") \
-        .withColumn("_rid", F.monotonically_increasing_id())
-    keep = ["_rid", "source", "id", "redshift"]
-    a = fitted.transform(rows).select(*keep, F.col("zmode").alias("zmode_fitted"))
-    b = loaded.transform(rows).select("_rid", F.col("zmode").alias("zmode_loaded"),
-                                      F.lit(type(loaded).__name__).alias("loaded_as"))
-    out = a.join(b, "_rid").drop("_rid")
+    rows = sample.training_rows(spark, data_dir, seed=87).filter("NOT is_train")
+    once = fitted.transform(rows).select(*rows.columns, F.col("zmode").alias("zmode_fitted"))
+    out = loaded.transform(once).select("source", "id", "redshift", "zmode_fitted", F.col("zmode").alias("zmode_loaded"),
+                                        F.lit(type(loaded).__name__).alias("loaded_as"))
     return out.withColumn("same", F.col("zmode_fitted") == F.col("zmode_loaded"))
 
 

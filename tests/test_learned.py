@@ -127,3 +127,15 @@ def test_gpz_training_holds_few_rows_at_a_time(monkeypatch):
     pieces = list(gpz.small_batches([batch, batch.slice(0, 0)]))
     assert max(p.num_rows for p in pieces) <= gpz.SUB_BATCH
     assert np.array_equal(np.concatenate([p.column(0).to_numpy() for p in pieces]), batch.column(0).to_numpy())
+
+
+def test_roundtrip_needs_no_join(spark, sf001, monkeypatch):
+    from photospark.ml import gpz
+    from photospark.plans import models
+    rows = estimation._training(spark, sf001, seed=87)
+    model = gpz.GPzEstimator(params={"max_iter": 3}).fit(rows.filter("is_train"))
+    monkeypatch.setattr(estimation, "fit_gpz", lambda spark, data_dir: model)
+    out = models.model_roundtrip(spark, sf001)
+    assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
+    found = out.collect()
+    assert len(found) == rows.filter("NOT is_train").count() and all(r.same for r in found)
