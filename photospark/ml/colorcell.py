@@ -5,7 +5,8 @@ subclass :class:`PhotoZEstimator` and :class:`PhotoZModel` and call
 :func:`register`. An object gets the redshift histogram of the labelled rows
 in its cell, or that of all labelled rows when its cell has none. Training is
 one Spark aggregation and estimation one join; the cell table stays in Spark,
-however many cells there are.
+however many cells there are. Up to :data:`MAX_BROADCAST_CELLS` cells go to the
+objects, which then need no shuffle, however many of them share a cell.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from photospark.ml.base import PhotoZEstimator, PhotoZModel, register
 from photospark.session import materialize
 
 
+#: About 100 MB of histograms.
+MAX_BROADCAST_CELLS = 40_000
+
+
 def _cell(width: float) -> F.Column:
     """The cell of an object: the whole multiple of ``width`` below each colour."""
     return F.array(*[F.floor((F.col(f"mag_{a}") - F.col(f"mag_{b}")) / F.lit(width)).cast("long")
@@ -52,7 +57,8 @@ class ColorCellModel(PhotoZModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         everything = [float(v) for v in self.state["yvals"]]
-        out = dataset.withColumn("_cell", _cell(float(self.params_["width"]))).join(self.cells, "_cell", "left")
+        cells = F.broadcast(self.cells) if self.cells.count() <= MAX_BROADCAST_CELLS else self.cells
+        out = dataset.withColumn("_cell", _cell(float(self.params_["width"]))).join(cells, "_cell", "left")
         return out.withColumns({
             "zmode": F.coalesce("_zmode", F.lit(float(self.state["zmode"]))),
             "yvals": F.coalesce("_yvals", F.array(*[F.lit(v) for v in everything]))}

@@ -139,3 +139,11 @@ def test_roundtrip_needs_no_join(spark, sf001, monkeypatch):
     assert "Join" not in out._jdf.queryExecution().optimizedPlan().toString()
     found = out.collect()
     assert len(found) == rows.filter("NOT is_train").count() and all(r.same for r in found)
+
+
+def test_colour_cells_go_to_the_objects(spark, sf001):
+    """Objects are not shuffled by cell, as many can share one."""
+    from photospark.ml import colorcell
+    rows = estimation._training(spark, sf001)
+    plan = colorcell.ColorCellEstimator().fit(rows).transform(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=broadcast" in plan
