@@ -183,8 +183,8 @@ class FZBoostEstimator(PhotoZEstimator):
     def _fit(self, dataset: DataFrame) -> FZBoostModel:
         p = self.params_
         grid = np.asarray(even_grid(self.params_["nzbins"]))
-        rows = feat.assemble(feat.with_features(dataset), "_fz_features").select(
-            "_fz_features", F.col("redshift").cast("double"), "is_train").persist()
+        rows = feat.one_task_per_core(feat.assemble(feat.with_features(dataset), "_fz_features").select(
+            "_fz_features", F.col("redshift").cast("double"), "is_train")).persist()
         train = rows.filter("is_train")
         models = self._fit_models(train, int(p["n_basis"]))
         val = coefficient_columns(models, rows.filter("NOT is_train"), "_fz_features").persist()

@@ -147,3 +147,9 @@ def test_colour_cells_go_to_the_objects(spark, sf001):
     rows = estimation._training(spark, sf001)
     plan = colorcell.ColorCellEstimator().fit(rows).transform(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=broadcast" in plan
+
+
+def test_iterative_training_has_one_task_per_core(spark):
+    from photospark.ml import features as feat
+    cores = spark.sparkContext.defaultParallelism
+    assert feat.one_task_per_core(spark.range(0, 1000, 1, 5 * cores)).rdd.getNumPartitions() == cores
