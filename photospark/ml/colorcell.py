@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from photospark.functions.bands import BANDS
-from photospark.functions.grid import DEFAULT_GRID, first_argmax, grid_literal, trapezoid
+from photospark.functions.grid import DEFAULT_GRID, grid_literal
 from photospark.ml.base import PhotoZEstimator, PhotoZModel, register
 from photospark.session import materialize
 
@@ -27,6 +27,10 @@ from photospark.session import materialize
 MAX_BROADCAST_CELLS = 40_000
 
 
+#: The trapezoid rule counts the first and the last point half.
+_ENDS = np.array([0.5] + [1.0] * (len(DEFAULT_GRID) - 2) + [0.5])
+
+
 def _cell(width: float) -> F.Column:
     """The cell of an object: the whole multiple of ``width`` below each colour."""
     return F.array(*[F.floor((F.col(f"mag_{a}") - F.col(f"mag_{b}")) / F.lit(width)).cast("long")
@@ -39,13 +43,14 @@ def _histograms(labels: DataFrame, *keys: str) -> DataFrame:
     point = F.least(F.greatest(F.ceil(F.col("redshift") * 100 - 0.5), F.lit(0)), F.lit(len(DEFAULT_GRID) - 1))
     counts = labels.groupBy(*keys, point.cast("int").alias("point")).count()
     by_point = F.map_from_entries(F.collect_list(F.struct("point", F.col("count").cast("double"))))
+    # The area and the mode are sums over the counts: worked out from the finished
+    # histogram, they would be worked out again for each of its points.
+    width = F.element_at(F.array(*[F.lit(float(w)) for w in np.gradient(DEFAULT_GRID) * _ENDS]), F.col("point") + 1)
+    found = counts.groupBy(*keys).agg(by_point.alias("n"), F.sum(F.col("count") * width).alias("area"),
+                                      F.max_by("point", F.struct("count", -F.col("point"))).alias("mode"))
     y = F.transform(F.sequence(F.lit(0), F.lit(len(DEFAULT_GRID) - 1)),
-                    lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0.0)))
-    area = trapezoid("y", grid_literal())
-    return (counts.groupBy(*keys).agg(by_point.alias("n")).select(*keys, y.alias("y"))
-            .withColumn("area", area)
-            .select(*keys, F.transform("y", lambda v: v / F.col("area")).alias("_yvals"),
-                    F.element_at(grid_literal(), first_argmax(F.col("y"))).alias("_zmode")))
+                    lambda i: F.coalesce(F.try_element_at("n", i), F.lit(0.0)) / F.col("area"))
+    return found.select(*keys, y.alias("_yvals"), F.element_at(grid_literal(), F.col("mode") + 1).alias("_zmode"))
 
 
 class ColorCellModel(PhotoZModel):

@@ -153,3 +153,16 @@ def test_iterative_training_has_one_task_per_core(spark):
     from photospark.ml import features as feat
     cores = spark.sparkContext.defaultParallelism
     assert feat.one_task_per_core(spark.range(0, 1000, 1, 5 * cores)).rdd.getNumPartitions() == cores
+
+
+def test_colour_cell_histograms_are_made_once_a_cell(spark):
+    from photospark.functions.grid import DEFAULT_GRID
+    from photospark.ml import colorcell
+    labels = [("a", z) for z in (-1.0, 0.0, 0.513, 0.514, 1.2, 9.0, 9.0)] + [("b", 0.7)]
+    found = colorcell._histograms(spark.createDataFrame(labels, "_cell string, redshift double"), "_cell")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
+    rows = {r._cell: r for r in found.collect()}
+    counts = np.zeros(301)
+    counts[[0, 51, 120, 300]] = 2, 2, 1, 2
+    assert np.allclose(rows["a"]._yvals, counts / np.trapezoid(counts, DEFAULT_GRID), rtol=1e-12)
+    assert rows["a"]._zmode == 0.0 and rows["b"]._zmode == DEFAULT_GRID[70]
